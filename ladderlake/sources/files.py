@@ -1,0 +1,67 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class SharedPath:
+    """A path on storage that the whole cluster sees, reached with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._text = str(path).rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> "SharedPath":
+        return SharedPath(self.spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def absolute(self) -> str:
+        """The path from the file system's root, without scheme or host."""
+        return self._fs.makeQualified(self._path).toUri().getPath()
+
+    def names(self) -> list[str]:
+        """The sorted names of a folder's entries; none if the folder doesn't exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> bool:
+        """Make a small file that appears whole or not at all; false if it exists already."""
+        draft = self._path.suffix(f".{uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self.exists() and self._fs.rename(draft, self._path):
+            return True
+        self._fs.delete(draft, False)
+        return False
+
+
+class TemporaryFolder(SharedPath):
+    """A new, uniquely named folder that goes away on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/ladderlake-{label}-{uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -1,0 +1,60 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+A written table outlives any executor, cuts the lineage, and tells the planner its true size, so
+that Spark broadcasts it only when it is small.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ladderlake.sources.files import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ladderlake-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts as long as the application, or the enclosing ``scratch_scope``."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), label)
+    made = _made_in_scope.get()
+    if made is not None:
+        made.append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders made inside the block when it ends, as a stream must per batch."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
+
+
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, now, and return them as read from a scratch table.
+
+    Give ``spark`` to move a stream's batch out of its own session, which doesn't adapt plans.
+    """
+    spark = spark or rows.sparkSession
+    path = f"{scratch_folder(spark, label)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
