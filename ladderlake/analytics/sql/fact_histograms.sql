@@ -12,7 +12,8 @@ WITH facts AS {{usage_facts}}, measured(measure, bins, amount) AS (
     GROUP BY measure, bins
 )
 SELECT measure, bin_number,
-    low + span * (bin_number - 1) / bins AS lower_edge, low + span * bin_number / bins AS upper_edge,
+    (low * bins + span * (bin_number - 1)) / bins AS lower_edge,
+    (low * bins + span * bin_number) / bins AS upper_edge,
     count(*) FILTER ((amount - low) * bins >= span * (bin_number - 1)
         AND ((amount - low) * bins < span * bin_number OR bin_number = bins)) AS fact_count,
     measure_mean

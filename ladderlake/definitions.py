@@ -7,10 +7,10 @@ speed, and the tests hold the Spark jobs to them. ``{{name}}`` stands for the re
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+DEFINITIONS = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
 def sql_definition(name: str) -> str:
     """One self-contained statement, with those that it builds on filled in as subqueries."""
-    text = _FILES[name].read_text(encoding="utf-8")
+    text = DEFINITIONS[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{sql_definition(used[1])})", text)

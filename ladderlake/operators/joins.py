@@ -2,15 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _detached(key: str) -> Column:
-    """The key's own value, as an expression by which no other step is partitioned."""
-    return F.greatest(key, key)
-
-
 def skew_join(
     rows: DataFrame,
     other: DataFrame,
@@ -23,13 +18,14 @@ def skew_join(
     Adaptive execution splits a skewed partition only if both sides of the join come straight from
     a shuffle and no later step relies on its partitioning. A join next to an aggregation on the
     same key shares that aggregation's shuffle, so it would leave a hot key to a single task.
-    Joining on an expression of the key gives the join shuffles of its own.
+    ``greatest(key, key)`` and ``least(key, key)`` equal the key, but the planner doesn't know that.
+    Joining on the one and returning the other gives the join shuffles of its own.
     """
     aliases = {key: f"_other_{key}" for key in keys}
-    sides = [(_detached(key), _detached(alias)) for key, alias in aliases.items()]
+    sides = [(F.greatest(key, key), F.greatest(alias, alias)) for key, alias in aliases.items()]
     condition = [left.eqNullSafe(right) if nulls_match else left == right for left, right in sides]
     joined = rows.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
-    return joined.withColumns({key: _detached(key) for key in keys})
+    return joined.withColumns({key: F.least(key, key) for key in keys})
 
 
 def fan_out_join(

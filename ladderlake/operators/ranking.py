@@ -42,8 +42,8 @@ def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()
     if not by:
         return numbered
     starts = numbered.groupBy(*by).agg(F.min(name).alias("_start"))
-    in_group = F.col(name) - F.col("_start") + 1
-    return skew_join(numbered, starts, by).withColumn(name, in_group).drop("_start")
+    grouped = skew_join(numbered, starts, by, nulls_match=True)
+    return grouped.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 
 def number_across_files(rows: DataFrame, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.functions.dates import MONTH_SHAPE, month_of_time
@@ -346,3 +346,10 @@ _STAGING = {
 }
 
 TABLES: Mapping[str, Table] = {**_STORED, **_LANDED, **_MARTS, **_STAR, **_STAGING}
+
+
+def with_provenance(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of a table with its provenance columns, null if the rows come without them."""
+    declared = TABLES[name].provenance.items()
+    missing = {key: F.lit(None).cast(kind) for key, kind in declared if key not in rows.columns}
+    return rows.withColumns(missing)

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -9,20 +10,25 @@ class SharedPath:
     """A path on storage that the whole cluster sees, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self._text = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self.spark, f"{self}/{name}")
+        child = copy(self)
+        child._text, child._path = f"{self}/{name}", self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def qualified(self) -> str:
+        """The path in full, so that it means the same from any working folder."""
+        return self._fs.makeQualified(self._path).toString()
+
     def absolute(self) -> str:
         """The path from the file system's root, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath()
@@ -54,14 +60,15 @@ class SharedPath:
         return False
 
 
-class TemporaryFolder(SharedPath):
+class TemporaryFolder:
     """A new, uniquely named folder that goes away on request or when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/ladderlake-{label}-{uuid4().hex}")
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+    def __init__(self, parent: SharedPath, label: str):
+        self.path = parent / f"ladderlake-{label}-{uuid4().hex}"
+        self._fs, self._own = self.path._fs, self.path._path
+        self._fs.mkdirs(self._own)
+        self._fs.deleteOnExit(self._own)
 
     def discard(self) -> None:
-        self._fs.delete(self._path, True)
-        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._own, True)
+        self._fs.cancelDeleteOnExit(self._own)

@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlake.sources.files import TemporaryFolder
+from ladderlake.sources.files import SharedPath, TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
@@ -29,11 +29,11 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that lasts as long as the application, or the enclosing ``scratch_scope``."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), label)
+    folder = TemporaryFolder(SharedPath(spark, _shared_folder(spark)), label)
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)
-    return str(folder)
+    return str(folder.path)
 
 
 @contextmanager

@@ -1,13 +1,12 @@
-"""Plain Parquet tables: ``FOLDER/NAME.parquet``, each a file or a folder of files."""
+"""Reading tables by name from a warehouse, or from a plain folder of ``NAME.parquet``."""
 
 from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ladderlake.schemas import TABLES
+from ladderlake.sources.warehouse import Warehouse
 
 
 class Store(Protocol):
@@ -20,18 +19,18 @@ class Store(Protocol):
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table, with its declared schema."""
-    return spark.read.schema(TABLES[name].ddl()).parquet(f"{folder}/{name}.parquet")
+    return Warehouse(spark, folder).read(name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Several tables, in the order named."""
-    return [read_table(spark, folder, name) for name in names]
+    return list(map(Warehouse(spark, folder).read, names))
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One table as a stream of the files that land in it."""
+    """``FOLDER/NAME.parquet`` as a stream of the files that land in it."""
     reader = spark.readStream.schema(TABLES[name].ddl())
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -39,16 +38,3 @@ def stream_table(
     reader = reader.option("maxFileAge", "36500d")
     # The file source takes a single file only when the path is a pattern.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
-
-
-def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
-    """An empty table that the planner knows to be empty."""
-    fields = StructType.fromDDL(ddl)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(nulls).limit(0)
-
-
-def with_provenance(rows: DataFrame, name: str) -> DataFrame:
-    """The rows of a table with its provenance columns, null if the rows come without them."""
-    missing = {key: kind for key, kind in TABLES[name].provenance.items() if key not in rows.columns}
-    return rows.withColumns({key: F.lit(None).cast(kind) for key, kind in missing.items()})

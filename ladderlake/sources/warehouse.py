@@ -7,21 +7,23 @@ table. Readers see all of a job's tables or none, and a stopped job has changed
 
 import json
 from collections.abc import Collection, Mapping
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladderlake.operators.frames import no_rows
 from ladderlake.schemas import TABLES
 from ladderlake.session import concurrently
 from ladderlake.sources.files import SharedPath
 from ladderlake.sources.scratch import scratch_folder
-from ladderlake.sources.tables import no_rows
 
 # Some of a table's shards, or None for the whole table.
 Shards = Collection[str] | None
 
 _UNSHARDED = "all"
 _PUBLISH_ATTEMPTS = 5
+_PUBLISHING = Lock()
 
 
 class MissingTableError(LookupError):
@@ -32,14 +34,17 @@ class Warehouse:
     """The tables under ``root``.
 
     A table that was never published is read from ``root/NAME.parquet``, or else from the ``seed``
-    folder, which is never written to. Only one job at a time may write any one table.
+    folder. The seed is never written to, and is remembered once something is published.
+
+    Only one job at a time may write any one table. Jobs on different tables may overlap within an
+    application, and across applications where a rename never replaces a file, as on HDFS.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark = spark
         self.root = SharedPath(spark, root)
         self._snapshots = self.root / "_snapshots"
-        self._seed = Warehouse(spark, seed) if seed else None
+        self._seed = seed and SharedPath(spark, seed).qualified()
 
     @classmethod
     def temporary(cls, spark: SparkSession, seed: str | None = None) -> "Warehouse":
@@ -79,18 +84,11 @@ class Warehouse:
     ) -> None:
         """Replace the tables, or the named shards of them, and set the marks, all in one step."""
         written = concurrently(self.spark, lambda name: self._write(name, tables[name]), tables)
-        for _ in range(_PUBLISH_ATTEMPTS):
-            snapshot = self._latest()
-            snapshot["version"] += 1
-            snapshot["marks"].update(marks or {})
-            for name, folders in zip(tables, written):
-                replaced = (shards or {}).get(name)
-                current = snapshot["tables"][name] if replaced is not None else {}
-                kept = {shard: path for shard, path in current.items() if shard not in replaced}
-                snapshot["tables"][name] = kept | folders
-            file = self._snapshots / f"{snapshot['version']:012d}.json"
-            if file.create_text(json.dumps(snapshot, indent=1)):
-                return
+        folders = dict(zip(tables, written))
+        with _PUBLISHING:
+            for _ in range(_PUBLISH_ATTEMPTS):
+                if self._add_snapshot(folders, shards or {}, marks or {}):
+                    return
         raise OSError(f"Could not add a snapshot to {self._snapshots}.")
 
     def retired_folders(self) -> list[str]:
@@ -106,19 +104,34 @@ class Warehouse:
     def _latest(self) -> dict:
         files = [name for name in self._snapshots.names() if name.endswith(".json")]
         if not files:
-            return {"version": 0, "tables": {}, "marks": {}}
+            return {"version": 0, "seed": None, "tables": {}, "marks": {}}
         return json.loads((self._snapshots / files[-1]).read_text())
 
+    def _add_snapshot(self, written: Mapping, shards: Mapping, marks: Mapping) -> bool:
+        """Lay the written folders over the latest snapshot; false if another job got in first."""
+        snapshot = self._latest()
+        snapshot["version"] += 1
+        snapshot["seed"] = self._seed or snapshot["seed"]
+        snapshot["marks"].update(marks)
+        for name, folders in written.items():
+            replaced = shards.get(name)
+            current = {} if replaced is None else snapshot["tables"][name]
+            kept = {shard: path for shard, path in current.items() if shard not in replaced}
+            snapshot["tables"][name] = kept | folders
+        file = self._snapshots / f"{snapshot['version']:012d}.json"
+        return file.create_text(json.dumps(snapshot, indent=1))
+
     def _folders(self, name: str, shards: Shards) -> list[str]:
-        published = self._latest()["tables"].get(name)
+        snapshot = self._latest()
+        published, seed = snapshot["tables"].get(name), self._seed or snapshot["seed"]
         if published is not None:
             wanted = published.keys() if shards is None else published.keys() & set(shards)
             return [f"{self.root}/{published[shard]}" for shard in sorted(wanted)]
         plain = self.root / f"{name}.parquet"
         if plain.exists():
             return [str(plain)]
-        if self._seed:
-            return self._seed._folders(name, None)
+        if seed and seed != self.root.qualified():
+            return Warehouse(self.spark, seed)._folders(name, None)
         raise MissingTableError(f"There is no table {name} in {self.root}.")
 
     def _write(self, name: str, rows: DataFrame) -> dict[str, str]:

@@ -44,8 +44,8 @@ def stat_profiles(teams: DataFrame, dimension: DataFrame) -> DataFrame:
 def team_archetypes(teams: DataFrame, dimension: DataFrame, k: int = ARCHETYPES) -> DataFrame:
     """Each team's profile and its ``archetype``, from k-means over all profiles."""
     profiles = materialize(stat_profiles(teams, dimension), "profiles")
-    count = profiles.count()
-    if count == 0:
+    count, varied = profiles.agg(F.count("*"), F.min("profile") < F.max("profile")).first()
+    if not varied:
         return profiles.withColumn("archetype", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     clustering = KMeans(k=k, seed=SEED, predictionCol="archetype")
