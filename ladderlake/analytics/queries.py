@@ -8,7 +8,7 @@ from ladderlake.analytics import composition, distribution, leaderboards, monthl
 from ladderlake.clock import ANALYSIS_TIME
 from ladderlake.marts import queries as marts
 from ladderlake.marts.dimension import creature_names
-from ladderlake.marts.facts import clean_usage, counted_facts
+from ladderlake.marts.facts import clean_usage, counted_facts, exact_viability, valid_usage
 from ladderlake.schemas import RAW_TABLES
 from ladderlake.sources.tables import read_table, read_tables
 
@@ -32,7 +32,9 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame:
 def _leading_facts(spark: SparkSession, folder: str, measure: str, k: int) -> DataFrame:
     usage, creatures = read_tables(spark, folder, "usage_stats", "creatures")
     order = leaderboards.highest_first(measure, "usage_id")
-    return leaderboards.leading_matches(clean_usage(usage), order, creature_names(creatures), k)
+    # Cutting the list first leaves only its few names to be cleaned.
+    top = valid_usage(usage).withColumn("viability_score", exact_viability()).orderBy(order).limit(k)
+    return leaderboards.leading_matches(clean_usage(top), order, creature_names(creatures), k)
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:

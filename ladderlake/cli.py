@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.ingest.index import MAIN_FORMATS
 from ladderlake.ingest.reports import RATING_CUTOFF
-from ladderlake.marts.queries import creature_dimension
 from ladderlake.model import training
 from ladderlake.model.forest import UsageModel
-from ladderlake.plans import catalog, dashboard, marts, refresh, usage
+from ladderlake.plans import catalog, dashboard, marts, refresh, trends, usage
 from ladderlake.quality.queries import catalog_quality_gate, usage_quality_gate
 from ladderlake.runlog import log
 from ladderlake.session import start_session
@@ -98,7 +97,7 @@ class Jobs:
 
     def refresh_trends(self) -> DataFrame:
         """Merge reports and bring the written trend mart up to date."""
-        return usage.refresh_trends(self._warehouse(), self._reports())
+        return trends.refresh_trends(self._warehouse(), self._reports())
 
     def export_dashboard(self) -> DataFrame:
         """Analyse the written marts and export them with insights and KPIs."""
@@ -130,13 +129,12 @@ class Jobs:
         return refresh.refresh_all(*inputs, self.args.output, self.args.run_time)
 
     def follow(self) -> None:
-        """Keep tables current from the Parquet files that land in a folder."""
-        spark, args = self.spark, self.args
-        start, feeds = _STREAMS[args.stream]
-        inputs = [stream_table(spark, args.folder, name, args.files_per_batch) for name in feeds]
+        """Keep tables current from the files that land in a folder."""
+        start, feeds = _STREAMS[self.args.stream]
+        inputs = list(map(self._feed, feeds))
         if start is live_marts.follow_type_scores:
-            inputs.append(creature_dimension(spark, args.source or args.target))
-        start(self._warehouse(), *inputs, interval=args.interval).awaitTermination()
+            inputs.append(marts.read_dimension(self._warehouse()))
+        start(self._warehouse(), *inputs, interval=self.args.interval).awaitTermination()
 
     def query(self) -> DataFrame:
         """Run one named query."""
@@ -148,17 +146,23 @@ class Jobs:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.target, self.args.source)
 
-    def _landed(self, table: str, folder: str | None, read_files: Callable) -> DataFrame:
-        return read_files(self.spark, folder) if folder else self._warehouse().read(table)
+    def _landed(self, table: str, folder: str | None) -> DataFrame:
+        return _FILE_READERS[table](self.spark, folder) if folder else self._warehouse().read(table)
 
     def _documents(self) -> DataFrame:
-        return self._landed("creature_docs", self.args.documents, landing.read_document_files)
+        return self._landed("creature_docs", self.args.documents)
 
     def _reports(self) -> DataFrame:
-        return self._landed("usage_reports", self.args.reports, landing.read_report_files)
+        return self._landed("usage_reports", self.args.reports)
 
     def _pages(self) -> DataFrame:
-        return self._landed("index_pages", self.args.pages, landing.read_index_files)
+        return self._landed("index_pages", self.args.pages)
+
+    def _feed(self, table: str) -> DataFrame:
+        spark, folder, limit = self.spark, self.args.folder, self.args.files_per_batch
+        if self.args.fetched_files and table in _FILE_READERS:
+            return _FILE_READERS[table](spark, folder, landing.stream_reader(spark, limit))
+        return stream_table(spark, folder, table, limit)
 
     def _saved(self, rows: DataFrame) -> DataFrame:
         if not self.args.save:
@@ -167,6 +171,12 @@ class Jobs:
         return self.spark.read.schema(rows.schema).parquet(self.args.save)
 
 
+_FILE_READERS = {
+    "creature_docs": landing.read_document_files,
+    "usage_reports": landing.read_report_files,
+    "index_pages": landing.read_index_files,
+}
+
 _STREAMS = {
     "documents": (loaders.follow_documents, ["creature_docs"]),
     "reports": (loaders.follow_reports, ["usage_reports"]),
@@ -198,6 +208,7 @@ _ARGUMENTS = {
     "--save": {"help": "a new folder for the whole result, as Parquet"},
     "--interval": {"help": "such as '5 minutes'; without it, stop once caught up"},
     "--files-per-batch": {"type": int},
+    "--fetched-files": {"action": "store_true", "help": "follow .json and .txt files, not Parquet"},
 }
 
 _TABLES = ("--target", "--source")
@@ -218,7 +229,7 @@ _COMMANDS = {
     Jobs.train_model: (*_TABLES, "--model"),
     Jobs.score_unranked: (*_TABLES, "--model", "--save"),
     Jobs.refresh_all: (*_EXPORTS, "--documents", "--reports"),
-    Jobs.follow: ("stream", "folder", *_TABLES, "--interval", "--files-per-batch"),
+    Jobs.follow: ("stream", "folder", *_TABLES, "--interval", "--files-per-batch", "--fetched-files"),
     Jobs.query: ("name", "folder", "--run-time", "--save"),
 }
 

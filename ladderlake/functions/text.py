@@ -10,8 +10,11 @@ NAME_CHARACTERS = "abcdefghijklmnopqrstuvwxyz0123456789-"
 
 
 def clean_name(name: Column | str) -> Column:
-    """The form in which names are matched: lower case, keeping only a-z, 0-9 and hyphens."""
-    return F.regexp_replace(F.lower(name), f"[^{NAME_CHARACTERS}]", "")
+    """The form in which names are matched: lower case, keeping only a-z, 0-9 and hyphens.
+
+    A null name comes out empty. That also keeps joins from cleaning a name twice to test for null.
+    """
+    return F.regexp_replace(F.lower(F.coalesce(name, F.lit(""))), f"[^{NAME_CHARACTERS}]", "")
 
 
 def strip(text: Column | str) -> Column:

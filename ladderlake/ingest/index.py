@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ladderlake.functions.arithmetic import or_zero
 from ladderlake.functions.dates import MONTH_SHAPE
 from ladderlake.ingest.reports import RATING_CUTOFF, STORED, with_subject
+from ladderlake.operators.frames import with_computed
 
 # The formats that are loaded by default, the leading one first.
 MAIN_FORMATS = ("gen9ou", "gen9uu", "gen9ru", "gen9nu", "gen9vgc2024")
@@ -42,7 +43,8 @@ def _linked_months(html: Column) -> Column:
 
 def index_months(pages: DataFrame) -> DataFrame:
     """Per page and linked month: the number of links, and the month's ``recency`` on that page."""
-    listings = pages.select("page_id", _linked_months(F.col("html")).alias("months")).distinct()
+    linked = with_computed(pages, "months", _linked_months(F.col("html")))
+    listings = linked.select("page_id", "months").distinct()
     newest_first = Window.partitionBy("page_id").orderBy(F.desc("month_year"))
     return (
         listings.select("page_id", F.explode("months").alias("month_year"))

@@ -56,14 +56,14 @@ def wide_types(types: DataFrame) -> DataFrame:
     )
 
 
-def creature_names(creatures: DataFrame) -> DataFrame:
-    """The dimension's ``creature_id`` and ``name_clean``, for work that needs nothing more."""
-    return creatures.select("creature_id", clean_name("creature_name").alias("name_clean"))
+def _named(creatures: DataFrame) -> DataFrame:
+    named = creatures.where(F.col("creature_name").isNotNull())
+    return named.withColumn("name_clean", clean_name("creature_name"))
 
 
-def creature_types_by_name(creatures: DataFrame, types: DataFrame) -> DataFrame:
-    """The dimension's id, cleaned name and two types, for work that needs no stats."""
-    return creature_names(creatures).join(wide_types(types), "creature_id", "left")
+def creature_names(creatures: DataFrame) -> DataFrame:
+    """The dimension's ``creature_id`` and ``name_clean``, for work that needs nothing more."""
+    return _named(creatures).select("creature_id", "name_clean")
 
 
 def creature_dimension(creatures: DataFrame, types: DataFrame, stats: DataFrame) -> DataFrame:
@@ -72,13 +72,15 @@ def creature_dimension(creatures: DataFrame, types: DataFrame, stats: DataFrame)
     Types and stats are cut down to one row per creature first, so both joins are one to one and
     reuse the partitioning of those aggregations.
     """
-    profile = creatures.join(wide_stats(stats), "creature_id", "left").join(
-        wide_types(types), "creature_id", "left"
+    profile = (
+        _named(creatures)
+        .join(wide_stats(stats), "creature_id", "left")
+        .join(wide_types(types), "creature_id", "left")
     )
     both_types = F.concat_ws("/", "primary_type", "secondary_type")
     return profile.select(
         "creature_id",
-        clean_name("creature_name").alias("name_clean"),
+        "name_clean",
         F.col("creature_name").alias("name_original"),
         (F.col("height") / 10).alias("height_m"),
         (F.col("weight") / 10).alias("weight_kg"),

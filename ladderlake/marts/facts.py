@@ -14,6 +14,7 @@ from ladderlake.functions.text import clean_name, strip
 from ladderlake.marts.dimension import by_name, creature_names
 from ladderlake.operators.joins import skew_join
 from ladderlake.schemas import TABLES
+from ladderlake.sources.scratch import measured
 
 LEAST_USAGE = 0
 GREATEST_USAGE = 100
@@ -90,7 +91,7 @@ def with_copies(rows: DataFrame, creatures: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    joined = skew_join(rows, shared, ["creature_name"], "left")
+    joined = skew_join(rows, measured(shared, "shared-names"), ["creature_name"], "left")
     return joined.withColumn("copies", F.coalesce("copies", F.lit(1)))
 
 

@@ -64,29 +64,27 @@ def in_series(rows: DataFrame, series: DataFrame) -> DataFrame:
     return skew_join(rows, series.select(*SERIES).distinct(), SERIES, "left_semi")
 
 
-def trend_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows that were ``added``, ``removed`` or ``changed`` between two states of the mart."""
-    compared = ("usage_percentage", "rank_position", "previous_usage", "previous_rank")
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``key`` of each trend row that differs, with its ``old`` and ``new`` figures or null."""
 
     def side(trends: DataFrame, name: str) -> DataFrame:
-        figures = F.struct(*compared, "trend_direction")
+        figures = F.struct(*trends.drop(*KEY).columns)
         return trends.select(F.struct(*KEY).alias("key"), figures.alias(name))
 
-    kind = (
-        F.when(F.col("old").isNull(), "added")
-        .when(F.col("new").isNull(), "removed")
-        .otherwise("changed")
-    )
-    return (
-        side(old, "old")
-        .join(side(new, "new"), "key", "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(
-            "key.*",
-            kind.alias("change_kind"),
-            F.col("old.usage_percentage").alias("old_usage"),
-            F.col("new.usage_percentage").alias("new_usage"),
-            F.col("old.trend_direction").alias("old_direction"),
-            F.col("new.trend_direction").alias("new_direction"),
-        )
+    paired = side(old, "old").join(side(new, "new"), "key", "full")
+    return paired.where(~F.col("old").eqNullSafe(F.col("new")))
+
+
+def change_list(changes: DataFrame) -> DataFrame:
+    """The :func:`differences` as rows ``added``, ``removed``, or ``changed`` in usage or rank."""
+    old, new = F.col("old"), F.col("new")
+    kind = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    is_same = old.dropFields("viability_score").eqNullSafe(new.dropFields("viability_score"))
+    return changes.where(~is_same).select(
+        "key.*",
+        kind.alias("change_kind"),
+        old["usage_percentage"].alias("old_usage"),
+        new["usage_percentage"].alias("new_usage"),
+        old["trend_direction"].alias("old_direction"),
+        new["trend_direction"].alias("new_direction"),
     )

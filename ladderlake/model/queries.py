@@ -48,14 +48,14 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted usage of every model row, and its error."""
-    return _train(spark, folder).predictions.select(
+    return _train(spark, folder).predictions().select(
         *features.ROW_KEY, "label", "split_name", "predicted_usage", "usage_error"
     )
 
 
 def underrated_creatures(spark: SparkSession, folder: str) -> DataFrame:
     """The five rows with the highest prediction among those used less than predicted."""
-    return training.underrated(_train(spark, folder).predictions)
+    return _train(spark, folder).underrated()
 
 
 def unranked_creature_scores(spark: SparkSession, folder: str) -> DataFrame:

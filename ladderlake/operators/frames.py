@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,11 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def stable_layout(rows: DataFrame, key: str, partitions: int) -> DataFrame:
-    """Lay rows out by their unique key, so that a seeded fit doesn't depend on the input's layout."""
+def stable_layout(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """Lay ``count`` rows out by their unique key, so that a seeded fit is the same on any cluster.
+
+    Every partition adds its own statistics to each pass of a fit, so partitions grow in size as
+    well as in number, up to a million rows each.
+    """
+    partitions = ceil(max(sqrt(count / 3000), count / 1_000_000))
     return rows.repartition(partitions, key).sortWithinPartitions(key)

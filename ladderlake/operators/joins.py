@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlake.sources.scratch import measured
+
 
 def skew_join(
     rows: DataFrame,
@@ -42,6 +44,7 @@ def fan_out_join(
         .agg(F.ceil(F.count("*") / partners_per_task).alias("_pieces"))
         .where(F.col("_pieces") > 1)
     )
+    crowded = measured(crowded, "crowded-keys")
     pieces = F.coalesce("_pieces", F.lit(1))
     salted = skew_join(other, crowded, keys, "left").select(
         *other.columns, F.pmod(F.xxhash64(*other.columns), pieces).alias("_salt")

@@ -10,6 +10,9 @@ from ladderlake.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# The offsets of this many files come to about 10 MB.
+_BROADCAST_FILES = 100_000
+
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows with their ``place``. Only ``k`` rows leave each task."""
@@ -34,9 +37,10 @@ def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()
     Once written, the numbers can't change when a task is run again.
     """
     stored = materialize(rows.orderBy(*by, *order), "sorted")
-    if len(stored.inputFiles()) > 1:
+    files = len(stored.inputFiles())
+    if files > 1:
         located = stored.selectExpr("*", "_metadata.file_name _file", "_metadata.row_index _row")
-        numbered = number_across_files(located, name)
+        numbered = number_across_files(located, files, name)
     else:
         numbered = stored.withColumn(name, F.col("_metadata.row_index") + 1)
     if not by:
@@ -46,11 +50,14 @@ def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()
     return grouped.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 
-def number_across_files(rows: DataFrame, name: str) -> DataFrame:
-    """Turn ``_file`` and the zero-based ``_row`` in it into one number, files in name order."""
+def number_across_files(rows: DataFrame, files: int, name: str) -> DataFrame:
+    """Turn ``_file`` and the zero-based ``_row`` in it into one number, in the order of writing."""
     sizes = rows.groupBy("_file").agg(F.count("*").alias("_size"))
-    # This window sees one row per file.
-    rows_before = F.sum("_size").over(Window.orderBy("_file")) - F.col("_size")
-    offsets = sizes.select("_file", rows_before.alias("_offset"))
+    # This window sees one row per file. Names alone sort wrongly once a counter gains a digit.
+    task = F.split_part("_file", F.lit("-"), F.lit(2)).try_cast("int")
+    in_order = Window.orderBy(task, F.length("_file"), "_file")
+    offsets = sizes.select("_file", (F.sum("_size").over(in_order) - F.col("_size")).alias("_offset"))
+    if files <= _BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
     numbered = rows.join(offsets, "_file").withColumn(name, F.col("_offset") + F.col("_row") + 1)
     return numbered.drop("_file", "_row", "_offset")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.clock import ANALYSIS_TIME
 from ladderlake.marts import queries as stored
-from ladderlake.plans import catalog, dashboard, marts, refresh, usage
+from ladderlake.plans import catalog, dashboard, marts, refresh, trends, usage
 from ladderlake.schemas import TABLES
 from ladderlake.sources.exports import read_ordered_csv, write_csv
 from ladderlake.sources.scratch import scratch_folder
@@ -69,7 +69,7 @@ def incremental_trend_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write the trend mart, apply the landed reports to it, and list what changed."""
     warehouse = Warehouse.temporary(spark, folder)
     warehouse.publish({"usage_trends": stored.usage_trends(spark, folder)})
-    return usage.refresh_trends(warehouse, read_table(spark, folder, "usage_reports"))
+    return trends.refresh_trends(warehouse, read_table(spark, folder, "usage_reports"))
 
 
 def mart_build(spark: SparkSession, folder: str) -> DataFrame:

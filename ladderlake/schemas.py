@@ -44,12 +44,14 @@ MART_TABLES = ("creature_dimension", "usage_facts", "type_scores", "usage_trends
 class Table:
     """A table's columns, and how a warehouse keeps it.
 
+    ``defaults`` are SQL expressions for the columns that a writer may leave out.
     ``provenance`` columns record which fetch a row came from, so that a fetch which arrives late
     can't undo a newer one. Only the loaders read them, and files without them read as null.
     ``shard`` names the folder of each row, so that a load rewrites only the folders it touches.
     """
 
     columns: Mapping[str, str]
+    defaults: Mapping[str, str] = field(default_factory=dict)
     provenance: Mapping[str, str] = field(default_factory=dict)
     shard: Callable[[], Column] | None = None
 
@@ -58,6 +60,19 @@ class Table:
         columns = {**self.columns, **self.provenance} if provenance else self.columns
         return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows with the declared columns and types, and any provenance that they carry."""
+        given = {name.lower() for name in rows.columns}
+        carried = {name: kind for name, kind in self.provenance.items() if name in given}
+        values = {name: sql for name, sql in self.defaults.items() if name not in given}
+        declared = {**self.columns, **carried}
+        return rows.select(
+            [F.expr(values.get(name, name)).cast(kind).alias(name) for name, kind in declared.items()]
+        )
+
+
+_CREATED_NOW = {"created_at": "localtimestamp()"}
+
 
 def _by_id_range() -> Column:
     """Runs of 65,536 ids, dealt out over at most 256 shards."""
@@ -86,6 +101,7 @@ _STORED = {
             "is_default": "boolean",
             "created_at": "timestamp_ntz",
         },
+        defaults={"is_default": "true", **_CREATED_NOW},
         provenance={
             "source": "struct<fetched_at: timestamp_ntz, fetch_id: bigint>",
             "added_by_load": "boolean",
@@ -108,6 +124,7 @@ _STORED = {
             "is_hidden": "boolean",
             "slot": "int",
         },
+        defaults={"is_hidden": "false"},
         shard=_by_id_range,
     ),
     "creature_moves": Table(
@@ -130,6 +147,7 @@ _STORED = {
             "raw_count": "bigint",
             "created_at": "timestamp_ntz",
         },
+        defaults=_CREATED_NOW,
         provenance={
             "source": "struct<fetched_at: timestamp_ntz, report_id: bigint, line_number: int>"
         },
@@ -240,7 +258,8 @@ _MARTS = {
             "usage_trend": "double",
             "rank_trend": "double",
             "trend_direction": "string",
-        }
+        },
+        shard=_by_report_month,
     ),
 }
 

@@ -2,16 +2,29 @@
 
 A file's modification time, in UTC, is its fetch time. Its fetch number is a hash of that time and
 its path, so a file that is written again is a new fetch. Spark passes over files of no bytes.
+
+Each function reads the folder as it is, or follows it if given a :func:`stream_reader`. A stream
+takes every path once, so a corrected report that replaces its file needs a batch load.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ladderlake.sources.files import SharedPath
 
+Reader = DataFrameReader | DataStreamReader | None
+
+
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for files as they land, however old they are."""
+    # By default a file whose time lies a week behind the newest one would be passed over.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
 
-def _landed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+def _landed_files(spark: SparkSession, folder: str, pattern: str, reader: Reader) -> DataFrame:
+    reader = (reader or spark.read).options(recursiveFileLookup=True, pathGlobFilter=pattern)
     files = reader.text(folder, wholetext=True)
     escaped = F.regexp_replace("_metadata.file_path", r"\A[^/]*(?://[^/]*)?", "")
     absolute = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
@@ -26,10 +39,10 @@ def _landed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     )
 
 
-def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_document_files(spark: SparkSession, folder: str, reader: Reader = None) -> DataFrame:
     """``creature_docs`` from files ``ID.json``, at any depth. Other names have no requested id."""
     requested = F.regexp_extract("file_path", r"(?:\A|/)([0-9]+)\.json\z", 1).try_cast("bigint")
-    return _landed_files(spark, folder, "*.json").select(
+    return _landed_files(spark, folder, "*.json", reader).select(
         F.col("fetch_number").alias("fetch_id"),
         "fetched_at",
         requested.alias("requested_id"),
@@ -37,9 +50,9 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_report_files(spark: SparkSession, folder: str, reader: Reader = None) -> DataFrame:
     """``usage_reports`` from files ``MONTH/FORMAT-CUTOFF.txt``."""
-    return _landed_files(spark, folder, "*.txt").select(
+    return _landed_files(spark, folder, "*.txt", reader).select(
         F.col("fetch_number").alias("report_id"),
         "fetched_at",
         "file_path",
@@ -47,8 +60,8 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_index_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_index_files(spark: SparkSession, folder: str, reader: Reader = None) -> DataFrame:
     """``index_pages`` from files ``*.html``, at any depth."""
-    return _landed_files(spark, folder, "*.html").select(
+    return _landed_files(spark, folder, "*.html", reader).select(
         F.col("fetch_number").alias("page_id"), "fetched_at", F.col("text").alias("html")
     )

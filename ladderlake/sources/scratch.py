@@ -58,3 +58,14 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured(rows: DataFrame, label: str) -> DataFrame:
+    """For a join side that is likely far smaller than its input: let the planner see its true size.
+
+    Unless its estimate allows a broadcast already, it is written first. Otherwise Spark would find
+    out how small it is only after shuffling the large side.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows if int(str(estimate)) <= limit else materialize(rows, label)

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.schemas import TABLES
+from ladderlake.sources.landing import stream_reader
 from ladderlake.sources.warehouse import Warehouse
 
 
@@ -31,10 +32,6 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """``FOLDER/NAME.parquet`` as a stream of the files that land in it."""
-    reader = spark.readStream.schema(TABLES[name].ddl())
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file whose time lies a week behind the newest one would be passed over.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = stream_reader(spark, files_per_batch).schema(TABLES[name].ddl())
     # The file source takes a single file only when the path is a pattern.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

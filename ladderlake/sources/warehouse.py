@@ -66,14 +66,19 @@ class Warehouse:
         except MissingTableError:
             return no_rows(self.spark, TABLES[name].ddl(provenance))
 
-    def shards_touched(self, name: str, incoming: DataFrame) -> Shards:
-        """The shards in which the rows belong; the whole table until it is first published."""
-        if name not in self._latest()["tables"]:
-            return None
-        return [row[0] for row in incoming.select(TABLES[name].shard()).distinct().collect()]
+    def shards_touched(self, incoming: Mapping[str, DataFrame]) -> dict[str, Shards]:
+        """Per table, the shards in which the rows belong; all of it until it is first published."""
+        published = self._latest()["tables"]
+
+        def touched(name: str) -> Shards:
+            if name not in published:
+                return None
+            return [row[0] for row in incoming[name].select(TABLES[name].shard()).distinct().collect()]
+
+        return dict(zip(incoming, concurrently(self.spark, touched, incoming)))
 
     def mark(self, key: str) -> str | int | None:
-        """The progress mark that a job last published under this key."""
+        """What a job last noted under this key. ``TABLE.anything`` lapses when that table changes."""
         return self._latest()["marks"].get(key)
 
     def publish(
@@ -94,25 +99,27 @@ class Warehouse:
     def retired_folders(self) -> list[str]:
         """Folders that no current table uses: older versions, and the remains of stopped jobs.
 
-        They are left in place because a running query may still read them.
+        They are left in place because a running query may still read them, or a running job be
+        about to publish them.
         """
-        tables = self._latest()["tables"]
-        in_use = {path.split("/shard=")[0] for table in tables.values() for path in table.values()}
-        present = [f"{name}/{run}" for name in TABLES for run in (self.root / name).names()]
-        return [f"{self.root}/{folder}" for folder in present if folder not in in_use]
+        in_use = {path for table in self._latest()["tables"].values() for path in table.values()}
+        written = [(name, f"{name}/{run}") for name in TABLES for run in (self.root / name).names()]
+        present = [path for name, run in written for path in self._shards_in(name, run).values()]
+        return [f"{self.root}/{path}" for path in present if path not in in_use]
 
     def _latest(self) -> dict:
-        files = [name for name in self._snapshots.names() if name.endswith(".json")]
-        if not files:
+        newest = self._snapshots.last("*.json")
+        if newest is None:
             return {"version": 0, "seed": None, "tables": {}, "marks": {}}
-        return json.loads((self._snapshots / files[-1]).read_text())
+        return json.loads(newest.read_text())
 
     def _add_snapshot(self, written: Mapping, shards: Mapping, marks: Mapping) -> bool:
         """Lay the written folders over the latest snapshot; false if another job got in first."""
         snapshot = self._latest()
         snapshot["version"] += 1
         snapshot["seed"] = self._seed or snapshot["seed"]
-        snapshot["marks"].update(marks)
+        still_true = {k: v for k, v in snapshot["marks"].items() if k.split(".")[0] not in written}
+        snapshot["marks"] = {**still_true, **marks}
         for name, folders in written.items():
             replaced = shards.get(name)
             current = {} if replaced is None else snapshot["tables"][name]
@@ -136,17 +143,19 @@ class Warehouse:
 
     def _write(self, name: str, rows: DataFrame) -> dict[str, str]:
         """Write the rows to a new folder, and return the folder of each shard."""
-        table = TABLES[name]
-        carried = {key: kind for key, kind in table.provenance.items() if key in rows.columns}
-        declared = {**table.columns, **carried}
-        rows = rows.selectExpr(*[f"CAST({key} AS {kind}) AS {key}" for key, kind in declared.items()])
-        folder = f"{name}/{uuid4().hex}"
-        path = self.root / folder
+        table, folder = TABLES[name], f"{name}/{uuid4().hex}"
+        rows = table.conform(rows)
         if table.shard is None:
-            rows.write.parquet(str(path))
+            writer = rows.write
+        else:
+            # Rebalancing splits a large shard over many tasks and keeps small ones to a file each.
+            sharded = rows.withColumn("shard", table.shard()).hint("rebalance", "shard")
+            writer = sharded.write.partitionBy("shard")
+        writer.parquet(f"{self.root}/{folder}")
+        return self._shards_in(name, folder)
+
+    def _shards_in(self, name: str, folder: str) -> dict[str, str]:
+        if TABLES[name].shard is None:
             return {_UNSHARDED: folder}
-        # Rebalancing splits a large shard over many tasks and keeps small ones to a file each.
-        sharded = rows.withColumn("shard", table.shard()).hint("rebalance", "shard")
-        sharded.write.partitionBy("shard").parquet(str(path))
-        parts = [part for part in path.names() if part.startswith("shard=")]
+        parts = [part for part in (self.root / folder).names() if part.startswith("shard=")]
         return {part.removeprefix("shard="): f"{folder}/{part}" for part in parts}

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderlake.marts import trends, type_scores
+from ladderlake.marts.facts import clean_usage
 from ladderlake.operators.merge import replace_rows
+from ladderlake.plans.trends import revise_trends
 from ladderlake.sources.scratch import materialize
 from ladderlake.sources.warehouse import Warehouse
 from ladderlake.streaming.runner import start_stream
 
-_LAST_BATCH = "type_scores.last_batch"
+_LAST_BATCH = "type_totals.last_batch"
 
 
 def follow_type_scores(
@@ -31,7 +33,8 @@ def follow_type_scores(
         tables = {"type_totals": totals, "type_scores": type_scores.scores_from_totals(totals)}
         warehouse.publish(tables, marks={_LAST_BATCH: batch_id})
 
-    return start_stream(usage, warehouse, "type_scores", add, interval=interval)
+    cleaned = clean_usage(usage).select(*trends.SERIES, "usage_percentage", "rank_position")
+    return start_stream(cleaned, warehouse, "type_scores", add, interval=interval)
 
 
 def follow_usage_trends(
@@ -45,11 +48,9 @@ def follow_usage_trends(
 
     def revise(changed: DataFrame, _: int) -> None:
         changed = materialize(changed, "means", warehouse.spark)
-        written = warehouse.read_or_empty("usage_trends")
-        earlier = trends.in_series(written, changed).select(changed.columns)
-        revised = trends.with_changes(replace_rows(earlier, changed, trends.KEY))
-        merged = replace_rows(written, revised, trends.SERIES, cleared=changed)
-        warehouse.publish({"usage_trends": merged})
+        old = trends.in_series(warehouse.read_or_empty("usage_trends"), changed)
+        means = replace_rows(old.select(changed.columns), changed, trends.KEY)
+        revise_trends(warehouse, old, trends.with_changes(means))
 
     means = trends.monthly_means(trends.leading_usage(usage))
     return start_stream(means, warehouse, "usage_trends", revise, "update", interval)

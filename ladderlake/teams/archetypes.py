@@ -1,7 +1,5 @@
 """Play styles: teams clustered by how their members' base stats are spread."""
 
-from math import ceil
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -17,8 +15,6 @@ from ladderlake.teams.rosters import members
 ARCHETYPES = 6
 SEED = 42
 
-_TEAMS_PER_PARTITION = 250_000
-
 
 def stat_profiles(teams: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each team's ``profile``: the share of each stat in its total, if that is above 0.
@@ -49,5 +45,5 @@ def team_archetypes(teams: DataFrame, dimension: DataFrame, k: int = ARCHETYPES)
         return profiles.withColumn("archetype", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     clustering = KMeans(k=k, seed=SEED, predictionCol="archetype")
-    model = clustering.fit(stable_layout(points, "team_id", ceil(count / _TEAMS_PER_PARTITION)))
+    model = clustering.fit(stable_layout(points, "team_id", count))
     return model.transform(points).drop("features")

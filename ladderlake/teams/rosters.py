@@ -7,6 +7,7 @@ from ladderlake.functions.arithmetic import or_zero, percent, ratio
 from ladderlake.functions.dates import month_of_time
 from ladderlake.functions.text import clean_name
 from ladderlake.marts.dimension import by_name
+from ladderlake.operators.frames import with_computed
 from ladderlake.operators.joins import skew_join
 from ladderlake.operators.ranking import number_rows
 from ladderlake.schemas import MEMBER_COLUMNS
@@ -20,18 +21,19 @@ SMALLEST_CORE = 3
 
 def members() -> Column:
     """A team's distinct, non-empty cleaned names in code point order: six at most."""
-    names = F.array(*[clean_name(F.coalesce(slot, F.lit(""))) for slot in MEMBER_COLUMNS])
+    names = F.array(*map(clean_name, MEMBER_COLUMNS))
     return F.sort_array(F.array_distinct(F.array_remove(names, "")))
 
 
 def rosters(teams: DataFrame) -> DataFrame:
     """The teams that have a format, with their ``members``, month, wins and ``games``."""
     wins = or_zero("wins").cast("bigint")
-    return teams.where(F.col("format_name").isNotNull()).select(
+    formatted = teams.where(F.col("format_name").isNotNull())
+    return with_computed(formatted, "members", members()).select(
         "team_id",
         F.upper("format_name").alias("format_name"),
         month_of_time(F.col("created_at")).alias("month_year"),
-        members().alias("members"),
+        "members",
         "rating",
         wins.alias("wins"),
         (wins + or_zero("losses")).alias("games"),

@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from ladderlake.cli import main
-from ladderlake.plans import catalog, dashboard, marts, refresh, usage
+from ladderlake.plans import catalog, dashboard, marts, refresh, trends, usage
 from ladderlake.plans.queries import weekly_usage_refresh
 from ladderlake.quality.gates import QualityGateError
 from ladderlake.quality.queries import catalog_quality_gate, usage_quality_gate
@@ -20,7 +20,6 @@ from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     csv_records,
-    day,
     document,
     fetch,
     index_page,
@@ -194,9 +193,9 @@ def test_every_star_key_is_in_its_dimension(warehouse):
 
 def test_a_refreshed_trend_mart_equals_a_rebuilt_one(warehouse):
     marts.write_marts(warehouse, warehouse)
-    changes = usage.refresh_trends(warehouse, warehouse.read("usage_reports"))
+    changes = trends.refresh_trends(warehouse, warehouse.read("usage_reports"))
     assert {row.change_kind for row in changes.collect()} == {"added", "removed", "changed"}
-    assert usage.refresh_trends(warehouse, warehouse.read("usage_reports")).isEmpty()
+    assert trends.refresh_trends(warehouse, warehouse.read("usage_reports")).isEmpty()
     refreshed = warehouse.read("usage_trends")
     marts.write_marts(warehouse, warehouse)
     assert_same_rows(refreshed, warehouse.read("usage_trends"))

@@ -37,7 +37,7 @@ def trained(spark, sample):
 
 @pytest.fixture(scope="module")
 def predictions(trained):
-    return trained.predictions.toPandas()
+    return trained.predictions().toPandas()
 
 
 def planted(folder, ranked, rows_each=6):
@@ -90,7 +90,7 @@ def test_neither_test_labels_nor_layout_reach_the_model(spark, tmp_path):
         facts.withColumn("usage_percentage", tampered).repartition(7), dimension.repartition(3)
     )
     columns = ["usage_id", "predicted_usage"]
-    assert_same_rows(second.predictions[columns], first.predictions[columns])
+    assert_same_rows(second.predictions()[columns], first.predictions()[columns])
     assert second.metrics().first().mse > 100 * first.metrics().first().mse
 
 
@@ -98,7 +98,7 @@ def test_underrated_rows_have_the_highest_predictions(trained, predictions):
     below = predictions[predictions.predicted_usage > predictions.label]
     order = ["predicted_usage", *features.ROW_KEY]
     expected = below.sort_values(order, ascending=[False, True, True, True]).head(5)
-    top = training.underrated(trained.predictions).orderBy("place")
+    top = trained.underrated().orderBy("place")
     assert rows_of(top.select(order)) == list(expected[order].itertuples(index=False, name=None))
 
 
@@ -180,7 +180,7 @@ def test_insights_state_the_analyses(spark, sample, trained):
     topics = {line.topic: line for line in lines.orderBy("insight_id").collect()}
     _, _, _, leader, usage, _, viability = min(run_sql("top_by_usage", sample)[1])
     _, best_type, _, placings, _, score, _ = min(run_sql("top_types", sample)[1])
-    gem, r2 = training.underrated(trained.predictions, 1).first(), trained.metrics().first().r2
+    gem, r2 = trained.underrated(1).first(), trained.metrics().first().r2
 
     assert [line.insight_id for line in topics.values()] == list(range(len(topics)))
     subjects = [topics[name].subject for name in ("leader", "strongest_type", "hidden_gem")]

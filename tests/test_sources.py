@@ -64,9 +64,9 @@ def test_only_touched_shards_are_rewritten(spark, tmp_path):
     warehouse.publish({"usage_stats": usage_in(spark, *months)})
     before = warehouse.read("usage_stats")
     incoming = usage_in(spark, "2025-07", "2025-07", "2025-08")
-    shards = warehouse.shards_touched("usage_stats", incoming)
-    assert warehouse.read("usage_stats", shards).count() == 1
-    warehouse.publish({"usage_stats": incoming}, {"usage_stats": shards})
+    shards = warehouse.shards_touched({"usage_stats": incoming})
+    assert warehouse.read("usage_stats", shards["usage_stats"]).count() == 1
+    warehouse.publish({"usage_stats": incoming}, shards)
 
     after = warehouse.read("usage_stats")
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
@@ -84,6 +84,23 @@ def test_jobs_that_write_different_tables_may_overlap(spark, tmp_path):
     assert [warehouse.mark(f"{n}.{step}") for n in range(4) for step in range(4)] == [0, 1, 2, 3] * 4
 
 
+def test_a_mark_on_a_table_lapses_when_the_table_is_replaced(spark, tmp_path):
+    warehouse, tables = Warehouse(spark, tmp_path), {"usage_stats": usage_in(spark, "2025-07")}
+    warehouse.publish(tables, marks={"usage_stats.last_id": 7, "job.stage": 1})
+    warehouse.publish(tables)
+    assert (warehouse.mark("usage_stats.last_id"), warehouse.mark("job.stage")) == (None, 1)
+
+
+def test_omitted_columns_take_their_defaults(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    creatures = table(spark, "creatures", [(1, "pip")]).drop("is_default", "created_at")
+    abilities = table(spark, "creature_abilities", [(1, 4, "bask", None, 1)]).drop("is_hidden")
+    warehouse.publish({"creatures": creatures, "creature_abilities": abilities})
+    creature = warehouse.read("creatures").first()
+    assert creature.is_default and creature.created_at is not None
+    assert warehouse.read("creature_abilities").first().is_hidden is False
+
+
 TEXTS = [None, "", " ", " a, b ", '"', '""', 'a "b" \\', "é♀😀", "a\nb", "a\r\nb", "a\r", "#x", "\t"]
 
 

@@ -1,5 +1,6 @@
 """Streams end where the batch jobs do, whatever the order, the batches, restarts and replays."""
 
+import json
 import random
 from pathlib import Path
 
@@ -20,6 +21,7 @@ from tests.helpers import (
     document,
     fetch,
     land,
+    report,
     rows_of,
     run_sql,
 )
@@ -124,3 +126,19 @@ def test_a_late_older_document_only_moves_the_creation_time_back(spark, tmp_path
     assert len(list(Path(target, "_snapshots").glob("[0-9]*.json"))) == 2
     assert rows_of(warehouse.read("creatures")["creature_name", "created_at"]) == [("newer", day(3))]
     assert rows_of(warehouse.read("creature_types").select("type_name")) == [("fire",)]
+
+
+def test_fetched_files_can_be_followed(spark, tmp_path):
+    landed, target = tmp_path / "landed", str(tmp_path / "warehouse")
+    for number, month in enumerate(["2025-07", "2025-08"], start=1):
+        _, _, path, text = report(number, 0, {"Pip": 5}, month=month)
+        (landed / month).mkdir(parents=True)
+        (landed / path).write_text(text)
+        (landed / f"{number}.json").write_text(json.dumps(document(number), indent=1))
+        for stream in ("reports", "documents"):
+            assert main(["follow", stream, str(landed), "--target", target, "--fetched-files"], spark) == 0
+
+    warehouse = Warehouse(spark, target)
+    usage = warehouse.read("usage_stats").select("usage_id", "month_year")
+    assert_same_rows(usage, [(1, "2025-07"), (2, "2025-08")])
+    assert warehouse.read("creatures").count() == 2
