@@ -185,7 +185,9 @@ def approx_usage_cardinality(usage: DataFrame) -> DataFrame:
         *[F.hll_union_agg(name).alias(name) for name in sketched],
     )
     both = overall.unionByName(monthly.withColumn("grain", F.lit("month")))
-    return both.withColumns({name: or_zero(F.hll_sketch_estimate(name)) for name in sketched})
+    # A sketch that was never merged keeps a running estimate, which depends on the order of rows.
+    estimates = {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in sketched}
+    return both.withColumns({name: or_zero(estimate) for name, estimate in estimates.items()})
 
 
 def approx_usage_quantiles(facts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from ladderlake.analytics import composition, distribution, leaderboards, monthl
 from ladderlake.clock import ANALYSIS_TIME
 from ladderlake.marts import queries as marts
 from ladderlake.marts.dimension import creature_names
-from ladderlake.marts.facts import clean_usage, counted_facts, exact_viability, valid_usage
+from ladderlake.marts.facts import clean_usage, counted_facts, exact_viability, matched_usage, valid_usage
 from ladderlake.schemas import RAW_TABLES
 from ladderlake.sources.tables import read_table, read_tables
 
@@ -120,7 +120,8 @@ def approx_usage_cardinality(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_usage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated usage quantiles, per format and overall."""
-    return distribution.approx_usage_quantiles(marts.usage_facts(spark, folder))
+    usage, creatures = read_tables(spark, folder, "usage_stats", "creatures")
+    return distribution.approx_usage_quantiles(matched_usage(usage, creature_names(creatures)))
 
 
 def top_by_usage(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -66,18 +66,21 @@ def type_counts(types: DataFrame) -> DataFrame:
 
 def daily_summary(creatures: DataFrame, types: DataFrame, run_date: date) -> DataFrame:
     """One row over each creature once per type, so that dual types weigh double in the means."""
+    times = F.coalesce("count", F.lit(1))
 
     def reported_mean(name: str) -> Column:
-        return F.nullif(_rounded_mean(name), F.lit(0)).cast("decimal(12,2)")
+        mean = quotient(F.sum(F.col(name) * times), F.sum(F.when(F.isnotnull(name), times)))
+        return F.nullif(mean.cast("decimal(12,2)"), F.lit(0))
 
-    summary = skew_join(creatures, types, ["creature_id"], "left").agg(
+    kinds = skew_join(types, creatures, ["creature_id"], "left_semi").agg(F.count_distinct("type_name"))
+    summary = creatures.join(types.groupBy("creature_id").count(), "creature_id", "left").agg(
         F.lit(run_date).alias("run_date"),
-        F.count("*").alias("summary_rows"),
+        F.count("*").alias("creature_count"),
+        or_zero(F.sum(times)).alias("summary_rows"),
         reported_mean("height").alias("avg_height"),
         reported_mean("weight").alias("avg_weight"),
-        F.count_distinct("type_name").alias("unique_types"),
     )
-    return side_by_side(summary, row_count(creatures, "creature_count"))
+    return summary.withColumn("unique_types", kinds.scalar())
 
 
 def usage_cardinality(usage: DataFrame) -> DataFrame:

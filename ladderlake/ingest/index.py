@@ -44,7 +44,7 @@ def _linked_months(html: Column) -> Column:
 def index_months(pages: DataFrame) -> DataFrame:
     """Per page and linked month: the number of links, and the month's ``recency`` on that page."""
     linked = with_computed(pages, "months", _linked_months(F.col("html")))
-    listings = linked.select("page_id", "months").distinct()
+    listings = linked.select("page_id", "months").dropDuplicates(["page_id"])
     newest_first = Window.partitionBy("page_id").orderBy(F.desc("month_year"))
     return (
         listings.select("page_id", F.explode("months").alias("month_year"))

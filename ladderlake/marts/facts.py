@@ -12,7 +12,7 @@ from ladderlake.functions import scores
 from ladderlake.functions.arithmetic import or_zero
 from ladderlake.functions.text import clean_name, strip
 from ladderlake.marts.dimension import by_name, creature_names
-from ladderlake.operators.joins import skew_join
+from ladderlake.operators.joins import fan_out_join, skew_join
 from ladderlake.schemas import TABLES
 from ladderlake.sources.scratch import measured
 
@@ -62,10 +62,15 @@ def hyphenate_names(usage: DataFrame) -> DataFrame:
     return usage.withColumn("creature_name", F.regexp_replace(strip("creature_name"), r"\s+", "-"))
 
 
+def matched_usage(usage: DataFrame, dimension: DataFrame, *carried: str) -> DataFrame:
+    """The facts without their labels: cleaned usage, ``creature_id`` and any ``carried`` columns."""
+    creatures = by_name(dimension, "creature_id", *carried)
+    return fan_out_join(clean_usage(usage), creatures, ["creature_name"], "left")
+
+
 def usage_facts(usage: DataFrame, dimension: DataFrame, *carried: str) -> DataFrame:
     """The fact mart, with any ``carried`` columns of the dimension added at the end."""
-    creatures = by_name(dimension, "creature_id", "generation", "stat_tier", "total_stats", *carried)
-    matched = skew_join(clean_usage(usage), creatures, ["creature_name"], "left")
+    matched = matched_usage(usage, dimension, "generation", "stat_tier", "total_stats", *carried)
     labelled = matched.withColumns(
         {
             "usage_tier": scores.usage_tier(F.col("usage_percentage")),

@@ -4,8 +4,7 @@ One linear model, shared by all creatures, learns how much of last month's move
 strongly usage is drawn back to its own average. With nothing to learn from, it predicts no change.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +17,8 @@ from ladderlake.sources.scratch import materialize
 
 SIGNALS = ("momentum", "above_average")
 
-# A little shrinkage keeps the fit stable when the history is short.
-_RIDGE = 0.01
+# Shrinkage towards no change, in squared percentage points. It matters only for a short history.
+_RIDGE = 1.0
 
 
 def _with_signals(entries: DataFrame) -> DataFrame:
@@ -36,31 +35,35 @@ def _with_signals(entries: DataFrame) -> DataFrame:
     )
 
 
-def _learn_change(known: DataFrame) -> Column:
-    """Fit the change to the next month, and return the expression that predicts it."""
-    points = known.where(F.greatest(*map(F.abs, SIGNALS)) > 0).select(
-        array_to_vector(F.array(*SIGNALS)).alias("features"),
-        (F.col("next_usage") - F.col("usage_percentage")).cast("double").alias("label"),
-    )
-    if points.where(F.col("label") != 0).isEmpty():
-        return F.lit(0.0)
-    model = LinearRegression(solver="normal", fitIntercept=False, regParam=_RIDGE).fit(points)
-    return sum(F.col(name) * float(weight) for name, weight in zip(SIGNALS, model.coefficients))
+def _products(is_learned: Column) -> dict[str, Column]:
+    """The terms of the normal equations: each signal times each signal and the change, row by row."""
+    factors = {name: F.col(name) for name in SIGNALS}
+    factors["change"] = (F.col("next_usage") - F.col("usage_percentage")).cast("double")
+    return {f"{a}_{b}": F.when(is_learned, factors[a] * factors[b]) for a in SIGNALS for b in factors}
 
 
 def usage_forecast(entries: DataFrame, backtest: bool = True) -> DataFrame:
     """Forecast the newest month from the earlier ones, or without ``backtest`` the month after it.
 
-    There is a row for every name and format listed in the month before the forecast one.
+    There is a row for every name and format listed in the month before the forecast one. One pass
+    reduces each series to its last signals and its part of the least-squares sums.
     """
-    signals = materialize(_with_signals(entries), "signals")
-    newest = signals.agg(F.max("month")).first()[0] or 0
+    newest = entries.agg(F.max("month")).first()[0] or 0
     origin = newest - 1 if backtest else newest
-    change = _learn_change(signals.where((F.col("month") < origin) & F.col("next_usage").isNotNull()))
-    forecast = F.col("usage_percentage") + change
-    return signals.where(F.col("month") == origin).select(
+    products = _products(F.col("next_usage").isNotNull() & (F.col("month") < origin))
+    latest = ("usage_percentage", "next_usage", *SIGNALS)
+    series = _with_signals(entries).groupBy(*SERIES).agg(
+        *[F.sum(product).alias(name) for name, product in products.items()],
+        *[F.max(F.when(F.col("month") == origin, F.col(name))).alias(name) for name in latest],
+    )
+    series = materialize(series, "series")
+
+    sums = np.reshape(series.agg(*[or_zero(F.sum(name)) for name in products]).first(), (len(SIGNALS), -1))
+    weights = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(SIGNALS)), sums[:, -1]).tolist()
+    forecast = F.col("usage_percentage") + sum(F.col(name) * w for name, w in zip(SIGNALS, weights))
+    return series.where(F.col("usage_percentage").isNotNull()).select(
         *SERIES,
-        month_text(F.col("month") + 1).alias("month_year"),
+        month_text(F.lit(origin + 1)).alias("month_year"),
         F.col("usage_percentage").alias("previous_usage"),
         F.col("next_usage").alias("actual_usage"),
         F.least(F.greatest(forecast, F.lit(LEAST_USAGE)), F.lit(GREATEST_USAGE)).alias("forecast_usage"),

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.analytics.monthly import monthly_entries
 from ladderlake.clock import ANALYSIS_TIME
-from ladderlake.marts.facts import clean_usage
-from ladderlake.marts.queries import creature_dimension, type_scores, usage_facts
+from ladderlake.marts.facts import clean_usage, matched_usage
+from ladderlake.marts.queries import creature_dimension, type_scores
 from ladderlake.model import features, forecast, insights, training
 from ladderlake.model.forest import UsageModel
 from ladderlake.sources.scratch import materialize, scratch_folder
@@ -15,7 +15,8 @@ from ladderlake.sources.tables import read_table
 
 
 def _marts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return usage_facts(spark, folder), creature_dimension(spark, folder)
+    dimension = creature_dimension(spark, folder)
+    return matched_usage(read_table(spark, folder, "usage_stats"), dimension), dimension
 
 
 def _train(spark: SparkSession, folder: str) -> training.Training:

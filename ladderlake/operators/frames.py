@@ -1,19 +1,19 @@
 """Small ways of putting DataFrames together."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
-def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
-    """An empty table that the planner knows to be empty."""
-    fields = StructType.fromDDL(ddl)
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(1).select(nulls).limit(0)
+def literal_rows(spark: SparkSession, ddl: str, rows: Sequence[tuple] = ()) -> DataFrame:
+    """A handful of rows, or none, as constants in the plan, so that no Python worker has to start."""
+    records = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    typed = records.cast(ArrayType(StructType.fromDDL(ddl)))
+    return spark.range(0, 1, numPartitions=1).select(F.inline(typed)).limit(len(rows))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -71,22 +71,24 @@ def _pagerank_by_joins(edges: DataFrame, iterations: int, damping: float) -> Dat
     key = ["graph", "node"]
     arcs = both_ways(edges)
     nodes = arcs.groupBy(key).agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
-    sizes = nodes.groupBy("graph").agg(F.count("*").alias("size"))
-    nodes = materialize(skew_join(nodes, sizes, ["graph"]), "nodes")
-    shares = skew_join(arcs, nodes, key).selectExpr(*key, "neighbour", "weight / total AS share")
-    shares = materialize(shares, "shares")
-
-    scores = nodes.selectExpr(*key, "size", "1 / size AS score")
+    nodes = skew_join(nodes, nodes.groupBy("graph").agg(F.count("*").alias("size")), ["graph"])
+    # The iterations shuffle numbers instead of names. Writing the nodes fixes those numbers.
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    targets = nodes.selectExpr("graph", "node AS neighbour", "id AS target")
+    arcs = skew_join(skew_join(arcs, nodes, key), targets, ["graph", "neighbour"])
+    shares = materialize(arcs.selectExpr("id", "target", "weight / total AS share"), "shares")
+
+    scores = nodes.selectExpr("id", "size", "1 / size AS score")
     received = F.sum(F.col("score") * F.col("share"))
     for done in range(1, iterations + 1):
         scores = (
-            skew_join(shares, scores, key)
-            .groupBy("graph", F.col("neighbour").alias("node"), "size")
+            skew_join(shares, scores, ["id"])
+            .groupBy(F.col("target").alias("id"), "size")
             .agg(((1 - damping) / F.col("size") + damping * received).alias("score"))
         )
         if done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
-    return nodes.join(scores, key).select(*key, "degree", "score")
+    return nodes.join(scores, "id").select(*key, "degree", "score")
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:

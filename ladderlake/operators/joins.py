@@ -1,11 +1,12 @@
-"""Equi-joins that tolerate hot keys. None of them forces a broadcast: Spark decides by size."""
+"""Equi-joins that tolerate hot keys. Nothing beyond the session's size limit is broadcast."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.sources.scratch import measured
+from ladderlake.sources.scratch import is_broadcastable, materialize, measured
 
 
 def skew_join(
@@ -31,25 +32,33 @@ def skew_join(
 
 
 def fan_out_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], partners_per_task: int = 64
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    partners_per_task: int = 64,
 ) -> DataFrame:
-    """An inner join for keys that are frequent on both sides.
+    """A join with a smaller table in which a key may be frequent too.
 
     Such a key is small going in and large coming out, which adaptive execution can't foresee. Its
-    rows in ``other`` are salted into pieces of about ``partners_per_task``, and each of its
-    ``rows`` goes to every piece. Keys with fewer partners aren't copied.
+    rows in ``other`` are salted into pieces of about ``partners_per_task``, and each of its ``rows``
+    goes to every piece. Other keys aren't copied, and a join that is broadcast needs no salt.
     """
-    crowded = (
-        other.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / partners_per_task).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-    )
-    crowded = measured(crowded, "crowded-keys")
+    other = measured(other, "partners")
+    if is_broadcastable(other):
+        return skew_join(rows, F.broadcast(other), keys, how)
+    sizes = other.groupBy(*keys).agg(F.ceil(F.count("*") / partners_per_task).alias("_pieces"))
+    crowded = materialize(sizes.where(F.col("_pieces") > 1), "crowded-keys")
+    if crowded.isEmpty():
+        return skew_join(rows, other, keys, how)
+
     pieces = F.coalesce("_pieces", F.lit(1))
     salted = skew_join(other, crowded, keys, "left").select(
-        *other.columns, F.pmod(F.xxhash64(*other.columns), pieces).alias("_salt")
+        *other.columns, F.pmod(F.xxhash64(*other.columns), pieces).alias("_salt"), F.lit(1).alias("_found")
     )
-    copied = skew_join(rows, crowded, keys, "left").select(
-        *rows.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_salt")
+    copied = skew_join(rows, crowded, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )
-    return copied.join(salted, [*keys, "_salt"]).drop("_salt")
+    # A piece may happen to be empty, though its key has partners.
+    is_real = F.col("_found").isNotNull() | F.col("_pieces").isNull()
+    return skew_join(copied, salted, [*keys, "_salt"], how).where(is_real).drop("_salt", "_pieces", "_found")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.clock import ANALYSIS_TIME
 from ladderlake.marts import queries as stored
+from ladderlake.marts.facts import matched_usage
 from ladderlake.plans import catalog, dashboard, marts, refresh, trends, usage
 from ladderlake.schemas import TABLES
 from ladderlake.sources.exports import read_ordered_csv, write_csv
@@ -102,13 +103,9 @@ def strategy_briefing(
     spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME
 ) -> DataFrame:
     """Write the analyst's categorised findings and team-building advice."""
-    return dashboard.export_briefing(
-        stored.usage_facts(spark, folder),
-        stored.creature_dimension(spark, folder),
-        stored.type_scores(spark, folder),
-        scratch_folder(spark, "output"),
-        run_time,
-    )
+    dimension, scores = stored.creature_dimension(spark, folder), stored.type_scores(spark, folder)
+    facts = matched_usage(read_table(spark, folder, "usage_stats"), dimension)
+    return dashboard.export_briefing(facts, dimension, scores, scratch_folder(spark, "output"), run_time)
 
 
 def full_refresh(spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME) -> DataFrame:

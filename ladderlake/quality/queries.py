@@ -28,7 +28,7 @@ def usage_quality_gate(
 
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations of key, reference and length constraints, per stored table."""
+    """Violations of key, foreign key and length constraints, per stored table."""
     tables = {name: read_table(spark, folder, name) for name in constraints.CONSTRAINTS}
     return constraints.constraint_audit(tables)
 

@@ -39,10 +39,10 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def last(self, pattern: str) -> "SharedPath | None":
-        """The folder's last entry by name that fits the pattern, picked without fetching the rest."""
+    def last(self, pattern: str) -> str | None:
+        """The last name in the folder that fits the pattern, picked without fetching the rest."""
         entries = self._fs.globStatus(self._path.suffix(f"/{pattern}"))
-        return self / entries[-1].getPath().getName() if entries else None
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

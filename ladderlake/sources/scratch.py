@@ -60,12 +60,16 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of the rows lies within the session's broadcast limit."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def measured(rows: DataFrame, label: str) -> DataFrame:
-    """For a join side that is likely far smaller than its input: let the planner see its true size.
+    """For the smaller side of a join: let the planner see its true size.
 
-    Unless its estimate allows a broadcast already, it is written first. Otherwise Spark would find
-    out how small it is only after shuffling the large side.
+    Estimates after joins and aggregations are far too high, and Spark would find that out only
+    after shuffling the large side. So the rows are written first, unless they count as small anyway.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows if int(str(estimate)) <= limit else materialize(rows, label)
+    return rows if is_broadcastable(rows) else materialize(rows, label)

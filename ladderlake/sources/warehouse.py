@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlake.operators.frames import no_rows
+from ladderlake.operators.frames import literal_rows
 from ladderlake.schemas import TABLES
 from ladderlake.session import concurrently
 from ladderlake.sources.files import SharedPath
@@ -56,7 +56,7 @@ class Warehouse:
         folders = self._folders(name, shards)
         ddl = TABLES[name].ddl(provenance)
         if not folders:
-            return no_rows(self.spark, ddl)
+            return literal_rows(self.spark, ddl)
         return self.spark.read.schema(ddl).parquet(*folders)
 
     def read_or_empty(self, name: str, shards: Shards = None, provenance: bool = False) -> DataFrame:
@@ -64,7 +64,7 @@ class Warehouse:
         try:
             return self.read(name, shards, provenance)
         except MissingTableError:
-            return no_rows(self.spark, TABLES[name].ddl(provenance))
+            return literal_rows(self.spark, TABLES[name].ddl(provenance))
 
     def shards_touched(self, incoming: Mapping[str, DataFrame]) -> dict[str, Shards]:
         """Per table, the shards in which the rows belong; all of it until it is first published."""
@@ -111,7 +111,7 @@ class Warehouse:
         newest = self._snapshots.last("*.json")
         if newest is None:
             return {"version": 0, "seed": None, "tables": {}, "marks": {}}
-        return json.loads(newest.read_text())
+        return json.loads((self._snapshots / newest).read_text())
 
     def _add_snapshot(self, written: Mapping, shards: Mapping, marks: Mapping) -> bool:
         """Lay the written folders over the latest snapshot; false if another job got in first."""

@@ -9,7 +9,6 @@ from ladderlake.marts.facts import clean_usage
 from ladderlake.operators.joins import fan_out_join, skew_join
 from ladderlake.operators.overlap import shared_owners
 from ladderlake.operators.ranking import top_k_per_group
-from ladderlake.sources.scratch import materialize
 
 MIN_SHARED_LEARNERS = 5
 
@@ -27,11 +26,10 @@ def move_popularity(
         .agg(F.sum("usage_percentage").alias("usage"))
     )
     named = by_name(creature_names(creatures), "creature_id")
-    learnable = materialize(
+    learnable = (
         skew_join(moves.select("creature_id", "move_id").distinct(), named, ["creature_id"])
         .groupBy("creature_name", "move_id")
-        .agg(F.count("*").alias("learners")),
-        "learnable",
+        .agg(F.count("*").alias("learners"))
     )
     totals = (
         fan_out_join(used, learnable, ["creature_name"])

@@ -12,7 +12,8 @@ from tests.helpers import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # A failed task is tried once more, as it would be on a cluster.
+        "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

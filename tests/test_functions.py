@@ -176,7 +176,7 @@ def test_the_daily_summary_weighs_dual_types_double(spark):
     creatures = table(spark, "creatures", [(1, "a", 10, 0), (2, "b", 40, 0)])
     types = table(spark, "creature_types", [(1, 1, "x", 1), (1, 1, "y", 2), (2, 1, "x", 1)])
     today = date(2026, 1, 1)
-    assert rows_of(summaries.daily_summary(creatures, types, today)) == [(today, 3, 20, None, 2, 2)]
+    assert rows_of(summaries.daily_summary(creatures, types, today)) == [(today, 2, 3, 20, None, 2)]
 
 
 def test_calendar(spark):

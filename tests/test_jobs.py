@@ -4,6 +4,7 @@ import json
 import logging
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +14,7 @@ from ladderlake.plans.queries import weekly_usage_refresh
 from ladderlake.quality.gates import QualityGateError
 from ladderlake.quality.queries import catalog_quality_gate, usage_quality_gate
 from ladderlake.schemas import CATALOG_TABLES, MART_TABLES, TABLES
-from ladderlake.sources.exports import read_csv
+from ladderlake.sources.exports import current_edition, read_csv
 from ladderlake.sources.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.helpers import (
@@ -45,6 +46,17 @@ def run(spark):
     return lambda *arguments: main([str(argument) for argument in arguments], spark)
 
 
+@pytest.fixture
+def exported(spark, tmp_path):
+    """The folder of the current exports under a name, or None."""
+
+    def current(name):
+        edition = current_edition(spark, f"{tmp_path}/{name}")
+        return edition and Path(edition)
+
+    return current
+
+
 def test_loading_the_same_documents_again_changes_no_table(warehouse, awkward):
     for _ in range(2):
         outcome = catalog.load_catalog(warehouse, warehouse.read("creature_docs")).first()
@@ -72,15 +84,15 @@ def test_emptying_the_last_rows_of_a_shard(spark, tmp_path):
 
 
 @pytest.mark.parametrize(("heights", "status"), [(9, 0), (8, 1)])
-def test_the_daily_summary_is_withheld_unless_the_gate_passes(run, tmp_path, heights, status):
+def test_the_daily_summary_is_withheld_unless_the_gate_passes(run, exported, tmp_path, heights, status):
     documents = [fetch(n, 0, document(n, height=5 if n < heights else None)) for n in range(10)]
     source = write_tables(tmp_path / "source", creature_docs=documents)
     folders = ["--source", source, "--target", tmp_path / "w", "--output", tmp_path]
     assert run("daily", *folders, "--run-time", "2026-02-03") == status
 
-    (recorded,) = json_records(tmp_path / "2026-02-03/catalog_status")
+    (recorded,) = json_records(exported("daily/2026-02-03") / "status")
     assert (recorded["status"], len(recorded["checks"])) == (["passed", "failed"][status], 3)
-    summaries = json_records(tmp_path / "2026-02-03/daily_summary")
+    summaries = json_records(exported("daily/2026-02-03") / "daily_summary")
     assert [summary["avg_height"] for summary in summaries] == ([] if status else [5])
 
 
@@ -120,7 +132,7 @@ def test_a_usage_load_without_months_fails_and_writes_nothing(run, empty, tmp_pa
     assert not (tmp_path / "w").exists()
 
 
-def test_the_weekly_run_publishes_digest_and_leaderboard(spark, tmp_path):
+def test_the_weekly_run_publishes_digest_and_leaderboard(spark, exported, tmp_path):
     source = write_tables(tmp_path / "source", **awkward_tables(seed=2, out_of_range=False))
     warehouse = Warehouse(spark, tmp_path / "w", source)
     landed = warehouse.read("index_pages"), warehouse.read("usage_reports")
@@ -129,17 +141,17 @@ def test_the_weekly_run_publishes_digest_and_leaderboard(spark, tmp_path):
     assert outcome.first().passed
     assert_matches_sql(outcome, "weekly_usage_refresh", source)
 
-    (digest,) = json_records(tmp_path / "2026-01-12/usage_digest")
+    (digest,) = json_records(exported("weekly/2026-01-12") / "usage_digest")
     assert (digest["meta_leader"], len(digest["top_creatures"])) == (outcome.first().meta_leader, 10)
-    places = [int(row["place"]) for row in csv_records(tmp_path / "2026-01-12/leaderboard")]
+    places = [int(row["place"]) for row in csv_records(exported("weekly/2026-01-12") / "leaderboard")]
     placings = warehouse.read("usage_stats").where("rank_position <= 5").count()
     assert places == list(range(1, placings + 1))
 
 
-def test_the_weekly_run_withholds_its_outputs_when_the_gate_fails(spark, run, awkward, tmp_path):
-    folders = ["--source", awkward, "--target", tmp_path / "w", "--output", tmp_path / "out"]
+def test_the_weekly_run_withholds_its_outputs_when_the_gate_fails(run, exported, awkward, tmp_path):
+    folders = ["--source", awkward, "--target", tmp_path / "w", "--output", tmp_path]
     assert run("weekly", *folders, "--run-time", "2026-01-12") == 1
-    assert [path.name for path in (tmp_path / "out/2026-01-12").iterdir()] == ["usage_status"]
+    assert [path.name for path in exported("weekly/2026-01-12").glob("*/")] == ["status"]
 
 
 def test_the_weekly_run_needs_a_published_month(spark, empty):
@@ -201,10 +213,11 @@ def test_a_refreshed_trend_mart_equals_a_rebuilt_one(warehouse):
     assert_same_rows(refreshed, warehouse.read("usage_trends"))
 
 
-def test_dashboard_exports_are_whole_ordered_and_replaced(spark, warehouse, tmp_path, many_partitions):
+@pytest.mark.usefixtures("many_partitions")
+def test_dashboard_exports_are_whole_ordered_and_replaced(spark, warehouse, exported, tmp_path):
     marts.write_marts(warehouse, warehouse)
-    output = tmp_path / "out"
-    assert dashboard.export_dashboard(warehouse, str(output), RUN_TIME).count() == 6
+    assert dashboard.export_dashboard(warehouse, str(tmp_path), RUN_TIME).count() == 6
+    output = exported("dashboard")
     for mart, (dataset, measure, _) in dashboard.MART_EXPORTS.items():
         assert_same_rows(read_csv(spark, str(output / dataset), TABLES[mart].ddl()), warehouse.read(mart))
         values = [Decimal(row[measure] or "-Infinity") for row in csv_records(output / dataset)]
@@ -215,27 +228,27 @@ def test_dashboard_exports_are_whole_ordered_and_replaced(spark, warehouse, tmp_
     assert csv_records(output / "strategic_insights")[0]["insight_id"] == "0"
 
     without_marts = Warehouse(spark, tmp_path / "other")
-    assert dashboard.export_dashboard(without_marts, str(output), RUN_TIME).isEmpty()
-    assert [csv_records(dataset) for dataset in output.iterdir()] == [[]] * 6
+    assert dashboard.export_dashboard(without_marts, str(tmp_path), RUN_TIME).isEmpty()
+    assert not list(exported("dashboard").glob("*/"))
 
 
-def test_a_full_refresh_stops_at_a_failure_and_resumes_there(warehouse, awkward, tmp_path, monkeypatch):
+def test_a_full_refresh_resumes_at_the_failed_stage(warehouse, exported, awkward, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("stage failed")
 
     def refresh_all():
         landed = warehouse.read("creature_docs"), warehouse.read("usage_reports")
-        return refresh.refresh_all(warehouse, *landed, str(tmp_path / "out"), RUN_TIME)
+        return refresh.refresh_all(warehouse, *landed, str(tmp_path), RUN_TIME)
 
     with monkeypatch.context() as broken, pytest.raises(OSError, match="stage failed"):
         broken.setattr(refresh, "write_marts", fail)
         refresh_all()
-    assert not (tmp_path / "out").exists()
+    assert exported("dashboard") is None
 
     monkeypatch.setattr(refresh, "merge_documents", fail)
     monkeypatch.setattr(refresh, "merge_reports", fail)
     assert_matches_sql(refresh_all(), "full_refresh", awkward)
-    assert len(list((tmp_path / "out").iterdir())) == 6
+    assert len(list(exported("dashboard").glob("*/"))) == 6
 
 
 def test_a_named_query_reads_a_warehouse_and_saves_its_result(spark, run, warehouse, tmp_path):

@@ -132,7 +132,7 @@ def test_training_and_scoring_from_the_command_line(spark, tmp_path):
     assert main(["score-unranked", *tables, *model, "--save", f"{tmp_path}/scores"], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/scores").count() == 20
     assert main(["briefing", *tables, "--output", str(tmp_path), "--run-time", "2026-05-06"], spark) == 0
-    first = csv_records(tmp_path / "strategy_briefing")[0]
+    first = csv_records(tmp_path / "briefing/000001/strategy_briefing")[0]
     assert (first["category"], first["generated_at"][:10]) == ("Meta Analysis", "2026-05-06")
 
 
@@ -170,6 +170,18 @@ def test_too_few_rows_give_the_limited_analysis(spark, tmp_path, caplog):
     assert rows_of(lines.select("topic", "figure"))[-2:] == [("limited_data", None), ("high_usage", 3)]
 
 
+def test_one_creature_is_enough_for_a_model_that_never_splits(spark, tmp_path):
+    trained = training.train_usage_model(*facts_and_dimension(spark, planted(tmp_path, [9], rows_each=9)))
+    assert set(trained.model.importances().values()) == {0}
+    assert trained.predictions().where("predicted_usage BETWEEN 9 AND 11").count() == 9
+
+
+def test_a_split_by_name_keeps_each_name_on_one_side(spark, sample):
+    rows = features.model_rows(*facts_and_dimension(spark, sample), split_key=["creature_name"])
+    sides = rows.groupBy("creature_name").agg(F.collect_set("split_name").alias("sides"))
+    assert_same_rows(sides.select("sides").distinct(), [(["train"],), (["test"],)])
+
+
 def test_nothing_is_said_without_facts(spark, empty):
     for query in (queries.strategic_insights, strategy_briefing, queries.usage_forecast):
         assert query(spark, empty).isEmpty()

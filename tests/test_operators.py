@@ -48,10 +48,11 @@ def test_skew_join_lets_spark_split_a_hot_key_between_aggregations(skewed, confi
     assert plan(lambda left, right, keys: left.join(right, keys)).count("skew=true") == 0
 
 
-def test_fan_out_join_spreads_a_key_that_is_hot_on_both_sides(skewed, many_partitions):
-    left, right = skewed.where("id < 300"), skewed.where("id < 900").withColumnRenamed("id", "other")
-    joined = fan_out_join(left, right, ["key"], partners_per_task=8)
-    assert_same_rows(joined, left.join(right, "key"))
+@pytest.mark.parametrize(("how", "partners_per_task"), [("inner", 8), ("left", 1)])
+def test_fan_out_join_spreads_a_key_hot_on_both_sides(skewed, many_partitions, how, partners_per_task):
+    left, right = skewed.where("id < 300"), skewed.where("id > 5200").withColumnRenamed("id", "other")
+    joined = fan_out_join(left, right, ["key"], how, partners_per_task)
+    assert_same_rows(joined, left.join(right, "key", how))
     per_task = joined.groupBy(F.spark_partition_id()).count()
     assert per_task.agg(F.max("count") / F.sum("count")).first()[0] < 0.3
 

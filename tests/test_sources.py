@@ -10,8 +10,10 @@ from urllib.parse import urlparse
 from uuid import uuid4
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from ladderlake.operators.ranking import number_rows
 from ladderlake.plans.marts import build_database_marts
 from ladderlake.schemas import MART_TABLES, RAW_TABLES
 from ladderlake.session import concurrently
@@ -59,6 +61,21 @@ def test_a_failed_publication_changes_no_table(spark, tmp_path):
     assert not any(folder in in_use for folder in warehouse.retired_folders())
 
 
+def test_tasks_that_fail_halfway_leave_no_gaps_or_doubles(spark, tmp_path, many_partitions):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    names = spark.range(0, 500, numPartitions=2).selectExpr("string(1000 + id) AS type_name")
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.publish({"type_counts": flaky(number_rows(flaky(names), ["type_name"], "creature_count"))})
+    assert_same_rows(warehouse.read("type_counts"), [(str(1000 + n), n + 1) for n in range(500)])
+
+
 def test_only_touched_shards_are_rewritten(spark, tmp_path):
     warehouse, months = Warehouse(spark, tmp_path), ["2025-06", "2025-07", "2024/07", "", None]
     warehouse.publish({"usage_stats": usage_in(spark, *months)})
@@ -118,6 +135,18 @@ def test_csv_comes_back_unchanged_and_in_order(spark, tmp_path, many_partitions,
     assert (records[0]["share"], records[0]["time"]) == ("1.5000", "2025-03-09 02:30:00.000001")
 
 
+def test_an_unfinished_edition_never_becomes_current(spark, tmp_path):
+    with exports.new_edition(spark, tmp_path) as first:
+        exports.write_json(spark.range(1), f"{first}/rows")
+    with pytest.raises(OSError, match="stopped"), exports.new_edition(spark, tmp_path) as second:
+        exports.write_json(spark.range(2), f"{second}/rows")
+        raise OSError("stopped")
+    assert exports.current_edition(spark, tmp_path) == first
+    with exports.new_edition(spark, tmp_path) as third:
+        exports.write_json(spark.range(3), f"{third}/rows")
+    assert len(json_records(f"{exports.current_edition(spark, tmp_path)}/rows")) == 3
+
+
 def test_json_spells_out_nulls(spark, tmp_path):
     exports.write_json(spark.sql("SELECT 1 AS a, string(NULL) AS b"), str(tmp_path / "out"))
     assert json_records(tmp_path / "out") == [{"a": 1, "b": None}]
