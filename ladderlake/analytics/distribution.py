@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderlake.analytics.summaries import is_high_usage
 from ladderlake.functions.arithmetic import or_zero, percent, quotient, ratio
 from ladderlake.functions.scores import MEDIUM_USAGE
-from ladderlake.marts.facts import count_facts, exact_viability, sum_usage
+from ladderlake.marts.facts import count_facts, exact_viability, is_high_usage, sum_usage
+from ladderlake.schemas import PERIOD
+from ladderlake.sources.scratch import materialize
 
 QUANTILES = {"p25": 0.25, "median_usage": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -24,6 +25,8 @@ STALE_BELOW = 30
 CENTRALIZED_BELOW = 0.1
 
 HISTOGRAM_BINS = {"usage": 30, "viability": 20}
+# Values are binned as whole ten-thousandths, so one that lies on an edge is never misplaced.
+_UNITS = 10_000
 
 # 2^14 registers give a standard error of 0.8%, and exact counts for small sets.
 SKETCH_SIZE = 14
@@ -98,9 +101,8 @@ def meta_health(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def monthly_meta_health(facts: DataFrame) -> DataFrame:
     """The usage distribution and diversity of every format and month."""
-    period = ["format_name", "month_year"]
-    counts, quantiles = _value_counts(facts, period), _exact_quantiles()
-    return counts.groupBy(period).agg(
+    counts, quantiles = _value_counts(facts, PERIOD), _exact_quantiles()
+    return counts.groupBy(PERIOD).agg(
         count_facts(counts).alias("fact_count"),
         _mean(counts).alias("mean_usage"),
         quantiles["median_usage"],
@@ -109,35 +111,34 @@ def monthly_meta_health(facts: DataFrame) -> DataFrame:
     )
 
 
-def fact_histograms(facts: DataFrame) -> DataFrame:
-    """Equal-width bins of usage and viability, empty ones included. The last bin is closed.
-
-    Values are counted in ten-thousandths, so one that lies on an edge is never misplaced.
-    """
-    scale = 10_000
-    value, weight = F.col("value"), F.col("copies")
+def _measure_counts(facts: DataFrame) -> DataFrame:
+    """The number of facts with each ``value`` of each charted ``measure``."""
     measures = {"usage": F.col("usage_percentage"), "viability": exact_viability()}
-    stacked = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("measure"),
-                F.lit(HISTOGRAM_BINS[name]).alias("bins"),
-                (measure * scale).cast("bigint").alias("value"),
-            )
-            for name, measure in measures.items()
-        ]
-    )
-    counts = (
-        facts.select("*", F.inline(stacked))
-        .where(value.isNotNull())
+    stacked = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.lit(HISTOGRAM_BINS[name]).alias("bins"),
+            (measure * _UNITS).cast("bigint").alias("value"),
+        )
+        for name, measure in measures.items()
+    ]
+    return (
+        facts.select("*", F.inline(F.array(*stacked)))
+        .where(F.col("value").isNotNull())
         .groupBy("measure", "bins", "value")
         .agg(count_facts(facts).alias("copies"))
     )
-    margin = F.when(F.min(value) == F.max(value), scale // 2).otherwise(0)
+
+
+def fact_histograms(facts: DataFrame) -> DataFrame:
+    """Equal-width bins of usage and viability, empty ones included. The last bin is closed."""
+    counts = materialize(_measure_counts(facts), "value-counts")
+    value, weight = F.col("value"), F.col("copies")
+    margin = F.when(F.min(value) == F.max(value), _UNITS // 2).otherwise(0)
     ranges = counts.groupBy("measure", "bins").agg(
         (F.min(value) - margin).alias("low"),
         (F.max(value) - F.min(value) + 2 * margin).alias("span"),
-        (ratio(F.sum(value.cast("decimal(16,0)") * weight), F.sum(weight)) / scale).alias("mean"),
+        (ratio(F.sum(value.cast("decimal(16,0)") * weight), F.sum(weight)) / _UNITS).alias("mean"),
     )
     bin_number = F.least(F.expr("(value - low) * bins DIV span") + 1, "bins").cast("int")
     # There is one range per measure, and one filled row per bin at most.
@@ -148,7 +149,7 @@ def fact_histograms(facts: DataFrame) -> DataFrame:
     )
 
     def edge(number: Column) -> Column:
-        return ratio(F.col("low") * F.col("bins") + F.col("span") * number, F.col("bins") * scale)
+        return ratio(F.col("low") * F.col("bins") + F.col("span") * number, F.col("bins") * _UNITS)
 
     all_bins = ranges.withColumn("bin_number", F.explode(F.sequence(F.lit(1), "bins")))
     return all_bins.join(filled, ["measure", "bin_number"], "left").select(

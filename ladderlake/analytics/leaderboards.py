@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.analytics.summaries import format_sizes, is_high_usage
+from ladderlake.analytics.summaries import format_sizes
 from ladderlake.functions.text import title_case
 from ladderlake.marts.dimension import by_name, wide_stats
+from ladderlake.marts.facts import is_high_usage
 from ladderlake.operators.frames import side_by_side
 from ladderlake.operators.ranking import Order, number_rows, top_k, top_k_per_group
 

@@ -7,7 +7,6 @@ over a creature's history in a format therefore sees one row per month, however
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ladderlake.analytics.summaries import is_high_usage
 from ladderlake.functions.arithmetic import mean_usage, or_zero, ratio
 from ladderlake.functions.dates import (
     is_real_month,
@@ -18,12 +17,12 @@ from ladderlake.functions.dates import (
     year_of,
 )
 from ladderlake.functions.scores import trend_direction, usage_tier
-from ladderlake.marts.facts import clean_usage, with_copies
+from ladderlake.marts.facts import clean_usage, is_high_usage, sum_over_copies, with_copies
 from ladderlake.marts.star import in_calendar
 from ladderlake.marts.trends import KEY, LEADING_RANK, SERIES, leading_usage
 from ladderlake.operators.ranking import top_k_per_group
+from ladderlake.schemas import PERIOD
 
-PERIOD = ["format_name", "month_year"]
 UNLISTED = "Unlisted"
 
 
@@ -221,18 +220,14 @@ def seasonal_usage(usage: DataFrame, creatures: DataFrame) -> DataFrame:
             F.sum("raw_count").alias("raw_count"),
         )
     )
-
-    def total(name: str) -> Column:
-        return F.sum(F.col(name) * F.col("copies"))
-
     return (
         with_copies(per_name, creatures)
         .groupBy("format_name", "year", "season")
         .agg(
-            total("rows").alias("fact_count"),
+            sum_over_copies("rows").alias("fact_count"),
             F.bit_count(F.bit_or("month_bits")).cast("bigint").alias("month_count"),
             F.count("*").alias("name_count"),
-            mean_usage(total("usage"), total("rows")).alias("avg_usage"),
-            total("raw_count").alias("total_raw_count"),
+            mean_usage(sum_over_copies("usage"), sum_over_copies("rows")).alias("avg_usage"),
+            sum_over_copies("raw_count").alias("total_raw_count"),
         )
     )

@@ -7,18 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.functions.arithmetic import mean_usage, or_zero, percent, quotient, ratio
-from ladderlake.functions.scores import HIGH_USAGE
-from ladderlake.marts.facts import count_facts, sum_usage
+from ladderlake.marts.facts import count_facts, is_high_usage, sum_usage
 from ladderlake.operators.frames import row_count, side_by_side, union_all
-from ladderlake.operators.joins import skew_join
 from ladderlake.operators.ranking import number_rows
 
 
-def is_high_usage() -> Column:
-    """Whether a row's usage makes its creature a staple of the format."""
-    return F.col("usage_percentage") >= HIGH_USAGE
-
-
 def _rounded_mean(value: Column | str) -> Column:
     return quotient(F.sum(value), F.count(value)).cast("decimal(20,2)")
 
@@ -72,7 +65,7 @@ def daily_summary(creatures: DataFrame, types: DataFrame, run_date: date) -> Dat
         mean = quotient(F.sum(F.col(name) * times), F.sum(F.when(F.isnotnull(name), times)))
         return F.nullif(mean.cast("decimal(12,2)"), F.lit(0))
 
-    kinds = skew_join(types, creatures, ["creature_id"], "left_semi").agg(F.count_distinct("type_name"))
+    owned = types.select("creature_id", "type_name").distinct().join(creatures, "creature_id", "left_semi")
     summary = creatures.join(types.groupBy("creature_id").count(), "creature_id", "left").agg(
         F.lit(run_date).alias("run_date"),
         F.count("*").alias("creature_count"),
@@ -80,7 +73,7 @@ def daily_summary(creatures: DataFrame, types: DataFrame, run_date: date) -> Dat
         reported_mean("height").alias("avg_height"),
         reported_mean("weight").alias("avg_weight"),
     )
-    return summary.withColumn("unique_types", kinds.scalar())
+    return summary.withColumn("unique_types", owned.agg(F.count_distinct("type_name")).scalar())
 
 
 def usage_cardinality(usage: DataFrame) -> DataFrame:

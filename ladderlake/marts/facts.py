@@ -45,16 +45,39 @@ def exact_viability() -> Column:
     return scores.viability(F.col("rank_position"), F.col("usage_percentage"))
 
 
+def is_high_usage() -> Column:
+    """Whether a row's usage makes its creature a staple of the format."""
+    return F.col("usage_percentage") >= scores.HIGH_USAGE
+
+
+def with_clean_keys(rows: DataFrame) -> DataFrame:
+    """Clean the rows' names and upper-case their formats."""
+    return rows.withColumns(
+        {"creature_name": clean_name("creature_name"), "format_name": F.upper("format_name")}
+    )
+
+
 def clean_usage(usage: DataFrame) -> DataFrame:
     """Valid usage rows with cleaned names, upper-cased formats and their viability score."""
-    return valid_usage(usage).withColumns(
-        {
-            "creature_name": clean_name("creature_name"),
-            "format_name": F.upper("format_name"),
-            "raw_count": or_zero("raw_count"),
-            "viability_score": exact_viability().cast("double"),
-        }
+    figures = {"raw_count": or_zero("raw_count"), "viability_score": exact_viability().cast("double")}
+    return with_clean_keys(valid_usage(usage)).withColumns(figures)
+
+
+def pooled_usage(usage: DataFrame) -> DataFrame:
+    """Counts and sums of valid usage over all months: a row per spelling of a name and format.
+
+    The keys are cleaned after pooling, which is once per spelling instead of once per row.
+    """
+    spellings = valid_usage(usage).groupBy("creature_name", "format_name")
+    pooled = spellings.agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_high_usage()).alias("high_rows"),
+        F.count("rank_position").alias("ranked_rows"),
+        F.max("usage_percentage").alias("max_usage"),
+        F.sum("usage_percentage").alias("usage"),
+        F.sum(exact_viability()).alias("viability"),
     )
+    return with_clean_keys(pooled)
 
 
 def hyphenate_names(usage: DataFrame) -> DataFrame:
@@ -110,6 +133,11 @@ def copies(facts: DataFrame) -> Column:
     return F.col("copies") if "copies" in facts.columns else F.lit(1).cast("bigint")
 
 
+def sum_over_copies(name: str) -> Column:
+    """The aggregate sum of a column, counting each row as often as its ``copies`` say."""
+    return F.sum(F.col(name) * F.col("copies"))
+
+
 def count_facts(facts: DataFrame, condition: Column | None = None) -> Column:
     """The aggregate number of facts, or of those that meet the condition."""
     weight = copies(facts)

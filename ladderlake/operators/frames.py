@@ -45,7 +45,7 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def stable_layout(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Lay ``count`` rows out by their unique key, so that a seeded fit is the same on any cluster.
+    """Lay ``count`` rows out by their unique key, so that a seed draws the same rows on any cluster.
 
     Every partition adds its own statistics to each pass of a fit, so partitions grow in size as
     well as in number, up to a million rows each.

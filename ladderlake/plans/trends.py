@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.functions.text import clean_name
 from ladderlake.ingest.reports import STORED
 from ladderlake.marts import trends
+from ladderlake.marts.facts import with_clean_keys
 from ladderlake.operators.merge import replace_rows
 from ladderlake.plans.usage import merge_reports
 from ladderlake.sources.scratch import materialize
@@ -34,12 +34,9 @@ def refresh_trends(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
     """
     written = warehouse.read("usage_trends")
     stored = merge_reports(warehouse, reports).where(F.col("verdict") == STORED)
-    mentioned = stored.select("format_name", F.explode("rankings.creature_name").alias("name"))
-    series = mentioned.select(
-        clean_name("name").alias("creature_name"), F.upper("format_name").alias("format_name")
-    )
-    series = materialize(series.distinct(), "series")
-
-    leading = trends.in_series(trends.leading_usage(warehouse.read("usage_stats")), series)
-    new = trends.with_changes(trends.monthly_means(leading))
+    mentioned = stored.select("format_name", F.explode("rankings.creature_name").alias("creature_name"))
+    series = materialize(with_clean_keys(mentioned).distinct(), "series")
+
+    means = trends.monthly_means(trends.leading_usage(warehouse.read("usage_stats")))
+    new = trends.with_changes(trends.in_series(means, series))
     return trends.change_list(revise_trends(warehouse, trends.in_series(written, series), new))

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from ladderlake.functions.arithmetic import or_zero
 from ladderlake.functions.dates import is_real_month, month_index, month_text
 from ladderlake.ingest.reports import with_subject
-from ladderlake.ingest.usage import FIGURES, KEY
+from ladderlake.ingest.usage import FIGURES, KEY, split_by_reports
 from ladderlake.operators.joins import skew_join
-
-_PERIOD = ["format_name", "month_year"]
+from ladderlake.schemas import PERIOD
 
 
 def usage_revisions(usage: DataFrame, latest: DataFrame) -> DataFrame:
@@ -17,9 +16,10 @@ def usage_revisions(usage: DataFrame, latest: DataFrame) -> DataFrame:
     winner = F.col("winner")
     is_same = F.struct(*FIGURES) == F.struct(*[winner[name].alias(name) for name in FIGURES])
     change = F.abs(F.col("usage_percentage") - winner["usage_percentage"])
+    concerned, _ = split_by_reports(usage, latest)
     compared = (
-        skew_join(usage, latest, KEY, "left")
-        .groupBy(_PERIOD)
+        skew_join(concerned, latest, KEY, "left")
+        .groupBy(PERIOD)
         .agg(
             F.count_distinct(F.when(winner.isNotNull(), F.col("creature_name"))).alias("known"),
             F.count_if(winner.isNull()).alias("omitted"),
@@ -28,9 +28,9 @@ def usage_revisions(usage: DataFrame, latest: DataFrame) -> DataFrame:
             F.max(change).alias("largest_change"),
         )
     )
-    incoming = latest.groupBy(_PERIOD).agg(F.count("*").alias("incoming"))
-    return incoming.join(compared, _PERIOD, "left").select(
-        *_PERIOD,
+    incoming = latest.groupBy(PERIOD).agg(F.count("*").alias("incoming"))
+    return incoming.join(compared, PERIOD, "left").select(
+        *PERIOD,
         (F.col("incoming") - or_zero("known")).alias("inserted"),
         *[or_zero(name).alias(name) for name in ("omitted", "unchanged", "revised")],
         "largest_change",
@@ -61,6 +61,6 @@ def missing_months(usage: DataFrame, reports: DataFrame) -> DataFrame:
         .select(F.upper("format_name").alias("format_name"), "month_year", F.lit(1).alias("landed"))
         .distinct()
     )
-    return holes.join(landed, _PERIOD, "left").select(
-        *_PERIOD, "previous_month", "next_month", F.col("landed").isNotNull().alias("has_landed")
+    return holes.join(landed, PERIOD, "left").select(
+        *PERIOD, "previous_month", "next_month", F.col("landed").isNotNull().alias("has_landed")
     )

@@ -19,6 +19,9 @@ STATS = {
     "speed": "speed",
 }
 
+# What one ranking covers.
+PERIOD = ["format_name", "month_year"]
+
 MEMBER_COLUMNS = tuple(f"member_{slot}" for slot in range(1, 7))
 
 # The most characters that a text column may hold, in whichever table it appears.

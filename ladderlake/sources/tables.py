@@ -15,6 +15,8 @@ class Store(Protocol):
 
     def read(self, name: str) -> DataFrame: ...
 
+    def count(self, name: str) -> int: ...
+
     def publish(self, tables: Mapping[str, DataFrame]) -> None: ...
 
 

@@ -66,6 +66,10 @@ class Warehouse:
         except MissingTableError:
             return literal_rows(self.spark, TABLES[name].ddl(provenance))
 
+    def count(self, name: str) -> int:
+        """The number of rows."""
+        return self.read(name).count()
+
     def shards_touched(self, incoming: Mapping[str, DataFrame]) -> dict[str, Shards]:
         """Per table, the shards in which the rows belong; all of it until it is first published."""
         published = self._latest()["tables"]

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderlake.marts import trends, type_scores
-from ladderlake.marts.facts import clean_usage
 from ladderlake.operators.merge import replace_rows
 from ladderlake.plans.trends import revise_trends
 from ladderlake.sources.scratch import materialize
@@ -33,8 +32,9 @@ def follow_type_scores(
         tables = {"type_totals": totals, "type_scores": type_scores.scores_from_totals(totals)}
         warehouse.publish(tables, marks={_LAST_BATCH: batch_id})
 
-    cleaned = clean_usage(usage).select(*trends.SERIES, "usage_percentage", "rank_position")
-    return start_stream(cleaned, warehouse, "type_scores", add, interval=interval)
+    # A batch is read as the stream defines it, so its columns must be picked here.
+    needed = usage.select(*trends.SERIES, "usage_percentage", "rank_position")
+    return start_stream(needed, warehouse, "type_scores", add, interval=interval)
 
 
 def follow_usage_trends(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.marts.dimension import by_name, stat_sum
 from ladderlake.operators.frames import stable_layout
-from ladderlake.operators.joins import skew_join
+from ladderlake.operators.joins import fan_out_join
 from ladderlake.schemas import STATS
 from ladderlake.sources.scratch import materialize
 from ladderlake.teams.rosters import members
@@ -29,7 +29,7 @@ def stat_profiles(teams: DataFrame, dimension: DataFrame) -> DataFrame:
     fielded = teams.select("team_id", F.explode(members()).alias("creature_name"))
     total = stat_sum(*STATS)
     return (
-        skew_join(fielded, creatures, ["creature_name"])
+        fan_out_join(fielded, creatures, ["creature_name"])
         .groupBy("team_id")
         .agg(*[F.sum(stat).alias(stat) for stat in STATS])
         .where(total > 0)

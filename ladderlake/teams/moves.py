@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.functions.arithmetic import ratio
 from ladderlake.marts.dimension import by_name, creature_names
-from ladderlake.marts.facts import clean_usage
+from ladderlake.marts.facts import pooled_usage
 from ladderlake.operators.joins import fan_out_join, skew_join
 from ladderlake.operators.overlap import shared_owners
 from ladderlake.operators.ranking import top_k_per_group
@@ -20,11 +20,7 @@ def move_popularity(
 
     Usage is summed over the months, and learners are counted per name, before the two meet.
     """
-    used = (
-        clean_usage(usage)
-        .groupBy("format_name", "creature_name")
-        .agg(F.sum("usage_percentage").alias("usage"))
-    )
+    used = pooled_usage(usage).groupBy("format_name", "creature_name").agg(F.sum("usage").alias("usage"))
     named = by_name(creature_names(creatures), "creature_id")
     learnable = (
         skew_join(moves.select("creature_id", "move_id").distinct(), named, ["creature_id"])

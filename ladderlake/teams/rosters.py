@@ -7,10 +7,9 @@ from ladderlake.functions.arithmetic import or_zero, percent, ratio
 from ladderlake.functions.dates import month_of_time
 from ladderlake.functions.text import clean_name
 from ladderlake.marts.dimension import by_name
-from ladderlake.operators.frames import with_computed
-from ladderlake.operators.joins import skew_join
+from ladderlake.operators.joins import fan_out_join, skew_join
 from ladderlake.operators.ranking import number_rows
-from ladderlake.schemas import MEMBER_COLUMNS
+from ladderlake.schemas import MEMBER_COLUMNS, PERIOD
 
 TEAM_SIZE = len(MEMBER_COLUMNS)
 
@@ -28,18 +27,25 @@ def members() -> Column:
 def rosters(teams: DataFrame) -> DataFrame:
     """The teams that have a format, with their ``members``, month, wins and ``games``."""
     wins = or_zero("wins").cast("bigint")
-    formatted = teams.where(F.col("format_name").isNotNull())
-    return with_computed(formatted, "members", members()).select(
+    return teams.where(F.col("format_name").isNotNull()).select(
         "team_id",
         F.upper("format_name").alias("format_name"),
         month_of_time(F.col("created_at")).alias("month_year"),
-        "members",
+        members().alias("members"),
         "rating",
         wins.alias("wins"),
         (wins + or_zero("losses")).alias("games"),
     )
 
 
+def fielded(teams: DataFrame) -> DataFrame:
+    """A row per member with its ``slot`` and ``creature_name``; both are null for an empty team.
+
+    For an inner ``explode``, Spark would clean every name a second time to filter out empty teams.
+    """
+    return teams.select("*", F.posexplode_outer("members").alias("slot", "creature_name"))
+
+
 def team_record() -> list[Column]:
     """The aggregates ``team_count`` and ``win_rate`` of a group of rosters."""
     win_rate = ratio(F.sum("wins"), F.sum("games"))
@@ -53,12 +59,11 @@ def with_team_total(rows: DataFrame, teams: DataFrame, by: list[str]) -> DataFra
 
 def team_usage_rates(teams: DataFrame) -> DataFrame:
     """Monthly usage rankings per format, derived from the rosters instead of from reports."""
-    period = ["format_name", "month_year"]
     dated = teams.where(F.col("month_year").isNotNull())
-    used = dated.select("*", F.explode("members").alias("creature_name"))
-    counts = used.groupBy(*period, "creature_name").agg(*team_record())
-    ranked = number_rows(counts, [F.desc("team_count"), "creature_name"], "rank", by=period)
-    return with_team_total(ranked, dated, period).select(
+    used = fielded(dated).where(F.col("creature_name").isNotNull())
+    counts = used.groupBy(*PERIOD, "creature_name").agg(*team_record())
+    ranked = number_rows(counts, [F.desc("team_count"), "creature_name"], "rank", by=PERIOD)
+    return with_team_total(ranked, dated, PERIOD).select(
         *counts.columns,
         percent(F.col("team_count"), F.col("all_teams")).alias("usage_percentage"),
         F.col("rank").cast("int").alias("rank_position"),
@@ -77,8 +82,7 @@ def frequent_team_cores(teams: DataFrame, min_teams: int = MIN_TEAMS) -> DataFra
         for slot in range(TEAM_SIZE)
     ]
     cores = (
-        teams.where(F.size("members") >= SMALLEST_CORE)
-        .groupBy("format_name", "members")
+        teams.groupBy("format_name", "members")
         .count()
         .withColumn("mask", F.explode(F.lit(masks)))
         .where(F.expr("mask < shiftleft(1, size(members))"))
@@ -100,13 +104,12 @@ def team_type_coverage(teams: DataFrame, dimension: DataFrame) -> DataFrame:
     """How win rates and ratings vary with the number of types that a team covers, per format."""
     types = F.explode(F.array("primary_type", "secondary_type")).alias("type_name")
     types_by_name = by_name(dimension, types, F.lit(True).alias("is_known")).distinct()
-    fielded = teams.select("*", F.explode_outer("members").alias("creature_name"))
     is_unknown = F.col("creature_name").isNotNull() & F.col("is_known").isNull()
     return (
-        skew_join(fielded, types_by_name, ["creature_name"], "left")
+        fan_out_join(fielded(teams), types_by_name, ["creature_name"], "left")
         .groupBy("team_id", "format_name", "rating", "wins", "games")
         .agg(
-            F.count_distinct("type_name").cast("int").alias("type_count"),
+            F.size(F.collect_set("type_name")).alias("type_count"),
             F.max(is_unknown).alias("is_incomplete"),
         )
         .groupBy("format_name", "type_count")

@@ -9,7 +9,7 @@ from ladderlake.functions.arithmetic import ratio
 from ladderlake.operators import graph
 from ladderlake.operators.joins import skew_join
 from ladderlake.sources.scratch import materialize
-from ladderlake.teams.rosters import MIN_TEAMS, TEAM_SIZE, team_record, with_team_total
+from ladderlake.teams.rosters import MIN_TEAMS, TEAM_SIZE, fielded, team_record, with_team_total
 
 # The least lift that links two creatures into a family.
 STRONG_LIFT = Fraction(3, 2)
@@ -24,20 +24,16 @@ def teammate_pairs(teams: DataFrame) -> DataFrame:
     """The record of every two members in each format. Six slots give a team 15 pairs at most."""
     later_members = F.slice("members", F.col("slot") + 2, TEAM_SIZE)
     return (
-        teams.select("*", F.posexplode("members").alias("slot", "name_a"))
+        fielded(teams)
         .withColumn("name_b", F.explode(later_members))
-        .groupBy("format_name", "name_a", "name_b")
+        .groupBy("format_name", F.col("creature_name").alias("name_a"), "name_b")
         .agg(*team_record())
     )
 
 
 def _against_chance(teams: DataFrame, min_teams: int) -> DataFrame:
     """Frequent pairs, with their lift as the exact fraction ``observed / expected``."""
-    appearances = (
-        teams.select("format_name", F.explode("members").alias("name"))
-        .groupBy("format_name", "name")
-        .count()
-    )
+    appearances = fielded(teams).groupBy("format_name", "creature_name").count()
     pairs = teammate_pairs(teams).where(F.col("team_count") >= min_teams)
     for side in "ab":
         counts = appearances.toDF("format_name", f"name_{side}", f"teams_{side}")

@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         # A failed task is tried once more, as it would be on a cluster.
         "spark.master": "local[*, 2]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),

@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 
 from ladderlake.cli import main
+from ladderlake.ingest.usage import latest_rankings, split_by_reports
 from ladderlake.plans import catalog, dashboard, marts, refresh, trends, usage
 from ladderlake.plans.queries import weekly_usage_refresh
 from ladderlake.quality.gates import QualityGateError
-from ladderlake.quality.queries import catalog_quality_gate, usage_quality_gate
+from ladderlake.quality.queries import catalog_quality_gate, usage_quality_gate, usage_revisions
 from ladderlake.schemas import CATALOG_TABLES, MART_TABLES, TABLES
 from ladderlake.sources.exports import current_edition, read_csv
 from ladderlake.sources.warehouse import Warehouse
@@ -102,6 +103,19 @@ def test_merging_the_same_reports_again_changes_nothing(warehouse, awkward):
         assert_matches_sql(warehouse.read("usage_stats"), "usage_upsert", awkward)
 
 
+def test_a_large_load_passes_other_formats_and_months_by(spark, tmp_path, configured):
+    rows = awkward_tables()
+    rows["usage_reports"].append(report(99, 0, {f"beast-{n}": n % 97 for n in range(3000)}))
+    source = write_tables(tmp_path / "source", **rows)
+    configured({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    warehouse = Warehouse(spark, tmp_path / "w", source)
+    parsed = usage.merge_reports(warehouse, warehouse.read("usage_reports"))
+    assert_matches_sql(warehouse.read("usage_stats"), "usage_upsert", source)
+    assert_matches_sql(usage_revisions(spark, source), "usage_revisions", source)
+    _, untouched = split_by_reports(warehouse.read("usage_stats"), latest_rankings(parsed))
+    assert not untouched.isEmpty()
+
+
 def test_a_usage_load_from_files_lists_what_it_could_not_store(spark, run, tmp_path):
     landed = tmp_path / "landed"
     reports = [
