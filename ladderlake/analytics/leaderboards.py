@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ladderlake.analytics.summaries import format_sizes
 from ladderlake.functions.text import title_case
-from ladderlake.marts.dimension import by_name, wide_stats
+from ladderlake.marts.dimension import wide_stats
 from ladderlake.marts.facts import is_high_usage
 from ladderlake.operators.frames import side_by_side
 from ladderlake.operators.ranking import Order, number_rows, top_k, top_k_per_group
+from ladderlake.sources.scratch import materialize
 
 CORE_TYPES = 3
 DIGEST_RANK = 10
@@ -26,11 +27,13 @@ def leading_matches(rows: DataFrame, order: Order, dimension: DataFrame, k: int)
     """The first ``k`` rows, each matched with the first ``k`` creatures of its name.
 
     Every row gives at least one match, so the top ``k`` of the full join lie among these. That
-    lets a top list be cut before the join, and the large side is never shuffled.
+    lets a top list be cut before the join, so that neither large table is shuffled.
     """
-    others = [name for name in dimension.columns if name != "name_clean"]
-    namesakes = top_k_per_group(by_name(dimension, *others), ["creature_name"], ["creature_id"], k)
-    return rows.orderBy(*order).limit(k).join(namesakes.drop("place"), "creature_name", "left")
+    top = materialize(rows.orderBy(*order).limit(k), "top")
+    creatures = dimension.withColumnRenamed("name_clean", "creature_name")
+    namesakes = creatures.join(F.broadcast(top), "creature_name", "left_semi")
+    first = top_k_per_group(namesakes, ["creature_name"], ["creature_id"], k).drop("place")
+    return top.join(F.broadcast(first), "creature_name", "left")
 
 
 def top_by_usage(facts: DataFrame, k: int = 10) -> DataFrame:

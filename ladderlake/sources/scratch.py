@@ -38,7 +38,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders made inside the block when it ends, as a stream must per batch."""
+    """Free the scratch folders made in a block, or in a decorated function, when it ends."""
     made: list[TemporaryFolder] = []
     token = _made_in_scope.set(made)
     try:
