@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ladderlake.functions.arithmetic import or_zero, percent, quotient, ratio
 from ladderlake.functions.scores import MEDIUM_USAGE
 from ladderlake.marts.facts import count_facts, exact_viability, is_high_usage, sum_usage
+from ladderlake.operators.scratch import materialize
 from ladderlake.schemas import PERIOD
-from ladderlake.sources.scratch import materialize
 
 QUANTILES = {"p25": 0.25, "median_usage": 0.5, "p75": 0.75, "p99": 0.99}
 

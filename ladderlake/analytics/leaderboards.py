@@ -11,7 +11,7 @@ from ladderlake.marts.dimension import wide_stats
 from ladderlake.marts.facts import is_high_usage
 from ladderlake.operators.frames import side_by_side
 from ladderlake.operators.ranking import Order, number_rows, top_k, top_k_per_group
-from ladderlake.sources.scratch import materialize
+from ladderlake.operators.scratch import materialize
 
 CORE_TYPES = 3
 DIGEST_RANK = 10

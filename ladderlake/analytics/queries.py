@@ -47,9 +47,7 @@ def creature_size_stats(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.creature_size_stats(read_table(spark, folder, "creatures"))
 
 
-def daily_summary(
-    spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME
-) -> DataFrame:
+def daily_summary(spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME) -> DataFrame:
     """The daily summary of the catalogue as it is stored, without a load."""
     creatures, types = read_tables(spark, folder, "creatures", "creature_types")
     return summaries.daily_summary(creatures, types, run_time.date())
@@ -80,9 +78,7 @@ def fact_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.fact_summary(_facts(spark, folder))
 
 
-def dashboard_kpis(
-    spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME
-) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME) -> DataFrame:
     """The dashboard's headline figures, one row per metric."""
     scores = marts.type_scores(spark, folder)
     return summaries.dashboard_kpis(_facts(spark, folder), scores, run_time.date())

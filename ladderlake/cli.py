@@ -83,7 +83,7 @@ class Jobs:
 
     def build_marts(self) -> DataFrame:
         """Replace the four marts."""
-        return marts.build_marts(self._warehouse(), self._warehouse(), self.args.hyphenate)
+        return marts.build_marts(self._warehouse().frozen(), self._warehouse(), self.args.hyphenate)
 
     def build_database_marts(self) -> DataFrame:
         """Read the raw tables from a database and overwrite the four marts in it."""
@@ -105,12 +105,12 @@ class Jobs:
 
     def briefing(self) -> DataFrame:
         """Export findings and team-building advice from the written marts."""
-        written = map(self._warehouse().read, ("usage_facts", "creature_dimension", "type_scores"))
+        written = self._read("usage_facts", "creature_dimension", "type_scores")
         return dashboard.export_briefing(*written, self.args.output, self.args.run_time)
 
     def train_model(self) -> DataFrame:
         """Train the usage model on the written marts and save it."""
-        written = map(self._warehouse().read, ("usage_facts", "creature_dimension"))
+        written = self._read("usage_facts", "creature_dimension")
         trained = training.train_usage_model(*written)
         if trained.model:
             trained.model.save(self.args.model)
@@ -118,7 +118,7 @@ class Jobs:
 
     def score_unranked(self) -> DataFrame:
         """Write a saved model's estimates for the creatures that have never been ranked."""
-        facts, dimension = map(self._warehouse().read, ("usage_facts", "creature_dimension"))
+        facts, dimension = self._read("usage_facts", "creature_dimension")
         model = UsageModel.load(self.spark, self.args.model)
         ranked = facts.select("creature_id").distinct()
         return self._saved(training.unranked_scores(model, dimension, ranked))
@@ -133,7 +133,7 @@ class Jobs:
         start, feeds = _STREAMS[self.args.stream]
         inputs = list(map(self._feed, feeds))
         if start is live_marts.follow_type_scores:
-            inputs.append(marts.read_dimension(self._warehouse()))
+            inputs.append(marts.read_dimension(self._warehouse().frozen()))
         start(self._warehouse(), *inputs, interval=self.args.interval).awaitTermination()
 
     def query(self) -> DataFrame:
@@ -146,6 +146,9 @@ class Jobs:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.target, self.args.source)
 
+    def _read(self, *names: str) -> list[DataFrame]:
+        return list(map(self._warehouse().frozen().read, names))
+
     def _landed(self, table: str, folder: str | None) -> DataFrame:
         return _FILE_READERS[table](self.spark, folder) if folder else self._warehouse().read(table)
 

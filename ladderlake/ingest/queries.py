@@ -6,7 +6,7 @@ The merges write to a temporary warehouse and leave the folder as it is.
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.ingest import catalog, documents, index, reports
-from ladderlake.sources.scratch import materialize
+from ladderlake.operators.scratch import materialize
 from ladderlake.sources.tables import read_table
 from ladderlake.sources.warehouse import Warehouse
 

@@ -13,8 +13,8 @@ from ladderlake.functions.arithmetic import or_zero
 from ladderlake.functions.text import clean_name, strip
 from ladderlake.marts.dimension import by_name, creature_names
 from ladderlake.operators.joins import fan_out_join, skew_join
+from ladderlake.operators.scratch import measured
 from ladderlake.schemas import TABLES
-from ladderlake.sources.scratch import measured
 
 LEAST_USAGE = 0
 GREATEST_USAGE = 100

@@ -13,7 +13,7 @@ from ladderlake.functions.arithmetic import or_zero
 from ladderlake.functions.dates import month_text
 from ladderlake.marts.facts import GREATEST_USAGE, LEAST_USAGE
 from ladderlake.marts.trends import SERIES
-from ladderlake.sources.scratch import materialize
+from ladderlake.operators.scratch import materialize
 
 SIGNALS = ("momentum", "above_average")
 

@@ -10,7 +10,7 @@ from ladderlake.marts.facts import clean_usage, matched_usage
 from ladderlake.marts.queries import creature_dimension, type_scores
 from ladderlake.model import features, forecast, insights, training
 from ladderlake.model.forest import UsageModel
-from ladderlake.sources.scratch import materialize, scratch_folder
+from ladderlake.operators.scratch import materialize, scratch_folder
 from ladderlake.sources.tables import read_table
 
 
@@ -79,8 +79,6 @@ def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.usage_forecast(monthly_entries(read_table(spark, folder, "usage_stats")))
 
 
-def strategic_insights(
-    spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME
-) -> DataFrame:
+def strategic_insights(spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME) -> DataFrame:
     """The dashboard's ordered insight lines."""
     return insights.strategic_insights(_train(spark, folder), type_scores(spark, folder), run_time)

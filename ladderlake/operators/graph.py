@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.operators.joins import skew_join
-from ladderlake.sources.scratch import materialize
+from ladderlake.operators.scratch import materialize
 
 # About 100 MB of a Python worker's memory.
 TASK_EDGES = 500_000
@@ -40,9 +40,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("*", F.inline(F.array(*arcs))).drop("a", "b")
 
 
-def pagerank(
-    edges: DataFrame, iterations: int, damping: float, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int, damping: float, task_edges: int = TASK_EDGES) -> DataFrame:
     """Each node's ``degree`` and ``score``, following edges in proportion to their ``weight``.
 
     Scores start equal, and add up to 1 in every graph.

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.sources.scratch import is_broadcastable, materialize, measured
+from ladderlake.operators.scratch import is_broadcastable, materialize, measured
 
 
 def skew_join(

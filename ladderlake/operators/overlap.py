@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ladderlake.functions.arithmetic import or_zero
 from ladderlake.operators.joins import skew_join
 from ladderlake.operators.ranking import top_k
-from ladderlake.sources.scratch import materialize
+from ladderlake.operators.scratch import materialize
 
 BLOCK_ITEMS = 256
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlake.operators.joins import skew_join
-from ladderlake.sources.scratch import materialize
+from ladderlake.operators.scratch import materialize
 
 Order = Sequence[Column | str]
 

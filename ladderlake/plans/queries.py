@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderlake.clock import ANALYSIS_TIME
 from ladderlake.marts import queries as stored
 from ladderlake.marts.facts import matched_usage
+from ladderlake.operators.scratch import scratch_folder
 from ladderlake.plans import catalog, dashboard, marts, refresh, trends, usage
 from ladderlake.schemas import TABLES
 from ladderlake.sources.exports import read_ordered_csv, write_csv
-from ladderlake.sources.scratch import scratch_folder
 from ladderlake.sources.tables import read_table, read_tables
 from ladderlake.sources.warehouse import Warehouse
 
@@ -24,9 +24,7 @@ def catalog_load(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.load_catalog(Warehouse.temporary(spark, folder), documents)
 
 
-def daily_catalog_refresh(
-    spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME
-) -> DataFrame:
+def daily_catalog_refresh(spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME) -> DataFrame:
     """Load the documents, gate the catalogue and publish the daily summary."""
     warehouse, output = Warehouse.temporary(spark, folder), scratch_folder(spark, "output")
     documents = read_table(spark, folder, "creature_docs")
@@ -51,9 +49,7 @@ def usage_load(spark: SparkSession, folder: str) -> DataFrame:
     return usage.load_usage(Warehouse.temporary(spark, folder), pages, reports)
 
 
-def weekly_usage_refresh(
-    spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME
-) -> DataFrame:
+def weekly_usage_refresh(spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME) -> DataFrame:
     """Reload the leading format, gate the usage table, and publish digest and leaderboard."""
     warehouse, output = Warehouse.temporary(spark, folder), scratch_folder(spark, "output")
     pages, reports = read_tables(spark, folder, "index_pages", "usage_reports")
@@ -90,18 +86,14 @@ def sorted_facts_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_ordered_csv(spark, path, TABLES["usage_facts"].ddl())
 
 
-def dashboard_export(
-    spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME
-) -> DataFrame:
+def dashboard_export(spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME) -> DataFrame:
     """Write the marts, analyse them, and export marts, insights and KPIs."""
     warehouse = Warehouse.temporary(spark, folder)
     marts.write_marts(warehouse, warehouse)
     return dashboard.export_dashboard(warehouse, scratch_folder(spark, "output"), run_time)
 
 
-def strategy_briefing(
-    spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME
-) -> DataFrame:
+def strategy_briefing(spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME) -> DataFrame:
     """Write the analyst's categorised findings and team-building advice."""
     dimension, scores = stored.creature_dimension(spark, folder), stored.type_scores(spark, folder)
     facts = matched_usage(read_table(spark, folder, "usage_stats"), dimension)

@@ -7,8 +7,8 @@ from ladderlake.ingest.reports import STORED
 from ladderlake.marts import trends
 from ladderlake.marts.facts import with_clean_keys
 from ladderlake.operators.merge import replace_rows
+from ladderlake.operators.scratch import materialize
 from ladderlake.plans.usage import merge_reports
-from ladderlake.sources.scratch import materialize
 from ladderlake.sources.warehouse import Warehouse
 
 

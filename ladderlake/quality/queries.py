@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderlake.clock import STORED_CHECK_TIME
 from ladderlake.ingest.reports import parse_reports
 from ladderlake.ingest.usage import latest_rankings
+from ladderlake.operators.scratch import materialize
 from ladderlake.quality import constraints, gates, history, matching
-from ladderlake.sources.scratch import materialize
 from ladderlake.sources.tables import read_table, read_tables
 
 
@@ -29,8 +29,8 @@ def usage_quality_gate(
 
 def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of key, foreign key and length constraints, per stored table."""
-    tables = {name: read_table(spark, folder, name) for name in constraints.CONSTRAINTS}
-    return constraints.constraint_audit(tables)
+    names = list(constraints.CONSTRAINTS)
+    return constraints.constraint_audit(dict(zip(names, read_tables(spark, folder, *names))))
 
 
 def usage_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from ladderlake.sources.files import SharedPath
+from ladderlake.paths import SharedPath
 
 Reader = DataFrameReader | DataStreamReader | None
 

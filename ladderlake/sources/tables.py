@@ -26,8 +26,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Several tables, in the order named."""
-    return list(map(Warehouse(spark, folder).read, names))
+    """Several tables as of one moment, in the order named."""
+    return list(map(Warehouse(spark, folder).frozen().read, names))
 
 
 def stream_table(

@@ -7,16 +7,17 @@ table. Readers see all of a job's tables or none, and a stopped job has changed
 
 import json
 from collections.abc import Collection, Mapping
+from copy import copy
 from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.operators.frames import literal_rows
+from ladderlake.operators.scratch import scratch_folder
+from ladderlake.paths import SharedPath
 from ladderlake.schemas import TABLES
 from ladderlake.session import concurrently
-from ladderlake.sources.files import SharedPath
-from ladderlake.sources.scratch import scratch_folder
 
 # Some of a table's shards, or None for the whole table.
 Shards = Collection[str] | None
@@ -45,12 +46,19 @@ class Warehouse:
         self.root = SharedPath(spark, root)
         self._snapshots = self.root / "_snapshots"
         self._seed = seed and SharedPath(spark, seed).qualified()
+        self._pinned: dict | None = None
 
     @classmethod
     def temporary(cls, spark: SparkSession, seed: str | None = None) -> "Warehouse":
         """A new warehouse in scratch space, to run a job without keeping its tables."""
         return cls(spark, scratch_folder(spark, "warehouse"), seed)
 
+    def frozen(self) -> "Warehouse":
+        """A view for reading several tables as of one moment, whatever is published meanwhile."""
+        view = copy(self)
+        view._pinned = self._latest()
+        return view
+
     def read(self, name: str, shards: Shards = None, provenance: bool = False) -> DataFrame:
         """The table as it is now. Later publications don't change the returned rows."""
         folders = self._folders(name, shards)
@@ -133,7 +141,7 @@ class Warehouse:
         return file.create_text(json.dumps(snapshot, indent=1))
 
     def _folders(self, name: str, shards: Shards) -> list[str]:
-        snapshot = self._latest()
+        snapshot = self._pinned or self._latest()
         published, seed = snapshot["tables"].get(name), self._seed or snapshot["seed"]
         if published is not None:
             wanted = published.keys() if shards is None else published.keys() & set(shards)
@@ -142,7 +150,11 @@ class Warehouse:
         if plain.exists():
             return [str(plain)]
         if seed and seed != self.root.qualified():
-            return Warehouse(self.spark, seed)._folders(name, None)
+            source = Warehouse(self.spark, seed)
+            # A mistyped seed must not pass for an empty one, or a load would drop the stored rows.
+            if not source.root.exists():
+                raise FileNotFoundError(f"There is no folder {seed}.")
+            return source._folders(name, None)
         raise MissingTableError(f"There is no table {name} in {self.root}.")
 
     def _write(self, name: str, rows: DataFrame) -> dict[str, str]:

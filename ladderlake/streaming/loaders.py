@@ -24,9 +24,7 @@ def follow_documents(
     return start_stream(documents, warehouse, "documents", merge, interval=interval)
 
 
-def follow_reports(
-    warehouse: Warehouse, reports: DataFrame, interval: str | None = None
-) -> StreamingQuery:
+def follow_reports(warehouse: Warehouse, reports: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Merge each batch of reports into the usage table. An older one never undoes a newer."""
 
     def merge(batch: DataFrame, _: int) -> None:

@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ladderlake.marts import trends, type_scores
 from ladderlake.operators.merge import replace_rows
+from ladderlake.operators.scratch import materialize
 from ladderlake.plans.trends import revise_trends
-from ladderlake.sources.scratch import materialize
 from ladderlake.sources.warehouse import Warehouse
 from ladderlake.streaming.runner import start_stream
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ladderlake.sources.scratch import scratch_scope
+from ladderlake.operators.scratch import scratch_scope
 from ladderlake.sources.warehouse import Warehouse
 
 

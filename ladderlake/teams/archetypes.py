@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ladderlake.marts.dimension import by_name, stat_sum
 from ladderlake.operators.frames import stable_layout
 from ladderlake.operators.joins import fan_out_join
+from ladderlake.operators.scratch import materialize
 from ladderlake.schemas import STATS
-from ladderlake.sources.scratch import materialize
 from ladderlake.teams.rosters import members
 
 ARCHETYPES = 6

@@ -13,9 +13,7 @@ from ladderlake.operators.ranking import top_k_per_group
 MIN_SHARED_LEARNERS = 5
 
 
-def move_popularity(
-    usage: DataFrame, creatures: DataFrame, moves: DataFrame, k: int = 10
-) -> DataFrame:
+def move_popularity(usage: DataFrame, creatures: DataFrame, moves: DataFrame, k: int = 10) -> DataFrame:
     """Each format's ``k`` most available moves, weighted by the usage of their learners.
 
     Usage is summed over the months, and learners are counted per name, before the two meet.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ladderlake.functions.arithmetic import ratio
 from ladderlake.operators import graph
 from ladderlake.operators.joins import skew_join
-from ladderlake.sources.scratch import materialize
+from ladderlake.operators.scratch import materialize
 from ladderlake.teams.rosters import MIN_TEAMS, TEAM_SIZE, fielded, team_record, with_team_total
 
 # The least lift that links two creatures into a family.

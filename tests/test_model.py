@@ -81,9 +81,34 @@ def test_metrics_agree_with_the_predictions_and_beat_the_mean(trained, predictio
     assert (predictions.groupby("creature_id").predicted_usage.nunique() == 1).all()
 
 
+def test_namesakes_are_summed_up_as_their_pairs_would_be(spark, awkward, many_partitions):
+    trained = training.train_usage_model(*facts_and_dimension(spark, awkward))
+    rows, metrics = trained.predictions().toPandas(), trained.metrics().first()
+    test = rows[rows.split_name == "test"]
+    assert (metrics.model_rows, metrics.test_rows) == (len(run_sql("model_features", awkward)[1]), len(test))
+    assert abs(len(test) - 0.3 * len(rows)) <= 3 * math.sqrt(len(rows))
+    assert metrics.mse == pytest.approx((test.usage_error**2).mean())
+    assert_underrated(trained, rows)
+
+
+def test_training_never_pairs_up_a_crowd_of_namesakes(spark, tmp_path):
+    size = 20_000
+    folder = write_tables(
+        tmp_path,
+        creatures=[(number, "crowd") for number in range(size)],
+        usage_stats=[usage_row(number, "crowd", number) for number in range(50)],
+    )
+    trained = training.train_usage_model(*facts_and_dimension(spark, folder), depth=1)
+    metrics = trained.metrics().first()
+    assert metrics.model_rows == 50 * size**2
+    assert abs(metrics.test_rows - 0.3 * metrics.model_rows) <= 3 * math.sqrt(metrics.model_rows)
+    assert [row.usage_id for row in trained.underrated().collect()] == [0] * 5
+
+
 def test_neither_test_labels_nor_layout_reach_the_model(spark, tmp_path):
     facts, dimension = facts_and_dimension(spark, planted(tmp_path, range(1, 41)))
-    is_test = features.split_name(["usage_id", "creature_id", "creature_id"]) == "test"
+    held_out = features.model_rows(facts, dimension).where("split_name = 'test'").collect()
+    is_test = F.col("usage_id").isin([row.usage_id for row in held_out])
     tampered = F.when(is_test, F.lit(99).cast("decimal(8,4)")).otherwise(F.col("usage_percentage"))
     first = training.train_usage_model(facts, dimension)
     second = training.train_usage_model(
@@ -94,7 +119,7 @@ def test_neither_test_labels_nor_layout_reach_the_model(spark, tmp_path):
     assert second.metrics().first().mse > 100 * first.metrics().first().mse
 
 
-def test_underrated_rows_have_the_highest_predictions(trained, predictions):
+def assert_underrated(trained, predictions):
     below = predictions[predictions.predicted_usage > predictions.label]
     order = ["predicted_usage", *features.ROW_KEY]
     expected = below.sort_values(order, ascending=[False, True, True, True]).head(5)
@@ -102,6 +127,10 @@ def test_underrated_rows_have_the_highest_predictions(trained, predictions):
     assert rows_of(top.select(order)) == list(expected[order].itertuples(index=False, name=None))
 
 
+def test_underrated_rows_have_the_highest_predictions(trained, predictions):
+    assert_underrated(trained, predictions)
+
+
 def test_importance_goes_to_the_planted_signal(spark, tmp_path):
     ranked = queries.feature_importance(spark, planted(tmp_path, range(1, 41))).orderBy("place")
     shares = dict(rows_of(ranked.select("feature", "importance")))
@@ -177,7 +206,7 @@ def test_one_creature_is_enough_for_a_model_that_never_splits(spark, tmp_path):
 
 
 def test_a_split_by_name_keeps_each_name_on_one_side(spark, sample):
-    rows = features.model_rows(*facts_and_dimension(spark, sample), split_key=["creature_name"])
+    rows = features.model_rows(*facts_and_dimension(spark, sample), split=features.Split(by_name=True))
     sides = rows.groupBy("creature_name").agg(F.collect_set("split_name").alias("sides"))
     assert_same_rows(sides.select("sides").distinct(), [(["train"],), (["test"],)])
 

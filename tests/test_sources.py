@@ -14,12 +14,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ladderlake.operators.ranking import number_rows
+from ladderlake.operators.scratch import materialize, scratch_folder, scratch_scope
 from ladderlake.plans.marts import build_database_marts
 from ladderlake.schemas import MART_TABLES, RAW_TABLES
 from ladderlake.session import concurrently
 from ladderlake.sources import exports, landing
 from ladderlake.sources.database import Database
-from ladderlake.sources.scratch import materialize, scratch_folder, scratch_scope
 from ladderlake.sources.tables import read_table
 from ladderlake.sources.warehouse import MissingTableError, Warehouse
 from tests.helpers import (
@@ -48,6 +48,19 @@ def test_a_warehouse_falls_back_on_its_seed_and_remembers_it(spark, sample, tmp_
         reopened.read("usage_facts")
 
 
+def test_a_mistyped_seed_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Warehouse(spark, tmp_path, tmp_path / "mistyped").read_or_empty("usage_stats")
+
+
+def test_a_frozen_view_ignores_later_publications(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.publish({"usage_stats": usage_in(spark, "2025-07")})
+    view = warehouse.frozen()
+    warehouse.publish({"usage_stats": usage_in(spark, "2025-07", "2025-08")})
+    assert (view.count("usage_stats"), warehouse.count("usage_stats")) == (1, 2)
+
+
 def test_a_failed_publication_changes_no_table(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.publish({"usage_stats": usage_in(spark, "2025-07")})
