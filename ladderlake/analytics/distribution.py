@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.functions.arithmetic import or_zero, percent, quotient, ratio
 from ladderlake.functions.scores import MEDIUM_USAGE
-from ladderlake.marts.facts import count_facts, exact_viability, is_high_usage, sum_usage
+from ladderlake.marts.facts import copies, count_facts, exact_viability, is_high_usage, sum_usage
 from ladderlake.operators.scratch import materialize
 from ladderlake.schemas import PERIOD
 
@@ -34,18 +34,8 @@ SKETCH_SIZE = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def _value_counts(facts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return facts.groupBy(*by, "usage_percentage").agg(count_facts(facts).alias("copies"))
-
-
-def _mean(facts: DataFrame) -> Column:
-    return quotient(sum_usage(facts), count_facts(facts)).cast("double")
-
-
-def _exact_quantiles() -> dict[str, Column]:
-    values = F.percentile(
-        F.col("usage_percentage").cast("double"), list(QUANTILES.values()), F.col("copies")
-    )
+def _exact_quantiles(facts: DataFrame) -> dict[str, Column]:
+    values = F.percentile(F.col("usage_percentage").cast("double"), list(QUANTILES.values()), copies(facts))
     return {name: values[index].alias(name) for index, name in enumerate(QUANTILES)}
 
 
@@ -66,8 +56,9 @@ def _diversity(facts: DataFrame) -> list[Column]:
 
 def usage_distribution(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, range and interpolated quantiles of usage, pooled or ``by``."""
-    counts = _value_counts(facts, by)
+    counts = facts.groupBy(*by, "usage_percentage").agg(count_facts(facts).alias("copies"))
     usage, total = F.col("usage_percentage").cast("double"), count_facts(counts)
+    # This window sees one row per distinct value.
     group = Window.partitionBy(*by)
     mean = quotient(sum_usage(counts).over(group), F.sum("copies").over(group)).cast("double")
     squares = F.sum(F.col("copies") * F.pow(usage - F.col("mean"), 2))
@@ -79,7 +70,7 @@ def usage_distribution(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.max("mean").alias("mean_usage"),
             F.sqrt(ratio(squares, total - 1)).alias("stddev_usage"),
             F.min(usage).alias("min_usage"),
-            *_exact_quantiles().values(),
+            *_exact_quantiles(counts).values(),
             F.max(usage).alias("max_usage"),
         )
     )
@@ -101,13 +92,13 @@ def meta_health(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def monthly_meta_health(facts: DataFrame) -> DataFrame:
     """The usage distribution and diversity of every format and month."""
-    counts, quantiles = _value_counts(facts, PERIOD), _exact_quantiles()
-    return counts.groupBy(PERIOD).agg(
-        count_facts(counts).alias("fact_count"),
-        _mean(counts).alias("mean_usage"),
+    quantiles = _exact_quantiles(facts)
+    return facts.groupBy(PERIOD).agg(
+        count_facts(facts).alias("fact_count"),
+        quotient(sum_usage(facts), count_facts(facts)).cast("double").alias("mean_usage"),
         quantiles["median_usage"],
         quantiles["p99"],
-        *_diversity(counts),
+        *_diversity(facts),
     )
 
 

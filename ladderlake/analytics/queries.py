@@ -21,7 +21,7 @@ def _facts(spark: SparkSession, folder: str) -> DataFrame:
     return counted_facts(*read_tables(spark, folder, "usage_stats", "creatures"))
 
 
-def _usage_and_dimension(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _cleaned_and_dimension(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return clean_usage(_usage(spark, folder)), marts.creature_dimension(spark, folder)
 
 
@@ -153,22 +153,22 @@ def top_type_mix(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
 
 def type_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the catalogue's primary types appear in ranked play."""
-    return composition.type_coverage(*_usage_and_dimension(spark, folder))
+    return composition.type_coverage(*_cleaned_and_dimension(spark, folder))
 
 
 def monthly_type_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each primary type's share of usage in every format over time."""
-    return composition.monthly_type_share(*_usage_and_dimension(spark, folder))
+    return composition.monthly_type_share(*_cleaned_and_dimension(spark, folder))
 
 
 def tier_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Stat tiers compared across formats, with subtotals."""
-    return composition.tier_performance(*_usage_and_dimension(spark, folder))
+    return composition.tier_performance(_usage(spark, folder), marts.creature_dimension(spark, folder))
 
 
 def stats_usage_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly total base stats go with usage."""
-    return composition.stats_usage_correlation(*_usage_and_dimension(spark, folder))
+    return composition.stats_usage_correlation(*_cleaned_and_dimension(spark, folder))
 
 
 def monthly_leaders(spark: SparkSession, folder: str) -> DataFrame:
