@@ -50,10 +50,12 @@ def table(spark, name, rows):
 
 
 def land(folder, name, rows):
-    """Add one file to a table."""
+    """Add one file to a table. It is written aside first, so that a stream never sees half of it."""
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), path / f"{len(list(path.iterdir())):04d}.parquet")
+    draft = path.with_suffix(".draft")
+    pq.write_table(arrow_table(name, rows), draft)
+    draft.rename(path / f"{len(list(path.iterdir())):04d}.parquet")
 
 
 def write_tables(folder, **tables):

@@ -24,6 +24,7 @@ from tests.helpers import (
     report,
     rows_of,
     run_sql,
+    usage_row,
 )
 
 
@@ -128,6 +129,23 @@ def test_a_late_older_document_only_moves_the_creation_time_back(spark, tmp_path
     assert rows_of(warehouse.read("creature_types").select("type_name")) == [("fire",)]
 
 
+def test_a_running_stream_revises_the_month_after_a_late_one(spark, tmp_path):
+    land(tmp_path, "usage_stats", [usage_row(1, "pip", 9, month="2025-03")])
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    stream = marts.follow_usage_trends(warehouse, stream_table(spark, tmp_path, "usage_stats"), "1 second")
+
+    def directions():
+        stream.processAllAvailable()
+        return dict(rows_of(warehouse.read("usage_trends").select("month_year", "trend_direction")))
+
+    try:
+        assert directions() == {"2025-03": "Stable"}
+        land(tmp_path, "usage_stats", [usage_row(2, "pip", 4, month="2025-01")])
+        assert directions() == {"2025-01": "Stable", "2025-03": "Rising"}
+    finally:
+        stream.stop()
+
+
 def test_fetched_files_can_be_followed(spark, tmp_path):
     landed, target = tmp_path / "landed", str(tmp_path / "warehouse")
     for number, month in enumerate(["2025-07", "2025-08"], start=1):
