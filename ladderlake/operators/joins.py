@@ -1,4 +1,4 @@
-"""Equi-joins that tolerate hot keys. Nothing beyond the session's size limit is broadcast."""
+"""Equi-joins that tolerate hot keys. Nothing is broadcast before its size has been checked."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ladderlake.operators.scratch import is_broadcastable, materialize, measured
 
+_BYTES_PER_HASHED_ROW = 64
+
 
 def skew_join(
     rows: DataFrame,
@@ -31,6 +33,27 @@ def skew_join(
     return joined.withColumns({key: F.least(key, key) for key in keys})
 
 
+def lookup_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    broadcast_bytes: int = 16 << 20,
+) -> DataFrame:
+    """Join wide rows, which are costly to shuffle, with a table that is usually small. Runs Spark jobs.
+
+    The table is written and weighed unpacked, since a file's size says little about the memory it
+    takes. It is broadcast up to ``broadcast_bytes``, unless the session forbids broadcasts. Beyond
+    that, both sides are shuffled.
+    """
+    other = materialize(other, "lookup")
+    weight = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_HASHED_ROW)
+    allowed = rows.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0
+    if allowed and (other.agg(weight).first()[0] or 0) <= broadcast_bytes:
+        other = F.broadcast(other)
+    return skew_join(rows, other, keys, how)
+
+
 def fan_out_join(
     rows: DataFrame,
     other: DataFrame,

@@ -4,7 +4,7 @@ A written table outlives any executor, cuts the lineage, and tells the planner i
 that Spark broadcasts it only when it is small.
 """
 
-import tempfile
+import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -17,14 +17,14 @@ _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch",
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. Only a session without executors of its own may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ladderlake-"))
-    return context.getCheckpointDir()
+    return os.environ.get("LADDERLAKE_LOCAL_SCRATCH") or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
