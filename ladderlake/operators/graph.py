@@ -1,38 +1,18 @@
 """PageRank and connected components over many undirected graphs at once.
 
-Edges have the columns ``graph``, ``a`` and ``b``, and list each pair of different nodes once.
-Graphs are counted first. One of at most ``task_edges`` edges is solved inside a task, which costs
-one shuffle in all. Larger ones are solved by repeated joins, spread over the whole cluster.
+Edges have the columns ``graph``, ``a`` and ``b``, and join two different nodes. Both operators are
+repeated joins, so a graph of any size is spread over the whole cluster, and a hub can be split.
 """
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.operators.joins import skew_join
 from ladderlake.operators.scratch import materialize
 
-# About 100 MB of a Python worker's memory.
-TASK_EDGES = 500_000
-
 # The joins of this many iterations share one shuffle of the edges before the scores are written.
 _ITERATIONS_PER_PLAN = 5
 
-Solver = Callable[[DataFrame], DataFrame]
-
-
-def _solve(edges: DataFrame, task_edges: int, small: Solver, large: Solver) -> DataFrame:
-    edges = materialize(edges, "edges")
-    oversized = edges.groupBy("graph").count().where(F.col("count") > task_edges).select("graph")
-    if oversized.isEmpty():
-        return small(edges)
-    return small(skew_join(edges, oversized, ["graph"], "left_anti")).unionByName(
-        large(skew_join(edges, oversized, ["graph"], "left_semi"))
-    )
-
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge twice: from ``node`` to ``neighbour`` in either direction."""
@@ -40,34 +20,13 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("*", F.inline(F.array(*arcs))).drop("a", "b")
 
 
-def pagerank(edges: DataFrame, iterations: int, damping: float, task_edges: int = TASK_EDGES) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each node's ``degree`` and ``score``, following edges in proportion to their ``weight``.
 
-    Scores start equal, and add up to 1 in every graph.
+    Each pair must be listed once. Scores start equal, and add up to 1 in every graph. Runs Spark jobs.
     """
-
-    def in_task(graph: pd.DataFrame) -> pd.DataFrame:
-        source, nodes = pd.factorize(np.concatenate([graph["a"], graph["b"]]))
-        target, weight = np.roll(source, len(graph)), np.tile(graph["weight"].to_numpy(), 2)
-        share = weight / np.bincount(source, weight)[source]
-        score = np.full(len(nodes), 1 / len(nodes))
-        for _ in range(iterations):
-            score = (1 - damping) / len(nodes) + damping * np.bincount(target, score[source] * share)
-        name, degree = graph["graph"].iat[0], np.bincount(source)
-        return pd.DataFrame({"graph": name, "node": nodes, "degree": degree, "score": score})
-
-    schema = "graph string, node string, degree bigint, score double"
-    return _solve(
-        edges.select("graph", "a", "b", "weight"),
-        task_edges,
-        lambda small: small.groupBy("graph").applyInPandas(in_task, schema),
-        lambda large: _pagerank_by_joins(large, iterations, damping),
-    )
-
-
-def _pagerank_by_joins(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     key = ["graph", "node"]
-    arcs = both_ways(edges)
+    arcs = both_ways(materialize(edges.select("graph", "a", "b", "weight"), "edges"))
     nodes = arcs.groupBy(key).agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
     nodes = skew_join(nodes, nodes.groupBy("graph").agg(F.count("*").alias("size")), ["graph"])
     # The iterations shuffle numbers instead of names. Writing the nodes fixes those numbers.
@@ -89,32 +48,12 @@ def _pagerank_by_joins(edges: DataFrame, iterations: int, damping: float) -> Dat
     return nodes.join(scores, "id").select(*key, "degree", "score")
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Each node's ``component``, named after the first of its nodes in code point order."""
-
-    def in_task(graph: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(np.concatenate([graph["a"], graph["b"]]), sort=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        return pd.DataFrame({"graph": graph["graph"].iat[0], "node": nodes, "component": nodes[root]})
-
-    schema = "graph string, node string, component string"
-    return _solve(
-        edges.select("graph", "a", "b"),
-        task_edges,
-        lambda small: small.groupBy("graph").applyInPandas(in_task, schema),
-        _components_by_joins,
-    )
-
-
-def _components_by_joins(edges: DataFrame) -> DataFrame:
-    """Alternate large-star and small-star steps until every component is a star.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each node's ``component``, named after the least of its nodes. Runs Spark jobs.
 
-    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps
-    grows with the logarithm of a component's size, not with the length of its chains.
+    Large-star and small-star steps alternate until every component is a star; see Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014). Their number grows with the logarithm of a
+    component's size, not with the length of its chains. The edges are read several times.
     """
     links = edges.selectExpr("graph", "greatest(a, b) AS high", "least(a, b) AS low")
     while not _is_stars(links):

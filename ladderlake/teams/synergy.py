@@ -55,24 +55,19 @@ def teammate_synergy(teams: DataFrame, min_teams: int = MIN_TEAMS) -> DataFrame:
     )
 
 
-def teammate_centrality(teams: DataFrame, task_edges: int = graph.TASK_EDGES) -> DataFrame:
+def teammate_centrality(teams: DataFrame) -> DataFrame:
     """How central each creature is to a format's team building: PageRank over shared teams."""
     edges = teammate_pairs(teams).withColumnsRenamed(_AS_EDGE)
-    ranks = graph.pagerank(edges, CENTRALITY_ITERATIONS, DAMPING, task_edges)
+    ranks = graph.pagerank(edges, CENTRALITY_ITERATIONS, DAMPING)
     return ranks.toDF("format_name", "creature_name", "teammate_count", "centrality")
 
 
-def synergy_groups(
-    teams: DataFrame,
-    min_teams: int = MIN_TEAMS,
-    min_lift: Fraction = STRONG_LIFT,
-    task_edges: int = graph.TASK_EDGES,
-) -> DataFrame:
+def synergy_groups(teams: DataFrame, min_teams: int = MIN_TEAMS, min_lift: Fraction = STRONG_LIFT) -> DataFrame:
     """Each format's families: the creatures that chains of strong pairs connect."""
     is_strong = F.col("observed") * min_lift.denominator >= F.col("expected") * min_lift.numerator
     strong = _against_chance(teams, min_teams).where(is_strong).withColumnsRenamed(_AS_EDGE)
     links = materialize(strong.select("graph", "a", "b"), "links")
-    families = materialize(graph.connected_components(links, task_edges), "families")
+    families = materialize(graph.connected_components(links), "families")
     degrees = graph.both_ways(links).groupBy("graph", "node").agg(F.count("*").alias("link_count"))
     sizes = families.groupBy("graph", "component").agg(F.count("*").alias("group_size"))
     return skew_join(families.join(degrees, ["graph", "node"]), sizes, ["graph", "component"]).select(

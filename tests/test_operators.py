@@ -120,11 +120,9 @@ def neighbours(edges):
 
 
 EDGE_SCHEMA = "graph string, a string, b string, weight bigint"
-IN_TASKS_OR_BY_JOINS = pytest.mark.parametrize("task_edges", [graph.TASK_EDGES, 1])
 
 
-@IN_TASKS_OR_BY_JOINS
-def test_pagerank(spark, edges, task_edges):
+def test_pagerank(spark, edges):
     expected = []
     for name, nodes in neighbours(edges).items():
         score = dict.fromkeys(nodes, 1 / len(nodes))
@@ -135,12 +133,11 @@ def test_pagerank(spark, edges, task_edges):
                 for node, near in nodes.items()
             }
         expected += [(name, node, len(nodes[node]), score[node]) for node in nodes]
-    ranks = graph.pagerank(spark.createDataFrame(edges, EDGE_SCHEMA), 7, 0.85, task_edges)
+    ranks = graph.pagerank(spark.createDataFrame(edges, EDGE_SCHEMA), 7, 0.85)
     assert_same_rows(ranks, expected)
 
 
-@IN_TASKS_OR_BY_JOINS
-def test_connected_components(spark, edges, task_edges):
+def test_connected_components(spark, edges):
     expected = {}
     for name, nodes in neighbours(edges).items():
         for first in sorted(nodes):
@@ -150,7 +147,7 @@ def test_connected_components(spark, edges, task_edges):
                 if (name, node) not in expected:
                     expected[name, node] = first
                     waiting += nodes[node]
-    components = graph.connected_components(spark.createDataFrame(edges, EDGE_SCHEMA), task_edges)
+    components = graph.connected_components(spark.createDataFrame(edges, EDGE_SCHEMA))
     assert_same_rows(components, [(*node, first) for node, first in expected.items()])
 
 
