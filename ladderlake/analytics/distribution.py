@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderlake.functions.arithmetic import or_zero, percent, quotient, ratio
+from ladderlake.functions.arithmetic import centred_squares, or_zero, percent, quotient, ratio
+from ladderlake.functions.bins import UNITS, axis_of, bin_number, in_units, upper_edge
 from ladderlake.functions.scores import MEDIUM_USAGE
 from ladderlake.marts.facts import copies, count_facts, exact_viability, is_high_usage, sum_usage
+from ladderlake.operators.joins import skew_join
 from ladderlake.operators.scratch import materialize
 from ladderlake.schemas import PERIOD
 
@@ -25,8 +27,9 @@ STALE_BELOW = 30
 CENTRALIZED_BELOW = 0.1
 
 HISTOGRAM_BINS = {"usage": 30, "viability": 20}
-# Values are binned as whole ten-thousandths, so one that lies on an edge is never misplaced.
-_UNITS = 10_000
+
+# Quantiles are first located among ranges of so many distinct values, and then inside those ranges.
+_RANGE_VALUES = 1000
 
 # 2^14 registers give a standard error of 0.8%, and exact counts for small sets.
 SKETCH_SIZE = 14
@@ -55,23 +58,47 @@ def _diversity(facts: DataFrame) -> list[Column]:
 
 
 def usage_distribution(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample deviation, range and interpolated quantiles of usage, pooled or ``by``."""
-    counts = facts.groupBy(*by, "usage_percentage").agg(count_facts(facts).alias("copies"))
-    usage, total = F.col("usage_percentage").cast("double"), count_facts(counts)
-    # This window sees one row per distinct value.
+    """Count, mean, sample deviation, range and interpolated quantiles of usage, pooled or ``by``.
+
+    No window sees more than about a thousand rows: a group's ranges, or the values of one range.
+    """
+    value, weight, count = F.col("value"), F.col("copies").cast("decimal(20,0)"), F.col("fact_count")
+    counts = facts.groupBy(*by, in_units(F.col("usage_percentage")).alias("value")).agg(
+        count_facts(facts).alias("copies")
+    )
+    counts = materialize(counts, "value-counts").withColumn("range", F.floor(value / _RANGE_VALUES))
+    sums = {"fact_count": F.col("copies"), "total": weight * value, "squares": weight * (value * value)}
+    ranges = counts.groupBy(*by, "range").agg(*[F.sum(term).alias(name) for name, term in sums.items()])
+
     group = Window.partitionBy(*by)
-    mean = quotient(sum_usage(counts).over(group), F.sum("copies").over(group)).cast("double")
-    squares = F.sum(F.col("copies") * F.pow(usage - F.col("mean"), 2))
+    end = F.sum(count).over(group.orderBy("range"))
+    ranges = ranges.select(
+        *[*by, "range", (end - count).alias("start"), end.alias("end")],
+        *[F.sum(name).over(group).alias(name) for name in sums],
+    )
+    shares = {"min_usage": 0, **QUANTILES, "max_usage": 1}
+    positions = {name: F.lit(share).cast("decimal(5,4)") * (count - 1) for name, share in shares.items()}
+    ranks = F.array(*[rounded(at) for at in positions.values() for rounded in (F.floor, F.ceil)])
+
+    def holds(rank: Column) -> Column:
+        return (F.col("start") <= rank) & (rank < F.col("end"))
+
+    def interpolated(at: Column) -> Column:
+        below, above = (F.max(F.when(holds(rank), value)) for rank in (F.floor(at), F.ceil(at)))
+        return (below + (above - below) * F.max(at % 1).cast("double")) / UNITS
+
+    needed = skew_join(counts, ranges.where(F.exists(ranks, holds)), [*by, "range"], nulls_match=True)
+    end = F.col("start") + F.sum("copies").over(Window.partitionBy(*by, "range").orderBy(value))
+    size, total, squares = map(F.max, sums)
     return (
-        counts.withColumn("mean", mean)
+        needed.withColumn("end", end)
+        .withColumn("start", F.col("end") - F.col("copies"))
         .groupBy(*by)
         .agg(
-            total.alias("fact_count"),
-            F.max("mean").alias("mean_usage"),
-            F.sqrt(ratio(squares, total - 1)).alias("stddev_usage"),
-            F.min(usage).alias("min_usage"),
-            *_exact_quantiles(counts).values(),
-            F.max(usage).alias("max_usage"),
+            or_zero(size).alias("fact_count"),
+            quotient(total / UNITS, size).cast("double").alias("mean_usage"),
+            (F.sqrt(ratio(centred_squares(size, total, squares), size - 1)) / UNITS).alias("stddev_usage"),
+            *[interpolated(at).alias(name) for name, at in positions.items()],
         )
     )
 
@@ -109,7 +136,7 @@ def _measure_counts(facts: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("measure"),
             F.lit(HISTOGRAM_BINS[name]).alias("bins"),
-            (measure * _UNITS).cast("bigint").alias("value"),
+            in_units(measure).alias("value"),
         )
         for name, measure in measures.items()
     ]
@@ -124,30 +151,23 @@ def _measure_counts(facts: DataFrame) -> DataFrame:
 def fact_histograms(facts: DataFrame) -> DataFrame:
     """Equal-width bins of usage and viability, empty ones included. The last bin is closed."""
     counts = materialize(_measure_counts(facts), "value-counts")
-    value, weight = F.col("value"), F.col("copies")
-    margin = F.when(F.min(value) == F.max(value), _UNITS // 2).otherwise(0)
+    value, weight, axis, bins = map(F.col, ("value", "copies", "axis", "bins"))
     ranges = counts.groupBy("measure", "bins").agg(
-        (F.min(value) - margin).alias("low"),
-        (F.max(value) - F.min(value) + 2 * margin).alias("span"),
-        (ratio(F.sum(value.cast("decimal(16,0)") * weight), F.sum(weight)) / _UNITS).alias("mean"),
+        axis_of(value).alias("axis"),
+        (ratio(F.sum(value.cast("decimal(16,0)") * weight), F.sum(weight)) / UNITS).alias("mean"),
     )
-    bin_number = F.least(F.expr("(value - low) * bins DIV span") + 1, "bins").cast("int")
     # There is one range per measure, and one filled row per bin at most.
     filled = (
         counts.join(F.broadcast(ranges), ["measure", "bins"])
-        .groupBy("measure", bin_number.alias("bin_number"))
+        .groupBy("measure", bin_number(value, axis, bins).alias("bin_number"))
         .agg(F.sum(weight).alias("fact_count"))
     )
-
-    def edge(number: Column) -> Column:
-        return ratio(F.col("low") * F.col("bins") + F.col("span") * number, F.col("bins") * _UNITS)
-
     all_bins = ranges.withColumn("bin_number", F.explode(F.sequence(F.lit(1), "bins")))
     return all_bins.join(filled, ["measure", "bin_number"], "left").select(
         "measure",
         "bin_number",
-        edge(F.col("bin_number") - 1).alias("lower_edge"),
-        edge(F.col("bin_number")).alias("upper_edge"),
+        upper_edge(F.col("bin_number") - 1, axis, bins).alias("lower_edge"),
+        upper_edge(F.col("bin_number"), axis, bins).alias("upper_edge"),
         or_zero("fact_count").alias("fact_count"),
         F.col("mean").alias("measure_mean"),
     )

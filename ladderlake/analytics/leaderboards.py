@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.analytics.summaries import format_sizes
+from ladderlake.functions.arithmetic import or_zero
 from ladderlake.functions.text import title_case
 from ladderlake.marts.dimension import wide_stats
 from ladderlake.marts.facts import is_high_usage
@@ -101,7 +102,7 @@ def rank_leaderboard(usage: DataFrame, max_rank: int = 5) -> DataFrame:
     return numbered.select("place", *placings.columns)
 
 
-def _ordered_list(order: Order, *fields: str) -> Column:
+def ordered_list(order: Order, *fields: str) -> Column:
     """Aggregate the rows into an array of records, in ascending order."""
     keys = [F.struct(key).alias(f"key_{index}") for index, key in enumerate(order)]
     return F.sort_array(F.collect_list(F.struct(*keys, F.struct(*fields).alias("record"))))["record"]
@@ -114,17 +115,17 @@ def usage_digest(usage: DataFrame, run_date: date) -> DataFrame:
     """
     placings = usage.where(F.col("rank_position") <= DIGEST_RANK)
     top = top_k(placings, highest_first("usage_percentage", "usage_id"), DIGEST_SIZE).agg(
-        _ordered_list(
+        ordered_list(
             ["place"], "creature_name", "format_name", "usage_percentage", "rank_position"
         ).alias("top_creatures")
     )
     largest_first = [-F.col("row_count"), F.isnull("format_name"), "format_name"]
-    formats = format_sizes(usage).agg(
-        _ordered_list(largest_first, "format_name", "row_count", "avg_usage").alias("formats")
+    formats = format_sizes(usage, F.count_if(is_high_usage()).alias("high_rows")).agg(
+        ordered_list(largest_first, "format_name", "row_count", "avg_usage").alias("formats"),
+        or_zero(F.sum("high_rows")).alias("high_usage_rows"),
     )
-    high = usage.where(is_high_usage()).agg(F.count("*").alias("high_usage_rows"))
     first = F.get("top_creatures", 0)
-    return side_by_side(high, top, formats).select(
+    return side_by_side(formats, top).select(
         F.lit(run_date).alias("analysis_date"),
         "top_creatures",
         F.col("formats").alias("format_distribution"),

@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlake.analytics import composition, distribution, leaderboards, monthly, summaries
+from ladderlake.analytics import composition, distribution, leaderboards, monthly, strength, summaries
 from ladderlake.clock import ANALYSIS_TIME
 from ladderlake.marts import queries as marts
-from ladderlake.marts.dimension import creature_names
+from ladderlake.marts.dimension import creature_names, rated_creatures, typed_creatures
 from ladderlake.marts.facts import clean_usage, counted_facts, exact_viability, matched_usage, valid_usage
 from ladderlake.schemas import RAW_TABLES
 from ladderlake.sources.tables import read_table, read_tables
@@ -21,8 +21,16 @@ def _facts(spark: SparkSession, folder: str) -> DataFrame:
     return counted_facts(*read_tables(spark, folder, "usage_stats", "creatures"))
 
 
-def _cleaned_and_dimension(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return clean_usage(_usage(spark, folder)), marts.creature_dimension(spark, folder)
+def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    return clean_usage(_usage(spark, folder))
+
+
+def _typed(spark: SparkSession, folder: str) -> DataFrame:
+    return typed_creatures(*read_tables(spark, folder, "creatures", "creature_types"))
+
+
+def _rated(spark: SparkSession, folder: str) -> DataFrame:
+    return rated_creatures(*read_tables(spark, folder, "creatures", "creature_stats"))
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +88,8 @@ def fact_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_kpis(spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME) -> DataFrame:
     """The dashboard's headline figures, one row per metric."""
-    scores = marts.type_scores(spark, folder)
-    return summaries.dashboard_kpis(_facts(spark, folder), scores, run_time.date())
+    figures = composition.headline_figures(_usage(spark, folder), _typed(spark, folder))
+    return summaries.kpi_rows(figures, run_time.date())
 
 
 def usage_distribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,27 +156,32 @@ def rank_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 def top_type_mix(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """Which primary types fill the highest-usage rows."""
     facts = _leading_facts(spark, folder, "usage_percentage", k)
-    return composition.top_type_mix(facts, marts.creature_dimension(spark, folder), k)
+    return composition.top_type_mix(facts, _typed(spark, folder), k)
 
 
 def type_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the catalogue's primary types appear in ranked play."""
-    return composition.type_coverage(*_cleaned_and_dimension(spark, folder))
+    return composition.type_coverage(_cleaned(spark, folder), _typed(spark, folder))
 
 
 def monthly_type_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each primary type's share of usage in every format over time."""
-    return composition.monthly_type_share(*_cleaned_and_dimension(spark, folder))
+    return composition.monthly_type_share(_cleaned(spark, folder), _typed(spark, folder))
 
 
 def tier_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Stat tiers compared across formats, with subtotals."""
-    return composition.tier_performance(_usage(spark, folder), marts.creature_dimension(spark, folder))
+    return composition.tier_performance(_usage(spark, folder), _rated(spark, folder))
 
 
 def stats_usage_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly total base stats go with usage."""
-    return composition.stats_usage_correlation(*_cleaned_and_dimension(spark, folder))
+    return strength.stats_usage_correlation(_cleaned(spark, folder), _rated(spark, folder))
+
+
+def stats_usage_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Total base stats binned against usage, for a chart of all matched facts."""
+    return strength.stats_usage_grid(_cleaned(spark, folder), _rated(spark, folder))
 
 
 def monthly_leaders(spark: SparkSession, folder: str) -> DataFrame:

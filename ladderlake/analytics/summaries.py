@@ -96,11 +96,12 @@ def viable_share(usage: DataFrame) -> DataFrame:
     )
 
 
-def format_sizes(usage: DataFrame) -> DataFrame:
-    """Rows and mean usage per format as stored."""
+def format_sizes(usage: DataFrame, *more: Column) -> DataFrame:
+    """Rows and mean usage per format as stored, and any ``more`` aggregates."""
     return usage.groupBy("format_name").agg(
         F.count("*").alias("row_count"),
         mean_usage(F.sum("usage_percentage"), F.count("usage_percentage")).alias("avg_usage"),
+        *more,
     )
 
 
@@ -133,14 +134,18 @@ def fact_summary(facts: DataFrame) -> DataFrame:
 
 
 def dashboard_kpis(facts: DataFrame, type_scores: DataFrame, run_date: date) -> DataFrame:
-    """The dashboard's headline figures, one row per metric; none without facts."""
+    """The dashboard's headline figures from the marts, as :func:`kpi_rows`."""
     figures = facts.agg(
         count_facts(facts).alias("total_creatures_tracked"),
         count_facts(facts, is_high_usage()).alias("high_usage_creatures"),
         quotient(sum_usage(facts), count_facts(facts)).alias("average_usage_percentage"),
         F.max("usage_percentage").alias("meta_leader_usage"),
     )
-    figures = side_by_side(figures, row_count(type_scores, "types_represented"))
+    return kpi_rows(side_by_side(figures, row_count(type_scores, "types_represented")), run_date)
+
+
+def kpi_rows(figures: DataFrame, run_date: date) -> DataFrame:
+    """A row of headline figures and the run date, as one row per metric; none without facts."""
 
     def metric(name: str, number: Column, text: str | None = None) -> Column:
         return F.struct(

@@ -33,6 +33,16 @@ def percent(part: Column, whole: Column) -> Column:
     return ratio(part.cast("double") * 100, whole)
 
 
+def centred_squares(count: Column, total: Column, squares: Column) -> Column:
+    """The sum of squared distances from the mean, given exact decimal sums of whole numbers.
+
+    The sums are moved to the nearest whole mean before anything is rounded, so nothing cancels.
+    """
+    centre = F.round(ratio(total, count)).cast("bigint")
+    rest = total - count.cast("decimal(20,0)") * centre
+    return (squares - centre * (total + rest)).cast("double") - ratio(F.pow(rest, 2), count)
+
+
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))

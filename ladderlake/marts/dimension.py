@@ -66,6 +66,20 @@ def creature_names(creatures: DataFrame) -> DataFrame:
     return _named(creatures).select("creature_id", "name_clean")
 
 
+def typed_creatures(creatures: DataFrame, types: DataFrame) -> DataFrame:
+    """The part of the dimension that needs no stats: ids, cleaned names and both types."""
+    return creature_names(creatures).join(wide_types(types), "creature_id", "left")
+
+
+def rated_creatures(creatures: DataFrame, stats: DataFrame) -> DataFrame:
+    """The part of the dimension that needs no types: ids, cleaned names, stats, generation and tier."""
+    labels = {
+        "generation": scores.generation(F.col("creature_id")),
+        "stat_tier": scores.stat_tier(F.col("total_stats")),
+    }
+    return creature_names(creatures).join(wide_stats(stats), "creature_id", "left").withColumns(labels)
+
+
 def creature_dimension(creatures: DataFrame, types: DataFrame, stats: DataFrame) -> DataFrame:
     """Cleaned names, metric sizes, wide and derived stats, types, generation and tier.
 

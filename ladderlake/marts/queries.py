@@ -16,8 +16,8 @@ def creature_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def usage_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid usage rows, cleaned, tiered, scored and matched to the catalogue by name."""
-    usage = read_table(spark, folder, "usage_stats")
-    return facts.usage_facts(usage, creature_dimension(spark, folder))
+    usage, creatures, stats = read_tables(spark, folder, "usage_stats", "creatures", "creature_stats")
+    return facts.usage_facts(usage, dimension.rated_creatures(creatures, stats))
 
 
 def type_scores(spark: SparkSession, folder: str) -> DataFrame:

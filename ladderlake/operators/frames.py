@@ -2,12 +2,15 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from math import ceil, sqrt
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# Every partition adds its own statistics to each pass of a fit, so it shouldn't be small.
+_ROWS_PER_PARTITION = 50_000
+
 
 def literal_rows(spark: SparkSession, ddl: str, rows: Sequence[tuple] = ()) -> DataFrame:
     """A handful of rows, or none, as constants in the plan, so that no Python worker has to start."""
@@ -44,11 +47,6 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def stable_layout(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Lay ``count`` rows out by their unique key, so that a seed draws the same rows on any cluster.
-
-    Every partition adds its own statistics to each pass of a fit, so partitions grow in size as
-    well as in number, up to a million rows each.
-    """
-    partitions = ceil(max(sqrt(count / 3000), count / 1_000_000))
-    return rows.repartition(partitions, key).sortWithinPartitions(key)
+def stable_layout(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Lay about ``count`` rows out by their unique key, so that a seed draws the same on any cluster."""
+    return rows.repartition(ceil(count / _ROWS_PER_PARTITION), *key).sortWithinPartitions(*key)

@@ -45,5 +45,5 @@ def team_archetypes(teams: DataFrame, dimension: DataFrame, k: int = ARCHETYPES)
         return profiles.withColumn("archetype", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     clustering = KMeans(k=k, seed=SEED, predictionCol="archetype")
-    model = clustering.fit(stable_layout(points, "team_id", count))
+    model = clustering.fit(stable_layout(points, ["team_id"], count))
     return model.transform(points).drop("features")

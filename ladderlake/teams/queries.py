@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlake.marts.queries import creature_dimension
+from ladderlake.marts.dimension import rated_creatures, typed_creatures
 from ladderlake.sources.tables import read_table, read_tables
-from ladderlake.teams import archetypes, moves, rosters, synergy
+from ladderlake.teams import archetypes, completion, moves, rosters, synergy
 
 
 def _rosters(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,8 @@ def frequent_team_cores(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_type_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How win rates vary with the number of types that a team covers."""
-    return rosters.team_type_coverage(_rosters(spark, folder), creature_dimension(spark, folder))
+    creatures = typed_creatures(*read_tables(spark, folder, "creatures", "creature_types"))
+    return rosters.team_type_coverage(_rosters(spark, folder), creatures)
 
 
 def team_usage_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +44,13 @@ def team_usage_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_archetypes(spark: SparkSession, folder: str) -> DataFrame:
     """All teams, clustered into six play styles."""
-    teams = read_table(spark, folder, "team_compositions")
-    return archetypes.team_archetypes(teams, creature_dimension(spark, folder))
+    teams, creatures, stats = read_tables(spark, folder, "team_compositions", "creatures", "creature_stats")
+    return archetypes.team_archetypes(teams, rated_creatures(creatures, stats))
+
+
+def team_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """Three recommended creatures for every team with a free place."""
+    return completion.team_completion(_rosters(spark, folder))
 
 
 def move_popularity(spark: SparkSession, folder: str) -> DataFrame:
