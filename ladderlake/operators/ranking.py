@@ -50,6 +50,16 @@ def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()
     return grouped.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 
+def with_previous(rows: DataFrame, by: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add ``previous``: the column ``name`` of the row before in each group. Runs a Spark job.
+
+    Unlike ``lag``, this doesn't pull a group into one task.
+    """
+    numbered = number_rows(rows, [*by, *order], "_place")
+    shifted = numbered.select(*by, (F.col("_place") + 1).alias("_place"), F.col(name).alias("previous"))
+    return skew_join(numbered, shifted, [*by, "_place"], "left", nulls_match=True).drop("_place")
+
+
 def number_across_files(rows: DataFrame, files: int, name: str) -> DataFrame:
     """Turn ``_file`` and the zero-based ``_row`` in it into one number, in the order of writing."""
     sizes = rows.groupBy("_file").agg(F.count("*").alias("_size"))

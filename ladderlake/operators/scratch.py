@@ -17,12 +17,12 @@ _made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch",
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder. Only a session without executors of its own may do without one."""
+    """The checkpoint folder. Only a session on a single machine may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return os.environ.get("LADDERLAKE_LOCAL_SCRATCH") or spark.conf.get("spark.sql.warehouse.dir")
 

@@ -29,10 +29,18 @@ class SharedPath:
         """The path in full, so that it means the same from any working folder."""
         return self._fs.makeQualified(self._path).toString()
 
+    def url(self) -> str:
+        """The path in full, with special characters escaped."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def absolute(self) -> str:
         """The path from the file system's root, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath()
 
+    def modified_micros(self) -> int:
+        """When the file was last written, in microseconds since 1970."""
+        return 1000 * self._fs.getFileStatus(self._path).getModificationTime()
+
     def names(self) -> list[str]:
         """The sorted names of a folder's entries; none if the folder doesn't exist."""
         if not self.exists():

@@ -51,12 +51,19 @@ class Table:
     ``provenance`` columns record which fetch a row came from, so that a fetch which arrives late
     can't undo a newer one. Only the loaders read them, and files without them read as null.
     ``shard`` names the folder of each row, so that a load rewrites only the folders it touches.
+    The hash of a ``bucket`` column divides each of those further.
     """
 
     columns: Mapping[str, str]
     defaults: Mapping[str, str] = field(default_factory=dict)
     provenance: Mapping[str, str] = field(default_factory=dict)
     shard: Callable[[], Column] | None = None
+    bucket: str | None = None
+
+    @property
+    def is_monthly(self) -> bool:
+        """Whether the name of a shard starts with its rows' ``month_year``, or else with ``other``."""
+        return self.shard is _by_report_month
 
     def ddl(self, provenance: bool = False) -> str:
         """The schema in the form that Spark's readers take."""
@@ -92,6 +99,10 @@ def _by_fetch_month() -> Column:
     return month_of_time(F.col("fetched_at"))
 
 
+def _by_fetch_day() -> Column:
+    return F.col("fetch_date").cast("string")
+
+
 _STORED = {
     "creatures": Table(
         {
@@ -155,6 +166,7 @@ _STORED = {
             "source": "struct<fetched_at: timestamp_ntz, report_id: bigint, line_number: int>"
         },
         shard=_by_report_month,
+        bucket="format_name",
     ),
     "team_compositions": Table(
         {
@@ -355,6 +367,16 @@ _STAGING = {
             "latest_rows": "bigint",
         }
     ),
+    "fetch_outcomes": Table(
+        {
+            "feed": "string",
+            "fetch_number": "bigint",
+            "fetch_date": "date",
+            "is_success": "boolean",
+            "is_absent": "boolean",
+        },
+        shard=_by_fetch_day,
+    ),
     "load_rates": Table(
         {
             "feed": "string",
@@ -367,7 +389,55 @@ _STAGING = {
     ),
 }
 
-TABLES: Mapping[str, Table] = {**_STORED, **_LANDED, **_MARTS, **_STAR, **_STAGING}
+_CREATURE_STATE = {
+    "creature_name": "string",
+    "primary_type": "string",
+    "secondary_type": "string",
+    **dict.fromkeys(STATS, "double"),
+}
+_REPORTED = {
+    "report_id": "bigint",
+    "creature_name": "string",
+    "format_name": "string",
+    "month_year": "string",
+    "fetched_at": "timestamp_ntz",
+}
+
+_HISTORY = {
+    "creature_states": Table(
+        {"creature_id": "bigint", "fetch_id": "bigint", "fetched_at": "timestamp_ntz", **_CREATURE_STATE}
+    ),
+    "creature_history": Table(
+        {
+            "creature_id": "bigint",
+            "version_number": "int",
+            "fetch_id": "bigint",
+            "valid_from": "timestamp_ntz",
+            "valid_to": "timestamp_ntz",
+            **_CREATURE_STATE,
+        }
+    ),
+    "reported_figures": Table(
+        {**_REPORTED, "usage_percentage": "decimal(8,4)", "rank_position": "int", "raw_count": "bigint"},
+        shard=_by_report_month,
+        bucket="format_name",
+    ),
+    "report_corrections": Table(
+        {
+            **_REPORTED,
+            "old_usage": "decimal(8,4)",
+            "new_usage": "decimal(8,4)",
+            "old_rank": "int",
+            "new_rank": "int",
+            "old_count": "bigint",
+            "new_count": "bigint",
+        },
+        shard=_by_report_month,
+        bucket="format_name",
+    ),
+}
+
+TABLES: Mapping[str, Table] = {**_STORED, **_LANDED, **_MARTS, **_STAR, **_STAGING, **_HISTORY}
 
 
 def with_provenance(rows: DataFrame, name: str) -> DataFrame:

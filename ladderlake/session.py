@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -19,10 +20,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # An end-to-end job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams here never expire their state, so it must be able to outgrow memory.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -32,6 +29,19 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, apply those of the settings that the caller hasn't made."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

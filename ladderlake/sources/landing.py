@@ -1,16 +1,19 @@
 """Folders of fetched files, read as the landed tables that the loaders take.
 
 A file's modification time, in UTC, is its fetch time. Its fetch number is a hash of that time and
-its path, so a file that is written again is a new fetch. Spark passes over files of no bytes.
+its path, so a file that is written again is a new fetch.
 
 Each function reads the folder as it is, or follows it if given a :func:`stream_reader`. A stream
-takes every path once, so a corrected report that replaces its file needs a batch load.
+takes every path once, so each fetch needs a folder of its own: ``FETCH/MONTH/FORMAT-CUTOFF.txt``.
+Spark's streams also pass over files of no bytes, which :func:`empty_fetches` makes up for.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ladderlake.functions.dates import MONTH_SHAPE
 from ladderlake.paths import SharedPath
 
 Reader = DataFrameReader | DataStreamReader | None
@@ -23,26 +26,51 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> Da
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _landed_files(spark: SparkSession, folder: str, pattern: str, reader: Reader) -> DataFrame:
-    reader = (reader or spark.read).options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    files = reader.text(folder, wholetext=True)
-    escaped = F.regexp_replace("_metadata.file_path", r"\A[^/]*(?://[^/]*)?", "")
+def _relative_path(url: str, root: SharedPath) -> Column:
+    escaped = F.regexp_replace(url, r"\A[^/]*(?://[^/]*)?", "")
     absolute = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    path = F.substr(absolute, F.lit(len(SharedPath(spark, folder).absolute().rstrip("/")) + 2))
-    micros = F.unix_micros("_metadata.file_modification_time")
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return files.select(
-        F.xxhash64(path, micros).alias("fetch_number"),
-        F.timestamp_add("MICROSECOND", micros, epoch).alias("fetched_at"),
-        path.alias("file_path"),
+    return F.substr(absolute, F.lit(len(root.absolute().rstrip("/")) + 2)).alias("file_path")
+
+
+def _empty_files(files: DataFrame, root: SharedPath, options: dict) -> DataFrame:
+    """The files that Spark has listed but gives no row for. No file is opened to find them."""
+    spark = files.sparkSession
+    listed = spark.createDataFrame(pa.table({"url": pa.array(files.inputFiles(), pa.string())}))
+    filled = spark.read.load(str(root), "binaryFile", **options)
+    empty = listed.select(_relative_path("url", root)).subtract(
+        filled.select(_relative_path("_metadata.file_path", root))
+    )
+    paths = empty.toArrow()["file_path"]
+    times = pa.array([(root / path).modified_micros() for path in paths.to_pylist()], pa.int64())
+    return spark.createDataFrame(pa.table({"file_path": paths, "micros": times}))
+
+
+def _landed_files(spark: SparkSession, folder: str, pattern: str, reader: Reader, only_empty: bool) -> DataFrame:
+    root, options = SharedPath(spark, folder), {"recursiveFileLookup": True, "pathGlobFilter": pattern}
+    files = (reader or spark.read).options(**options).text(folder, wholetext=True)
+    fetches = files.select(
+        _relative_path("_metadata.file_path", root),
+        F.unix_micros("_metadata.file_modification_time").alias("micros"),
         F.col("value").alias("text"),
     )
+    if not files.isStreaming:
+        empty = _empty_files(files, root, options).withColumn("text", F.lit(""))
+        fetches = empty if only_empty else fetches.unionByName(empty)
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return fetches.select(
+        F.xxhash64("file_path", "micros").alias("fetch_number"),
+        F.timestamp_add("MICROSECOND", "micros", epoch).alias("fetched_at"),
+        "file_path",
+        "text",
+    )
 
 
-def read_document_files(spark: SparkSession, folder: str, reader: Reader = None) -> DataFrame:
+def read_document_files(
+    spark: SparkSession, folder: str, reader: Reader = None, only_empty: bool = False
+) -> DataFrame:
     """``creature_docs`` from files ``ID.json``, at any depth. Other names have no requested id."""
     requested = F.regexp_extract("file_path", r"(?:\A|/)([0-9]+)\.json\z", 1).try_cast("bigint")
-    return _landed_files(spark, folder, "*.json", reader).select(
+    return _landed_files(spark, folder, "*.json", reader, only_empty).select(
         F.col("fetch_number").alias("fetch_id"),
         "fetched_at",
         requested.alias("requested_id"),
@@ -50,18 +78,35 @@ def read_document_files(spark: SparkSession, folder: str, reader: Reader = None)
     )
 
 
-def read_report_files(spark: SparkSession, folder: str, reader: Reader = None) -> DataFrame:
-    """``usage_reports`` from files ``MONTH/FORMAT-CUTOFF.txt``."""
-    return _landed_files(spark, folder, "*.txt", reader).select(
+def read_report_files(
+    spark: SparkSession, folder: str, reader: Reader = None, only_empty: bool = False
+) -> DataFrame:
+    """``usage_reports`` from files ``MONTH/FORMAT-CUTOFF.txt``, at any depth."""
+    report_path = F.regexp_replace("file_path", rf"(?s)\A.*/(?={MONTH_SHAPE}/[^/]*\z)", "")
+    return _landed_files(spark, folder, "*.txt", reader, only_empty).select(
         F.col("fetch_number").alias("report_id"),
         "fetched_at",
-        "file_path",
+        report_path.alias("file_path"),
         F.col("text").alias("report_text"),
     )
 
 
-def read_index_files(spark: SparkSession, folder: str, reader: Reader = None) -> DataFrame:
+def read_index_files(
+    spark: SparkSession, folder: str, reader: Reader = None, only_empty: bool = False
+) -> DataFrame:
     """``index_pages`` from files ``*.html``, at any depth."""
-    return _landed_files(spark, folder, "*.html", reader).select(
+    return _landed_files(spark, folder, "*.html", reader, only_empty).select(
         F.col("fetch_number").alias("page_id"), "fetched_at", F.col("text").alias("html")
     )
+
+
+FILE_READERS = {
+    "creature_docs": read_document_files,
+    "usage_reports": read_report_files,
+    "index_pages": read_index_files,
+}
+
+
+def empty_fetches(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A landed table's rows for the folder's files of no bytes."""
+    return FILE_READERS[table](spark, folder, only_empty=True)

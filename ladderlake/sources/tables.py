@@ -5,9 +5,10 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ladderlake.paths import SharedPath
 from ladderlake.schemas import TABLES
 from ladderlake.sources.landing import stream_reader
-from ladderlake.sources.warehouse import Warehouse
+from ladderlake.sources.warehouse import MissingTableError, Warehouse
 
 
 class Store(Protocol):
@@ -33,7 +34,12 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """``FOLDER/NAME.parquet`` as a stream of the files that land in it."""
+    """``FOLDER/NAME.parquet`` as a stream of the files that land in it.
+
+    A warehouse's own tables can't be followed: a rewritten shard would arrive a second time.
+    """
+    if not (SharedPath(spark, folder) / f"{name}.parquet").exists():
+        raise MissingTableError(f"There is no {name}.parquet to follow in {folder}.")
     reader = stream_reader(spark, files_per_batch).schema(TABLES[name].ddl())
     # The file source takes a single file only when the path is a pattern.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")

@@ -6,14 +6,16 @@ table. Readers see all of a job's tables or none, and a stopped job has changed
 """
 
 import json
+import re
 from collections.abc import Collection, Mapping
 from copy import copy
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ladderlake.operators.frames import literal_rows
+from ladderlake.operators.frames import literal_rows, union_all
 from ladderlake.operators.scratch import scratch_folder
 from ladderlake.paths import SharedPath
 from ladderlake.schemas import TABLES
@@ -22,6 +24,10 @@ from ladderlake.session import concurrently
 # Some of a table's shards, or None for the whole table.
 Shards = Collection[str] | None
 
+# Into how many shards the formats of one month are dealt. A table keeps its number until it is replaced whole.
+BUCKETS_SETTING, _DEFAULT_BUCKETS = "spark.ladderlake.formatBuckets", "4"
+
+_MONTH_SHARD = re.compile(r"(.*)/run=[^/]*/shard=[0-9][^/]*")
 _UNSHARDED = "all"
 _PUBLISH_ATTEMPTS = 5
 _PUBLISHING = Lock()
@@ -31,6 +37,17 @@ class MissingTableError(LookupError):
     """The table is neither in the warehouse nor in its seed."""
 
 
+def _published_buckets(snapshot: Mapping, name: str) -> int:
+    return snapshot.get("buckets", {}).get(name, 1)
+
+
+def _shard(name: str, buckets: int) -> Column:
+    table = TABLES[name]
+    if table.bucket is None or buckets == 1:
+        return table.shard()
+    return F.concat_ws("_", table.shard(), F.pmod(F.xxhash64(table.bucket), F.lit(buckets)))
+
+
 class Warehouse:
     """The tables under ``root``.
 
@@ -60,12 +77,20 @@ class Warehouse:
         return view
 
     def read(self, name: str, shards: Shards = None, provenance: bool = False) -> DataFrame:
-        """The table as it is now. Later publications don't change the returned rows."""
-        folders = self._folders(name, shards)
-        ddl = TABLES[name].ddl(provenance)
-        if not folders:
-            return literal_rows(self.spark, ddl)
-        return self.spark.read.schema(ddl).parquet(*folders)
+        """The table as it is now. Later publications don't change the returned rows.
+
+        A row's month is taken from the name of its shard, so that a filter on it skips whole folders.
+        """
+        folders, ddl = self._folders(name, shards), TABLES[name].ddl(provenance)
+        monthly = [folder for folder in folders if TABLES[name].is_monthly and _MONTH_SHARD.fullmatch(folder)]
+        parts = []
+        if monthly:
+            reader = self.spark.read.schema(f"{ddl}, run string, shard string")
+            rows = reader.option("basePath", _MONTH_SHARD.fullmatch(monthly[0])[1]).parquet(*monthly)
+            parts.append(rows.withColumn("month_year", F.substring_index("shard", "_", 1)).drop("run", "shard"))
+        if others := sorted({*folders} - {*monthly}):
+            parts.append(self.spark.read.schema(ddl).parquet(*others))
+        return union_all(parts) if parts else literal_rows(self.spark, ddl)
 
     def read_or_empty(self, name: str, shards: Shards = None, provenance: bool = False) -> DataFrame:
         """Like :meth:`read`, but a missing table counts as empty. An unreadable one still fails."""
@@ -80,12 +105,13 @@ class Warehouse:
 
     def shards_touched(self, incoming: Mapping[str, DataFrame]) -> dict[str, Shards]:
         """Per table, the shards in which the rows belong; all of it until it is first published."""
-        published = self._latest()["tables"]
+        snapshot = self._latest()
 
         def touched(name: str) -> Shards:
-            if name not in published:
+            if name not in snapshot["tables"]:
                 return None
-            return [row[0] for row in incoming[name].select(TABLES[name].shard()).distinct().collect()]
+            shard = _shard(name, _published_buckets(snapshot, name))
+            return [row[0] for row in incoming[name].select(shard).distinct().collect()]
 
         return dict(zip(incoming, concurrently(self.spark, touched, incoming)))
 
@@ -100,11 +126,14 @@ class Warehouse:
         marks: Mapping[str, str | int] | None = None,
     ) -> None:
         """Replace the tables, or the named shards of them, and set the marks, all in one step."""
-        written = concurrently(self.spark, lambda name: self._write(name, tables[name]), tables)
+        shards, snapshot = shards or {}, self._latest()
+        wanted = int(self.spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
+        buckets = {name: wanted if shards.get(name) is None else _published_buckets(snapshot, name) for name in tables}
+        written = concurrently(self.spark, lambda name: self._write(name, tables[name], buckets[name]), tables)
         folders = dict(zip(tables, written))
         with _PUBLISHING:
             for _ in range(_PUBLISH_ATTEMPTS):
-                if self._add_snapshot(folders, shards or {}, marks or {}):
+                if self._add_snapshot(folders, shards, buckets, marks or {}):
                     return
         raise OSError(f"Could not add a snapshot to {self._snapshots}.")
 
@@ -125,12 +154,13 @@ class Warehouse:
             return {"version": 0, "seed": None, "tables": {}, "marks": {}}
         return json.loads((self._snapshots / newest).read_text())
 
-    def _add_snapshot(self, written: Mapping, shards: Mapping, marks: Mapping) -> bool:
+    def _add_snapshot(self, written: Mapping, shards: Mapping, buckets: Mapping, marks: Mapping) -> bool:
         """Lay the written folders over the latest snapshot; false if another job got in first."""
         snapshot = self._latest()
         snapshot["version"] += 1
         snapshot["seed"] = self._seed or snapshot["seed"]
         still_true = {k: v for k, v in snapshot["marks"].items() if k.split(".")[0] not in written}
+        snapshot["buckets"] = {**snapshot.get("buckets", {}), **buckets}
         snapshot["marks"] = {**still_true, **marks}
         for name, folders in written.items():
             replaced = shards.get(name)
@@ -157,15 +187,15 @@ class Warehouse:
             return source._folders(name, None)
         raise MissingTableError(f"There is no table {name} in {self.root}.")
 
-    def _write(self, name: str, rows: DataFrame) -> dict[str, str]:
+    def _write(self, name: str, rows: DataFrame, buckets: int) -> dict[str, str]:
         """Write the rows to a new folder, and return the folder of each shard."""
-        table, folder = TABLES[name], f"{name}/{uuid4().hex}"
+        table, folder = TABLES[name], f"{name}/run={uuid4().hex}"
         rows = table.conform(rows)
         if table.shard is None:
             writer = rows.write
         else:
             # Rebalancing splits a large shard over many tasks and keeps small ones to a file each.
-            sharded = rows.withColumn("shard", table.shard()).hint("rebalance", "shard")
+            sharded = rows.withColumn("shard", _shard(name, buckets)).hint("rebalance", "shard")
             writer = sharded.write.partitionBy("shard")
         writer.parquet(f"{self.root}/{folder}")
         return self._shards_in(name, folder)

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.ladderlake.formatBuckets": "2",
         # Far from UTC and with summer time, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

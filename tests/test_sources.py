@@ -160,6 +160,16 @@ def test_an_unfinished_edition_never_becomes_current(spark, tmp_path):
     assert len(json_records(f"{exports.current_edition(spark, tmp_path)}/rows")) == 3
 
 
+def test_the_fixed_path_holds_only_the_newest_rows(spark, tmp_path):
+    folder = tmp_path / "my exports"
+    for rows, files in ((50, 5), (7, 2)):
+        with exports.new_edition(spark, folder) as edition:
+            exports.write_csv(spark.range(0, rows, numPartitions=files), f"{edition}/rows")
+        exports.mirror_edition(spark, edition, folder)
+        assert [int(record["id"]) for record in csv_records(folder / "current/rows")] == list(range(rows))
+        assert exports.read_csv(spark, f"{folder}/current/rows", "id long").count() == rows
+
+
 def test_json_spells_out_nulls(spark, tmp_path):
     exports.write_json(spark.sql("SELECT 1 AS a, string(NULL) AS b"), str(tmp_path / "out"))
     assert json_records(tmp_path / "out") == [{"a": 1, "b": None}]
