@@ -10,6 +10,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ladderlake.ingest.index import MAIN_FORMATS
 from ladderlake.ingest.reports import RATING_CUTOFF
 from ladderlake.model import training
+from ladderlake.model.analysis import Analysis
 from ladderlake.model.forest import UsageModel
+from ladderlake.model.insights import BRIEFING_MIN_MODEL_ROWS
 from ladderlake.plans import catalog, dashboard, marts, refresh, trends, usage
 from ladderlake.quality.queries import catalog_quality_gate, usage_quality_gate
 from ladderlake.runlog import log
@@ -81,6 +84,10 @@ class Jobs:
         """Profile the catalogue and stage its type counts."""
         return catalog.profile_catalog(self._warehouse())
 
+    def record_history(self) -> DataFrame:
+        """Keep every version of each creature. Run it first before the first load."""
+        return catalog.record_history(self._warehouse(), self._documents())
+
     def build_marts(self) -> DataFrame:
         """Replace the four marts."""
         return marts.build_marts(self._warehouse().frozen(), self._warehouse(), self.args.hyphenate)
@@ -103,10 +110,15 @@ class Jobs:
         """Analyse the written marts and export them with insights and KPIs."""
         return dashboard.export_dashboard(self._warehouse(), self.args.output, self.args.run_time)
 
+    def analyse(self) -> DataFrame:
+        """Export the dashboard together with a report of the figures on usage, types and the model."""
+        return dashboard.run_analysis(self._warehouse(), self.args.output, self.args.run_time).report
+
     def briefing(self) -> DataFrame:
         """Export findings and team-building advice from the written marts."""
         written = self._read("usage_facts", "creature_dimension", "type_scores")
-        return dashboard.export_briefing(*written, self.args.output, self.args.run_time)
+        analysis = Analysis.of(*written, BRIEFING_MIN_MODEL_ROWS)
+        return dashboard.export_briefing(analysis, self.args.output, self.args.run_time)
 
     def train_model(self) -> DataFrame:
         """Train the usage model on the written marts and save it."""
@@ -134,6 +146,8 @@ class Jobs:
         inputs = list(map(self._feed, feeds))
         if start is live_marts.follow_type_scores:
             inputs.append(marts.read_dimension(self._warehouse().frozen()))
+        if self.args.fetched_files and feeds[0] in landing.FILE_READERS:
+            start = partial(start, passed_over=partial(landing.empty_fetches, self.spark, self.args.folder))
         start(self._warehouse(), *inputs, interval=self.args.interval).awaitTermination()
 
     def query(self) -> DataFrame:
@@ -150,7 +164,7 @@ class Jobs:
         return list(map(self._warehouse().frozen().read, names))
 
     def _landed(self, table: str, folder: str | None) -> DataFrame:
-        return _FILE_READERS[table](self.spark, folder) if folder else self._warehouse().read(table)
+        return landing.FILE_READERS[table](self.spark, folder) if folder else self._warehouse().read(table)
 
     def _documents(self) -> DataFrame:
         return self._landed("creature_docs", self.args.documents)
@@ -163,8 +177,8 @@ class Jobs:
 
     def _feed(self, table: str) -> DataFrame:
         spark, folder, limit = self.spark, self.args.folder, self.args.files_per_batch
-        if self.args.fetched_files and table in _FILE_READERS:
-            return _FILE_READERS[table](spark, folder, landing.stream_reader(spark, limit))
+        if self.args.fetched_files and table in landing.FILE_READERS:
+            return landing.FILE_READERS[table](spark, folder, landing.stream_reader(spark, limit))
         return stream_table(spark, folder, table, limit)
 
     def _saved(self, rows: DataFrame) -> DataFrame:
@@ -174,15 +188,10 @@ class Jobs:
         return self.spark.read.schema(rows.schema).parquet(self.args.save)
 
 
-_FILE_READERS = {
-    "creature_docs": landing.read_document_files,
-    "usage_reports": landing.read_report_files,
-    "index_pages": landing.read_index_files,
-}
-
 _STREAMS = {
     "documents": (loaders.follow_documents, ["creature_docs"]),
     "reports": (loaders.follow_reports, ["usage_reports"]),
+    "corrections": (loaders.follow_corrections, ["usage_reports"]),
     "load-rates": (loaders.follow_load_rates, ["creature_docs", "usage_reports"]),
     "type-scores": (live_marts.follow_type_scores, ["usage_stats"]),
     "trends": (live_marts.follow_usage_trends, ["usage_stats"]),
@@ -191,7 +200,7 @@ _STREAMS = {
 _ARGUMENTS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "stream": {"choices": list(_STREAMS)},
-    "folder": {"help": "a folder of NAME.parquet tables, or a warehouse"},
+    "folder": {"help": "a folder of NAME.parquet tables, or a warehouse unless it is to be followed"},
     "--target": {"required": True, "help": "the warehouse that the job reads and writes"},
     "--source": {"help": "where to read the tables that the target doesn't hold yet"},
     "--output": {"required": True, "help": "the folder for exports"},
@@ -211,7 +220,10 @@ _ARGUMENTS = {
     "--save": {"help": "a new folder for the whole result, as Parquet"},
     "--interval": {"help": "such as '5 minutes'; without it, stop once caught up"},
     "--files-per-batch": {"type": int},
-    "--fetched-files": {"action": "store_true", "help": "follow .json and .txt files, not Parquet"},
+    "--fetched-files": {
+        "action": "store_true",
+        "help": "follow .json and .txt files; a path is read once, so give each fetch its own folder",
+    },
 }
 
 _TABLES = ("--target", "--source")
@@ -223,11 +235,13 @@ _COMMANDS = {
     Jobs.weekly: (*_EXPORTS, "--pages", "--reports"),
     Jobs.check: ("folder", "--run-time"),
     Jobs.profile: _TABLES,
+    Jobs.record_history: (*_TABLES, "--documents"),
     Jobs.build_marts: (*_TABLES, "--hyphenate"),
     Jobs.build_database_marts: ("--url", "--schemas", "--jdbc-options", "--hyphenate"),
     Jobs.build_star: _TABLES,
     Jobs.refresh_trends: (*_TABLES, "--reports"),
     Jobs.export_dashboard: _EXPORTS,
+    Jobs.analyse: _EXPORTS,
     Jobs.briefing: _EXPORTS,
     Jobs.train_model: (*_TABLES, "--model"),
     Jobs.score_unranked: (*_TABLES, "--model", "--save"),

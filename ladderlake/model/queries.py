@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.analytics.monthly import monthly_entries
 from ladderlake.clock import ANALYSIS_TIME
+from ladderlake.marts.dimension import creature_names
 from ladderlake.marts.facts import clean_usage, matched_usage
-from ladderlake.marts.queries import creature_dimension, type_scores
+from ladderlake.marts.queries import creature_dimension
 from ladderlake.model import features, forecast, insights, training
+from ladderlake.model.analysis import Analysis
 from ladderlake.model.forest import UsageModel
 from ladderlake.operators.scratch import materialize, scratch_folder
-from ladderlake.sources.tables import read_table
+from ladderlake.sources.tables import read_table, read_tables
 
 
 def _marts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +35,10 @@ def model_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_split(spark: SparkSession, folder: str) -> DataFrame:
     """The model's rows, split repeatably into 70% for training and 30% for testing."""
-    rows = features.model_rows(*_marts(spark, folder))
+    usage, creatures = read_tables(spark, folder, "usage_stats", "creatures")
+    names = creature_names(creatures)
+    facts = matched_usage(usage, names)
+    rows = features.model_rows(facts, names, split=features.trainable(features.BY_ROW, facts, names))
     return rows.select(*features.ROW_KEY, "format_name", "split_name")
 
 
@@ -79,6 +84,13 @@ def usage_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.usage_forecast(monthly_entries(read_table(spark, folder, "usage_stats")))
 
 
+def next_month_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """A forecast of the month after the newest stored one."""
+    entries = monthly_entries(read_table(spark, folder, "usage_stats"))
+    return forecast.usage_forecast(entries, backtest=False).drop("actual_usage")
+
+
 def strategic_insights(spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME) -> DataFrame:
     """The dashboard's ordered insight lines."""
-    return insights.strategic_insights(_train(spark, folder), type_scores(spark, folder), run_time)
+    analysis = Analysis.of_usage(read_table(spark, folder, "usage_stats"), creature_dimension(spark, folder))
+    return insights.strategic_insights(analysis, run_time)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlake.clock import ANALYSIS_TIME
 from ladderlake.marts import queries as stored
-from ladderlake.marts.facts import matched_usage
+from ladderlake.model.analysis import Analysis
+from ladderlake.model.insights import BRIEFING_MIN_MODEL_ROWS
 from ladderlake.operators.scratch import scratch_folder
 from ladderlake.plans import catalog, dashboard, marts, refresh, trends, usage
 from ladderlake.schemas import TABLES
@@ -36,6 +37,12 @@ def catalog_profile(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.profile_catalog(Warehouse.temporary(spark, folder))
 
 
+def creature_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each creature's name, types and stats, and return them."""
+    documents = read_table(spark, folder, "creature_docs")
+    return catalog.record_history(Warehouse.temporary(spark, folder), documents)
+
+
 def usage_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all landed reports into the usage table, and return the table."""
     warehouse = Warehouse.temporary(spark, folder)
@@ -93,11 +100,18 @@ def dashboard_export(spark: SparkSession, folder: str, run_time: datetime = ANAL
     return dashboard.export_dashboard(warehouse, scratch_folder(spark, "output"), run_time)
 
 
+def analysis_report(spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME) -> DataFrame:
+    """Write the marts, publish the dashboard's exports, and report the figures of the same analysis."""
+    warehouse = Warehouse.temporary(spark, folder)
+    marts.write_marts(warehouse, warehouse)
+    return dashboard.run_analysis(warehouse, scratch_folder(spark, "output"), run_time).report
+
+
 def strategy_briefing(spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME) -> DataFrame:
     """Write the analyst's categorised findings and team-building advice."""
-    dimension, scores = stored.creature_dimension(spark, folder), stored.type_scores(spark, folder)
-    facts = matched_usage(read_table(spark, folder, "usage_stats"), dimension)
-    return dashboard.export_briefing(facts, dimension, scores, scratch_folder(spark, "output"), run_time)
+    tables = read_table(spark, folder, "usage_stats"), stored.creature_dimension(spark, folder)
+    analysis = Analysis.of_usage(*tables, BRIEFING_MIN_MODEL_ROWS)
+    return dashboard.export_briefing(analysis, scratch_folder(spark, "output"), run_time)
 
 
 def full_refresh(spark: SparkSession, folder: str, run_time: datetime = ANALYSIS_TIME) -> DataFrame:

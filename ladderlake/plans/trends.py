@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ladderlake.ingest.reports import STORED
 from ladderlake.marts import trends
 from ladderlake.marts.facts import with_clean_keys
+from ladderlake.operators.joins import lookup_join
 from ladderlake.operators.merge import replace_rows
 from ladderlake.operators.scratch import materialize
 from ladderlake.plans.usage import merge_reports
@@ -37,6 +38,8 @@ def refresh_trends(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
     mentioned = stored.select("format_name", F.explode("rankings.creature_name").alias("creature_name"))
     series = materialize(with_clean_keys(mentioned).distinct(), "series")
 
-    means = trends.monthly_means(trends.leading_usage(warehouse.read("usage_stats")))
+    formats = series.select("format_name").distinct()
+    leading = lookup_join(trends.leading_usage(warehouse.read("usage_stats")), formats, ["format_name"], "left_semi")
+    means = trends.monthly_means(leading)
     new = trends.with_changes(trends.in_series(means, series))
     return trends.change_list(revise_trends(warehouse, trends.in_series(written, series), new))

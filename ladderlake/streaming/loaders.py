@@ -1,4 +1,10 @@
-"""The two loaders as streams, and a monitor of their success rates."""
+"""The two loaders as streams, and a monitor of their success rates.
+
+Each takes ``passed_over``: given a landed table's name, the rows that its stream can't deliver, such
+as files of no bytes. They join every batch, which does no harm, since a repeated fetch counts once.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,34 +13,60 @@ from pyspark.sql.streaming import StreamingQuery
 from ladderlake.functions.arithmetic import percent
 from ladderlake.ingest.documents import ACCEPTED, decode_documents
 from ladderlake.ingest.reports import IGNORED, STORED, parse_reports
+from ladderlake.operators.merge import insert_if_absent, replace_rows
+from ladderlake.operators.scratch import materialize
 from ladderlake.plans.catalog import merge_documents
 from ladderlake.plans.usage import merge_reports
 from ladderlake.sources.warehouse import Warehouse
 from ladderlake.streaming.runner import start_stream
 
+PassedOver = Callable[[str], DataFrame] | None
+
+_DAY = ["feed", "fetch_date"]
+
+
+def _completed(batch: DataFrame, table: str, passed_over: PassedOver) -> DataFrame:
+    return batch.unionByName(passed_over(table)) if passed_over else batch
+
 
 def follow_documents(
-    warehouse: Warehouse, documents: DataFrame, interval: str | None = None
+    warehouse: Warehouse, documents: DataFrame, interval: str | None = None, passed_over: PassedOver = None
 ) -> StreamingQuery:
     """Merge each batch of documents into the catalogue. An older one never undoes a newer."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        merge_documents(warehouse, batch)
+        merge_documents(warehouse, _completed(batch, "creature_docs", passed_over))
 
     return start_stream(documents, warehouse, "documents", merge, interval=interval)
 
 
-def follow_reports(warehouse: Warehouse, reports: DataFrame, interval: str | None = None) -> StreamingQuery:
+def follow_reports(
+    warehouse: Warehouse, reports: DataFrame, interval: str | None = None, passed_over: PassedOver = None
+) -> StreamingQuery:
     """Merge each batch of reports into the usage table. An older one never undoes a newer."""
 
     def merge(batch: DataFrame, _: int) -> None:
-        merge_reports(warehouse, batch)
+        merge_reports(warehouse, _completed(batch, "usage_reports", passed_over))
 
     return start_stream(reports, warehouse, "reports", merge, interval=interval)
 
 
-def load_rates(documents: DataFrame, reports: DataFrame) -> DataFrame:
-    """Attempts and successes per feed and day, counting each fetch once. Takes streams too."""
+def follow_corrections(
+    warehouse: Warehouse, reports: DataFrame, interval: str | None = None, passed_over: PassedOver = None
+) -> StreamingQuery:
+    """Do the work of :func:`follow_reports`, and keep ``report_corrections`` current too.
+
+    A late report takes its place among the others, so it may also change or remove later corrections.
+    """
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_reports(warehouse, _completed(batch, "usage_reports", passed_over), log_corrections=True)
+
+    return start_stream(reports, warehouse, "corrections", merge, interval=interval)
+
+
+def fetch_outcomes(documents: DataFrame, reports: DataFrame) -> DataFrame:
+    """Whether each delivery of either feed succeeded. Takes streams too."""
 
     def outcomes(judged: DataFrame, feed: str, number: str, text: str, success: str) -> DataFrame:
         return judged.select(
@@ -46,31 +78,43 @@ def load_rates(documents: DataFrame, reports: DataFrame) -> DataFrame:
         )
 
     attempted_reports = parse_reports(reports).where(F.col("verdict") != IGNORED)
+    return outcomes(decode_documents(documents), "documents", "fetch_id", "payload", ACCEPTED).unionByName(
+        outcomes(attempted_reports, "reports", "report_id", "report_text", STORED)
+    )
+
+
+def load_rates(outcomes: DataFrame) -> DataFrame:
+    """Attempts and successes per feed and day, given one outcome per fetch."""
     attempted, succeeded = F.count("*"), F.count_if("is_success")
-    return (
-        outcomes(decode_documents(documents), "documents", "fetch_id", "payload", ACCEPTED)
-        .unionByName(outcomes(attempted_reports, "reports", "report_id", "report_text", STORED))
-        .dropDuplicates(["feed", "fetch_number"])
-        .groupBy("feed", "fetch_date")
-        .agg(
-            attempted.alias("attempted"),
-            succeeded.alias("succeeded"),
-            F.count_if("is_absent").alias("absent"),
-            percent(succeeded, attempted).alias("success_percent"),
-        )
+    return outcomes.groupBy(_DAY).agg(
+        attempted.alias("attempted"),
+        succeeded.alias("succeeded"),
+        F.count_if("is_absent").alias("absent"),
+        percent(succeeded, attempted).alias("success_percent"),
     )
 
 
 def follow_load_rates(
-    warehouse: Warehouse, documents: DataFrame, reports: DataFrame, interval: str | None = None
+    warehouse: Warehouse,
+    documents: DataFrame,
+    reports: DataFrame,
+    interval: str | None = None,
+    passed_over: PassedOver = None,
 ) -> StreamingQuery:
     """Keep ``load_rates`` current.
 
-    A repeat may come at any distance, so the stream's state holds the number of every fetch.
+    A repeat may come at any distance, but it has the day of the original. So the stream keeps no
+    state: a batch is compared with the ``fetch_outcomes`` of its own days, and only those are counted anew.
     """
 
-    def publish(rates: DataFrame, _: int) -> None:
-        warehouse.publish({"load_rates": rates})
-
-    rates = load_rates(documents, reports)
-    return start_stream(rates, warehouse, "load_rates", publish, "complete", interval)
+    def count(batch: DataFrame, _: int) -> None:
+        if passed_over:
+            batch = batch.unionByName(fetch_outcomes(passed_over("creature_docs"), passed_over("usage_reports")))
+        arrived = materialize(batch, "outcomes", warehouse.spark)
+        days = warehouse.shards_touched({"fetch_outcomes": arrived})
+        known = warehouse.read_or_empty("fetch_outcomes", days["fetch_outcomes"])
+        outcomes = insert_if_absent(known, arrived, ["feed", "fetch_number"])
+        rates = replace_rows(warehouse.read_or_empty("load_rates"), load_rates(outcomes), _DAY)
+        warehouse.publish({"fetch_outcomes": outcomes, "load_rates": rates}, days)
+
+    return start_stream(fetch_outcomes(documents, reports), warehouse, "fetch_outcomes", count, interval=interval)

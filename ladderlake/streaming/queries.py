@@ -23,6 +23,13 @@ def stream_usage_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read("usage_stats").select(stored_id.alias("stored_id"), "*")
 
 
+def stream_report_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change that a report made to the figures of a name, format and month."""
+    warehouse = Warehouse.temporary(spark, folder)
+    loaders.follow_corrections(warehouse, stream_table(spark, folder, "usage_reports")).awaitTermination()
+    return warehouse.read_or_empty("report_corrections")
+
+
 def stream_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each creature after all documents, with the number of its type, stat and ability rows."""
     warehouse = Warehouse.temporary(spark, folder)

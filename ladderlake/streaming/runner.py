@@ -6,8 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ladderlake.operators.scratch import scratch_scope
+from ladderlake.session import defaults
 from ladderlake.sources.warehouse import Warehouse
 
+# State here never expires, so it must be able to outgrow memory.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 def start_stream(
     rows: DataFrame,
@@ -28,10 +36,6 @@ def start_stream(
             apply_batch(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .foreachBatch(apply_and_tidy)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = rows.writeStream.outputMode(mode).foreachBatch(apply_and_tidy).trigger(**trigger)
+    with defaults(rows.sparkSession, _STATE_STORE):
+        return writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
