@@ -2,6 +2,7 @@
 
 import json
 import logging
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,14 +16,16 @@ from ladderlake.plans.queries import weekly_usage_refresh
 from ladderlake.quality.gates import QualityGateError
 from ladderlake.quality.queries import catalog_quality_gate, usage_quality_gate, usage_revisions
 from ladderlake.schemas import CATALOG_TABLES, MART_TABLES, TABLES
+from ladderlake.sources import landing
 from ladderlake.sources.exports import current_edition, read_csv
-from ladderlake.sources.warehouse import Warehouse
+from ladderlake.sources.warehouse import BUCKETS_SETTING, Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     csv_records,
     document,
+    executed_plan,
     fetch,
     index_page,
     json_records,
@@ -240,10 +243,13 @@ def test_dashboard_exports_are_whole_ordered_and_replaced(spark, warehouse, expo
     assert kpis["total_creatures_tracked"] == str(warehouse.read("usage_facts").count())
     assert kpis["analysis_date"] == "2026-01-12"
     assert csv_records(output / "strategic_insights")[0]["insight_id"] == "0"
+    fixed = {path.name: tmp_path / "dashboard/current" / path.name for path in output.glob("*/")}
+    assert all(csv_records(path) == csv_records(output / name) != [] for name, path in fixed.items())
 
     without_marts = Warehouse(spark, tmp_path / "other")
     assert dashboard.export_dashboard(without_marts, str(tmp_path), RUN_TIME).isEmpty()
     assert not list(exported("dashboard").glob("*/"))
+    assert not any(map(csv_records, fixed.values()))
 
 
 def test_a_full_refresh_resumes_at_the_failed_stage(warehouse, exported, awkward, tmp_path, monkeypatch):
@@ -272,3 +278,43 @@ def test_a_named_query_reads_a_warehouse_and_saves_its_result(spark, run, wareho
     kpis = {name: figures for name, *figures in rows_of(spark.read.parquet(str(tmp_path / "kpis")))}
     assert kpis["total_creatures_tracked"] == [3, None]
     assert kpis["analysis_date"] == [None, "2027-03-04"]
+
+
+def test_empty_files_are_attempted_and_listed_as_rejected(spark, tmp_path):
+    (tmp_path / "1.json").write_text(json.dumps(document(1)))
+    (tmp_path / "2025-07").mkdir()
+    for name in ("2.json", "2025-07/a+b é%-1695.txt"):
+        (tmp_path / name).touch()
+    warehouse = Warehouse(spark, tmp_path / "_warehouse")
+    outcome = catalog.load_catalog(warehouse, landing.read_document_files(spark, str(tmp_path))).first()
+    assert (outcome.attempted, outcome.success_percent) == (2, 50)
+    assert rows_of(warehouse.read("rejected_documents")["requested_id", "verdict"]) == [(2, "undecodable")]
+    usage.merge_reports(warehouse, landing.read_report_files(spark, str(tmp_path)))
+    assert rows_of(warehouse.read("rejected_reports")["file_path", "verdict"]) == [(name, "empty")]
+
+
+def test_reloading_one_format_leaves_the_other_buckets_alone(spark, tmp_path, configured):
+    rows = [usage_row(n, "pip", 5, format_name=f"cup{n // 2}", month=f"2025-0{7 + n % 2}") for n in range(80)]
+    warehouse = Warehouse(spark, tmp_path)
+    configured({BUCKETS_SETTING: "4"})
+    warehouse.publish({"usage_stats": table(spark, "usage_stats", rows)})
+    before = set(warehouse.read("usage_stats").inputFiles())
+    configured({BUCKETS_SETTING: "7"})
+    usage.merge_reports(warehouse, table(spark, "usage_reports", [report(1, 0, {"Pip": 9}, "cup3")]))
+
+    after = warehouse.read("usage_stats")
+    assert (len(before), len(before & set(after.inputFiles()))) == (8, 7)
+    assert_same_rows(after["usage_id", "month_year"], [(row[0], row[5]) for row in rows])
+    assert rows_of(after.where("usage_percentage = 9").select("usage_id")) == [(6,)]
+    july = after.where("month_year = '2025-07'")
+    assert july.count() == 40
+    assert re.search(r"PartitionFilters: \[[^\]]*shard[^\]]*2025-07", executed_plan(july))
+
+
+def test_the_history_outlasts_loads_and_repeated_runs(warehouse, awkward):
+    documents = warehouse.read("creature_docs")
+    for landed in (documents.where("fetch_id % 2 = 0"), documents):
+        history = catalog.record_history(warehouse, landed)
+        catalog.merge_documents(warehouse, landed)
+    assert_matches_sql(history, "creature_history", awkward)
+    assert_same_rows(catalog.record_history(warehouse, documents), history)

@@ -11,13 +11,15 @@ from ladderlake.analytics.monthly import monthly_entries
 from ladderlake.cli import main
 from ladderlake.marts import queries as marts
 from ladderlake.model import features, forecast, insights, queries, training
+from ladderlake.model.analysis import Analysis
 from ladderlake.model.forest import UsageModel
-from ladderlake.plans.queries import strategy_briefing
+from ladderlake.plans.queries import analysis_report, strategy_briefing
 from ladderlake.schemas import STATS
 from ladderlake.sources.tables import read_table
 from tests.helpers import (
     assert_same_rows,
     csv_records,
+    json_records,
     rows_of,
     run_sql,
     table,
@@ -40,6 +42,11 @@ def predictions(trained):
     return trained.predictions().toPandas()
 
 
+@pytest.fixture(scope="module")
+def analysis(spark, sample, trained):
+    return Analysis.from_training(trained, marts.creature_dimension(spark, sample), marts.type_scores(spark, sample))
+
+
 def planted(folder, ranked, rows_each=6):
     """Forty creatures whose usage, where they are ranked, follows their speed alone."""
     numbers = range(1, 41)
@@ -205,6 +212,59 @@ def test_one_creature_is_enough_for_a_model_that_never_splits(spark, tmp_path):
     assert trained.predictions().where("predicted_usage BETWEEN 9 AND 11").count() == 9
 
 
+def test_five_rows_that_all_draw_the_test_side_still_train_a_model(spark, tmp_path):
+    rows = [usage_row(number, "pip", number) for number in (3, 5, 7, 10, 11)]
+    folder = write_tables(tmp_path, creatures=[(1, "pip")], usage_stats=rows)
+    assert features.model_rows(*facts_and_dimension(spark, folder)).where("split_name = 'train'").isEmpty()
+    metrics = queries.usage_model_metrics(spark, folder).first()
+    assert (metrics.model_rows, metrics.is_limited) == (5, False)
+    assert metrics.train_rows == queries.model_split(spark, folder).where("split_name = 'train'").count() > 0
+
+
+def test_the_report_repeats_each_analysis(sample, trained, analysis):
+    report = analysis.report().toArrow().to_pylist()[0]
+
+    def defined(name):
+        columns, rows = run_sql(name, sample)
+        return sorted((dict(zip(columns, row)) for row in rows), key=lambda row: row.get("place"))
+
+    def computed(frame):
+        return frame.toArrow().sort_by("place").to_pylist()
+
+    lists = {
+        "top_usage": defined("top_by_usage"),
+        "top_types": defined("top_types")[:8],
+        "type_mix": defined("top_type_mix")[:5],
+        "top_features": computed(trained.feature_importance())[:5],
+        "underrated": computed(trained.underrated()),
+    }
+    for name, rows in lists.items():
+        stated = report.pop(name)
+        assert stated == [{field: row[field] for field in stated[0]} for row in rows]
+    figures = defined("usage_distribution")[0] | defined("meta_health")[0] | defined("type_coverage")[0]
+    figures |= trained.metrics().first().asDict()
+    assert report == pytest.approx({name: figures[name] for name in report})
+
+
+def test_the_analysis_run_logs_and_publishes_its_report(spark, tmp_path, caplog):
+    tables = ["--source", planted(tmp_path / "source", range(1, 9)), "--target", f"{tmp_path}/w"]
+    assert main(["build-marts", *tables], spark) == 0
+    assert main(["analyse", *tables, "--output", str(tmp_path)], spark) == 0
+    (record,) = json_records(tmp_path / "dashboard/current/analysis_report")
+    assert (record["model_rows"], len(record["top_features"]), len(record["underrated"])) == (48, 5, 5)
+    assert f"Analysis, r2: {record['r2']}" in caplog.text
+
+
+def test_the_next_month_is_forecast_about_as_well_as_by_no_change(spark, larger_sample):
+    forecasts = queries.next_month_forecast(spark, larger_sample)
+    later = monthly_entries(table(spark, "usage_stats", run_sql("usage_upsert", larger_sample)[1]))
+    known = forecasts.join(later, forecasts.columns[:3])["previous_usage", "forecast_usage", "usage_percentage"]
+    known = known.toPandas().astype(float)
+    errors = known.sub(known.usage_percentage, axis=0).pow(2).mean()
+    assert len(known) >= 100
+    assert errors.previous_usage != errors.forecast_usage <= 1.25 * errors.previous_usage
+
+
 def test_a_split_by_name_keeps_each_name_on_one_side(spark, sample):
     rows = features.model_rows(*facts_and_dimension(spark, sample), split=features.Split(by_name=True))
     sides = rows.groupBy("creature_name").agg(F.collect_set("split_name").alias("sides"))
@@ -212,12 +272,12 @@ def test_a_split_by_name_keeps_each_name_on_one_side(spark, sample):
 
 
 def test_nothing_is_said_without_facts(spark, empty):
-    for query in (queries.strategic_insights, strategy_briefing, queries.usage_forecast):
+    for query in (queries.strategic_insights, strategy_briefing, analysis_report, queries.usage_forecast):
         assert query(spark, empty).isEmpty()
 
 
-def test_insights_state_the_analyses(spark, sample, trained):
-    lines = insights.strategic_insights(trained, marts.type_scores(spark, sample), datetime(2026, 1, 2))
+def test_insights_state_the_analyses(sample, trained, analysis):
+    lines = insights.strategic_insights(analysis, datetime(2026, 1, 2))
     topics = {line.topic: line for line in lines.orderBy("insight_id").collect()}
     _, _, _, leader, usage, _, viability = min(run_sql("top_by_usage", sample)[1])
     _, best_type, _, placings, _, score, _ = min(run_sql("top_types", sample)[1])

@@ -1,10 +1,15 @@
 """What keeps queries cheap at scale: pruned scans, few shuffles, and no copies for namesakes."""
 
 import re
+from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from ladderlake.cli import named_queries
+from ladderlake.plans.dashboard import export_dashboard
+from ladderlake.plans.marts import write_marts
+from ladderlake.sources.warehouse import Warehouse
 from tests.helpers import executed_plan, rows_of, usage_row, write_tables
 
 QUERIES = named_queries()
@@ -41,7 +46,7 @@ def test_number_of_shuffles(plan_of, name, shuffles):
     assert plan_of(name).count("- Exchange hashpartitioning") == shuffles
 
 
-@pytest.mark.parametrize("name", ["type_scores", "monthly_leaders", "approx_usage_cardinality"])
+@pytest.mark.parametrize("name", ["type_scores", "dashboard_kpis", "monthly_leaders", "approx_usage_cardinality"])
 def test_the_usage_table_is_scanned_once(plan_of, name):
     assert plan_of(name).count("usage_stats.parquet") == 1
 
@@ -70,3 +75,51 @@ def test_a_crowd_of_namesakes_is_counted_but_never_spelt_out(spark, tmp_path):
     for name in ("usage_distribution", "meta_health", "monthly_type_share", "seasonal_usage"):
         assert first(name, "fact_count") == size**2
     assert rows_of(QUERIES["top_type_mix"](spark, folder)) == [("fire", 20, 100, 1)]
+
+
+@pytest.mark.parametrize(
+    ("tables", "names"),
+    [
+        (["usage_stats"], ["model_split"]),
+        (["usage_stats", "creature_types"], ["dashboard_kpis", "type_coverage", "top_type_mix", "monthly_type_share"]),
+        (["usage_stats", "creature_stats"], ["usage_facts", "sorted_facts_csv", "tier_performance"]),
+        (["usage_stats", "creature_stats"], ["stats_usage_correlation", "stats_usage_grid"]),
+        (["team_compositions", "creature_types"], ["team_type_coverage"]),
+        (["team_compositions", "creature_stats"], ["team_archetypes"]),
+    ],
+)
+def test_queries_ask_only_for_the_tables_that_they_use(spark, sample, tmp_path, tables, names):
+    for table in ("creatures", *tables):
+        (tmp_path / f"{table}.parquet").symlink_to(Path(sample, f"{table}.parquet"))
+    assert not any(QUERIES[name](spark, str(tmp_path)).isEmpty() for name in names)
+
+
+@pytest.fixture
+def count_passes(spark, configured):
+    """How many stages of an action read exactly so many rows from files."""
+    # Otherwise a look at the first row would read all of a small table.
+    configured({"spark.sql.parquet.columnarReaderBatchSize": "100"})
+    context = spark.sparkContext._jsc.sc()
+
+    def count(action, rows):
+        first = context.dagScheduler().nextJobId()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+        stages = {stage for job in jobs for stage in job.stageIds}
+        kept = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+        return sum(context.statusStore().lastStageAttempt(stage).inputRecords() == rows for stage in kept)
+
+    return count
+
+
+def test_the_analysis_run_shares_its_passes_over_the_facts(spark, awkward, tmp_path, count_passes):
+    warehouse = Warehouse(spark, tmp_path / "warehouse", awkward)
+    write_marts(warehouse, warehouse)
+    facts = warehouse.count("usage_facts")
+    assert 0 < count_passes(lambda: export_dashboard(warehouse, str(tmp_path), datetime(2026, 1, 1)), facts) <= 6
+
+
+def test_the_insights_read_the_usage_table_twice(spark, awkward, count_passes):
+    usage = Warehouse(spark, awkward).count("usage_stats")
+    assert count_passes(lambda: QUERIES["strategic_insights"](spark, awkward).collect(), usage) == 2

@@ -1,6 +1,7 @@
 """Streams end where the batch jobs do, whatever the order, the batches, restarts and replays."""
 
 import json
+import os
 import random
 from pathlib import Path
 
@@ -92,6 +93,13 @@ def test_reports(rough_ride, awkward):
     assert len({key[0] for key in keys[2]}) == len(expected)
 
 
+def test_corrections(rough_ride, awkward):
+    warehouse = rough_ride(loaders.follow_corrections, "usage_reports")
+    assert_matches_sql(warehouse.read("report_corrections"), "stream_report_corrections", awkward)
+    merged = [row[1:] for row in run_sql("usage_upsert", awkward)[1]]
+    assert_same_rows(warehouse.read("usage_stats").drop("usage_id"), merged)
+
+
 def test_load_rates(rough_ride, awkward):
     warehouse = rough_ride(loaders.follow_load_rates, "creature_docs", "usage_reports")
     assert_matches_sql(warehouse.read("load_rates"), "stream_load_monitor", awkward)
@@ -160,3 +168,26 @@ def test_fetched_files_can_be_followed(spark, tmp_path):
     usage = warehouse.read("usage_stats").select("usage_id", "month_year")
     assert_same_rows(usage, [(1, "2025-07"), (2, "2025-08")])
     assert warehouse.read("creatures").count() == 2
+
+
+def test_a_report_that_is_fetched_again_corrects_the_table(spark, tmp_path):
+    landed, target = tmp_path / "landed", str(tmp_path / "warehouse")
+    _, _, path, text = report(1, 0, {"Pip": 5})
+    for week, content in enumerate([text, text.replace("| 5%", "| 9%"), ""], start=1):
+        file = landed / f"week-{week}" / path
+        file.parent.mkdir(parents=True)
+        file.write_text(content)
+        os.utime(file, (week, week))
+        assert main(["follow", "corrections", str(landed), "--target", target, "--fetched-files"], spark) == 0
+    assert main(["follow", "load-rates", str(landed), "--target", target, "--fetched-files"], spark) == 0
+
+    warehouse = Warehouse(spark, target)
+    assert rows_of(warehouse.read("usage_stats")["usage_id", "usage_percentage"]) == [(1, 9)]
+    assert rows_of(warehouse.read("report_corrections")["old_usage", "new_usage"]) == [(5, 9)]
+    assert rows_of(warehouse.read("rejected_reports")["file_path", "verdict"]) == [(path, "empty")]
+    assert rows_of(warehouse.read("load_rates")["attempted", "succeeded"]) == [(3, 2)]
+
+
+def test_following_a_table_that_is_not_there_fails(spark, tmp_path, caplog):
+    assert main(["follow", "trends", str(tmp_path), "--target", str(tmp_path)], spark) == 1
+    assert "There is no usage_stats.parquet to follow" in caplog.text
