@@ -25,7 +25,7 @@ from ladderlake.llm.arrays import (
     text_blocks,
     utf8_of,
 )
-from ladderlake.llm.columns import put_back, set_aside
+from ladderlake.llm.columns import or_empty, put_back, set_aside
 from ladderlake.llm.vocabulary import Vocabulary
 
 # A larger partition is indexed in several blocks. This much text takes about 200 MB to work on.
@@ -138,7 +138,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") ->
     def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from encode_batches(batches, vocabulary)
 
-    return documents.withColumn("token_ids", bpe_encode(text))
+    return documents.withColumn("token_ids", bpe_encode(or_empty(text)))
 
 
 def decode(documents: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids") -> DataFrame:
@@ -165,4 +165,4 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text")
             decoded = _decode_block(lists, vocabulary)
             yield pa.StructArray.from_arrays([lists, decoded], ["token_ids", "decoded"])
 
-    return put_back(set_aside(documents, both=bpe_round_trip(text)), "both.*")
+    return put_back(set_aside(documents, both=bpe_round_trip(or_empty(text))), "both.*")

@@ -11,8 +11,8 @@ _CHUNK = 512
 
 
 def or_empty(text: Column | str) -> Column:
-    """The text, with null as empty."""
-    return F.coalesce(text, F.lit(""))
+    """The text, with null as empty. A column of nothing but nulls may come in any type."""
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.functions.binding import once
 from ladderlake.llm.arrays import mix, places_in_runs, python_values, run_offsets, text_blocks, window_hashes
+from ladderlake.llm.columns import or_empty
 
 _POSITION = np.uint64(2**32 - 1)
 _EMPTY_CELL = "0000"
@@ -64,7 +65,7 @@ def fingerprint(text: Column | str, sketch: OrderMinHash = OrderMinHash()) -> Co
         for texts in text_blocks(batches, 4 << 20):
             yield pa.array([sketch.signature(one) for one in python_values(texts)], pa.string())
 
-    return order_min_hash(text)
+    return order_min_hash(or_empty(text))
 
 
 def with_fingerprints(

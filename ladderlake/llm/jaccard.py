@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.llm.columns import set_aside
+from ladderlake.llm.columns import or_empty, set_aside
 from ladderlake.llm.prefix_tree import Tile, similar_sets
 from ladderlake.llm.shingles import shared_shingles
 from ladderlake.operators.graph import connected_components
@@ -155,7 +155,7 @@ def jaccard_components(
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100.")
-    texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), or_empty(text).alias("text"))
     size, shared = F.col("n_shingles"), F.col("n_shared")
     may_link = F.col("doc_id").isNotNull() & (size > 0) & (100 * shared >= percent * size)
     digest = F.unhex(F.sha2(F.to_json(F.struct(size, "tokens")), 256))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ladderlake.llm.arrays import offsets_of
 from ladderlake.llm.bpe import encode_batches
+from ladderlake.llm.columns import or_empty
 from ladderlake.llm.vocabulary import Vocabulary
 from ladderlake.operators.joins import lookup_join
 from ladderlake.operators.scratch import materialize
@@ -68,7 +69,7 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be positive.")
-    texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), or_empty(text).alias("text"))
     encoded = materialize(_encoded(texts, vocabulary, end_id), "token-ids")
 
     totals = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("total"))

@@ -238,7 +238,7 @@ def masked(text: Column, spans: Column) -> Column:
 
 def _searched(documents: DataFrame, text: str, recognizers: Sequence[Recognizer], min_score: int) -> DataFrame:
     spans = personal_spans(F.col("text"), recognizers, min_score)
-    return with_computed(set_aside(documents, text=F.col(text)), "spans", spans)
+    return with_computed(set_aside(documents, text=F.col(text).cast("string")), "spans", spans)
 
 
 def find_personal_data(

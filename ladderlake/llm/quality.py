@@ -165,7 +165,7 @@ def _judged(rows: DataFrame, limits: QualityLimits) -> DataFrame:
 
 
 def _measured(documents: DataFrame, text: str, host: str) -> DataFrame:
-    rows = set_aside(documents, host=F.col(host))
+    rows = set_aside(documents, host=F.col(host).cast("string"))
     return with_computed(rows, "measures", text_measures(F.col("input")[text]))
 
 

@@ -62,7 +62,7 @@ def token_count(text: Column | str, vocabulary: Vocabulary) -> Column:
             counts = np.fromiter(map(counter.count, distinct), np.int64)
             yield pa.array(pieces.summed(np.where(pieces.special_ids < 0, counts, 1)))
 
-    return count_tokens(text)
+    return count_tokens(or_empty(text))
 
 
 def with_token_counts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
