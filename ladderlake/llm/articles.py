@@ -6,14 +6,18 @@ average, so a short article is found in the same place as a long one.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import dropwhile
 
-from ladderlake.llm.markup import PROSE_TAGS, TEXT, Element
+from ladderlake.llm.markup import HEADINGS, PROSE_TAGS, TEXT, Element
 from ladderlake.llm.wrappers import Term, digest
 
 # A slot with a greater share of its characters in links is a menu.
 _MENU_LINK_SHARE = 0.7
 
+# One part of a page outweighs another if it is this many times as heavy. A headline is worth as much.
+_OUTWEIGHS = 4
+
 
 @dataclass(slots=True)
 class _Match:
@@ -42,7 +46,7 @@ def _is_furniture(element: Element, page_length: int) -> bool:
     if element.hint != "suspect":
         return element.hint == "furniture"
     tags = {one.tag for one in _below(element)}
-    has_article = "h1" in tags and ("article" in tags or "p" in tags and 2 * _length(element) > page_length)
+    has_article = "h1" in tags and ("article" in tags or "p" in tags and 4 * _length(element) > page_length)
     return not (has_article or "main" in tags)
 
 
@@ -61,8 +65,8 @@ def _is_menu(slot: Term) -> bool:
 
 
 def _is_record(match: _Match) -> bool:
-    is_composite = any(child.element.tag != TEXT for child in match.children)
-    return match.term.repeated and is_composite and match.element.tag not in PROSE_TAGS - {"li"}
+    may_be_record = match.term.repeated and (match.element.tag == "li" or match.element.tag not in PROSE_TAGS)
+    return may_be_record and any(child.element.tag != TEXT for child in match.children)
 
 
 def _match(element: Element, term: Term | None, page_length: int) -> _Match:
@@ -90,26 +94,56 @@ def _outermost(match: _Match, tag: str) -> list[_Match]:
     return [found for child in match.children for found in _outermost(child, tag)]
 
 
+def _stands_alone(best: _Match, others: list[_Match]) -> bool:
+    """Whether the heaviest child of an element is the whole article, without its siblings."""
+    loose = sum(other.weight for other in others if other.element.tag in (TEXT, *PROSE_TAGS))
+    has_sequel = any(other.weight and other.term is best.term for other in others)
+    if best.element.tag in (TEXT, *PROSE_TAGS):
+        return False
+    if best.has_headline:
+        is_continued = has_sequel and best.element.tag == "section"
+        return _has_prose(best) and best.weight >= _OUTWEIGHS * loose and not is_continued
+    return not (loose or has_sequel or any(other.has_headline for other in others))
+
+
+def _has_prose(match: _Match) -> bool:
+    """Whether the wrapper expects running text here: repeated blocks, or far more than a headline."""
+    if match.element.tag in HEADINGS or not match.weight:
+        return False
+    headline = sum(child.weight for child in match.children if child.element.tag in HEADINGS)
+    return (
+        any(child.term.repeated and child.weight and not child.has_headline for child in match.children)
+        or 0 < _OUTWEIGHS * headline < match.weight
+        or any(map(_has_prose, match.children))
+    )
+
+
 def _narrowed(match: _Match) -> _Match:
     """Descend towards the heaviest prose, until that would leave some of the article behind."""
-    while True:
-        bodies = [child for child in match.children if child.weight and child.element.hint != "header"]
-        if not bodies:
-            return match
-        best = max(bodies, key=lambda child: child.weight * (4 if child.has_headline else 1))
-        others = [child for child in (match.children if match.element.tag else bodies) if child is not best]
-        loose = sum(child.weight for child in others if child.element.tag in (TEXT, *PROSE_TAGS))
-        if (
-            best.element.tag in PROSE_TAGS
-            or all(child.element.tag == TEXT for child in best.children)
-            or any(child.has_headline for child in others) and not best.has_headline
-            or any(child.weight and child.term is best.term for child in others)
-            or loose and not best.has_headline
-            or 4 * loose > best.weight
-            or 4 * best.weight < match.weight
-        ):
-            return match
-        match = best
+    bodies = [child for child in match.children if child.weight and child.element.hint != "header"]
+    best = max(bodies, key=lambda child: child.weight * (_OUTWEIGHS if child.has_headline else 1), default=None)
+    # Only the page's own header is no part of the article.
+    others = [child for child in (match.children if match.element.tag else bodies) if child is not best]
+    return _narrowed(best) if best and _stands_alone(best, others) else match
+
+
+def _is_thread(match: _Match) -> bool:
+    """Whether this holds only untitled records of several parts, such as an author and a remark."""
+    if _is_record(match):
+        tags = {child.element.tag for child in match.children}
+        is_mixed = len({child.element.label for child in match.children}) > 1
+        return match.element.tag == "article" or match.element.tag == "div" and is_mixed and not tags & HEADINGS
+    filled = [child for child in match.children if child.weight and child.element.tag not in HEADINGS]
+    awaits_records = any(term.repeated and term.label.startswith("div") for term in match.term.content or ())
+    return all(map(_is_thread, filled)) if filled else awaits_records
+
+
+def _without_comments(region: _Match) -> _Match:
+    """Threads that trail the running text are comments, whatever their names."""
+    body = list(dropwhile(lambda child: not child.weight or _is_thread(child), reversed(region.children)))
+    article = replace(region, children=body[::-1], weight=sum(child.weight for child in body))
+    rest = [child for child in region.children[len(body) :] if not _is_thread(child)]
+    return replace(article, children=article.children + rest) if _has_prose(article) else region
 
 
 def _region(page: _Match) -> _Match:
@@ -127,16 +161,20 @@ def _region(page: _Match) -> _Match:
 def _blocks(match: _Match, in_article: bool) -> Iterator[str]:
     element = match.element
     in_article |= element.tag == "article"
-    # Plain running text stays even if all pages agree on it, or it is all links.
-    is_plain = element.label in PROSE_TAGS | {"td", "th"} if in_article else element.label in ("p", "h1")
+    # Plain running text stays even if all pages agree on it; in a marked article, even if it is all links.
+    is_plain = element.label in (*PROSE_TAGS, "td:text", "th") if in_article else element.label in ("p", "h1")
     for child in match.children:
-        if child.element.tag != TEXT:
-            if element.tag or child.element.hint != "header":
+        block = child.element
+        if block.tag != TEXT:
+            if element.tag or block.hint != "header":
                 yield from _blocks(child, in_article)
-        elif child.weight or is_plain or element.tag == "h1" and match.has_headline:
-            yield child.element.text
+        elif (child.weight or is_plain) and (in_article or block.link_chars <= _MENU_LINK_SHARE * len(block.text)):
+            yield block.text
+        elif element.tag == "h1" and match.has_headline:
+            yield block.text
 
 
 def article_text(page: Element, wrapper: Term | None) -> str:
     """The article's blocks in page order, with an empty line between them."""
-    return "\n\n".join(_blocks(_region(_match(page, wrapper, _length(page))), False))
+    region = _region(_match(page, wrapper, _length(page)))
+    return "\n\n".join(_blocks(_without_comments(region), False))

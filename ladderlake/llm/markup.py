@@ -24,7 +24,8 @@ _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 
 # The HTML elements that end a block of text: those that make up running text, those that only
 # group others, and those that are never part of an article.
-PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption caption".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE_TAGS = HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaption caption".split())
 _GROUPING_TAGS = frozenset(
     "div section article main header hgroup address center details summary fieldset form hr "
     "table thead tbody tfoot tr td th".split()
@@ -71,14 +72,23 @@ class Element:
     text: str = ""
     link_chars: int = 0
 
+    def add(self, child: "Element") -> None:
+        """Boxes and cells without a name are told apart by what they start with."""
+        if self.label in ("div", "td"):
+            self.label += f":{child.tag.lstrip('#')}"
+        self.children.append(child)
+
 
 def _element(tag: str, source: str) -> Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     names = f"{values.get('class', '')} {values.get('role', '')}"
     # A heading's id repeats its words, which say nothing about the layout.
-    if tag == "p" or tag not in PROSE_TAGS or tag in ("ul", "ol"):
+    if tag not in HEADINGS:
         names += f" {values.get('id', '')}"
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
+    first_name = "".join(names.split()[:1])
+    # An article's further classes list its topics and settings.
+    telling = first_name if tag == "article" else names
+    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if is_hidden or tag in _FURNITURE_TAGS or tag in _MUTE_TAGS:
         hint = "furniture"
@@ -86,7 +96,7 @@ def _element(tag: str, source: str) -> Element:
         hint = "suspect"
     else:
         hint = "header" if tag == "header" or "header" in words and tag in _GROUPING_TAGS else ""
-    name = re.sub("[0-9]+", "", "".join(names.split()[:1]))
+    name = re.sub("[0-9]+", "", first_name)
     return Element("main" if values.get("role") == "main" else tag, f"{tag}.{name}" if name else tag, hint)
 
 
@@ -101,17 +111,19 @@ class _Reader:
         self._mute_depth = 0
         self._parts: list[str] = []
         self._in_link, self._link_chars = False, 0
+        self._at_line_start = False
 
     def text(self, source: str) -> None:
         if not self._mute:
             text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", source)) if "&" in source else source
             self._parts.append(text)
             self._link_chars += self._in_link * len(text)
+            self._at_line_start &= text.isspace()
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             block = Element(TEXT, TEXT, text=text, link_chars=min(self._link_chars, len(text)))
-            self._open[-1][1].children.append(block)
+            self._open[-1][1].add(block)
         self._parts, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -123,13 +135,20 @@ class _Reader:
         elif tag in _BLOCK_TAGS:
             self._start_block(tag, attributes)
         elif tag == "br":
-            self.text(" ")
+            self._break_line()
         elif tag not in _EMPTY_TAGS and not (tag in _MUTE_TAGS and attributes.endswith("/")):
             if _element(tag, attributes).hint:
                 self._mute, self._mute_depth = [tag], len(self._open)
             elif tag == "a":
                 self._in_link = "href" in attributes.lower()
 
+    def _break_line(self) -> None:
+        """One line break is white space, but an empty line ends the block."""
+        if self._at_line_start:
+            self.end_block()
+        self._parts.append(" ")
+        self._at_line_start = True
+
     def _start_block(self, tag: str, attributes: str) -> None:
         self._mute = []
         self.end_block()
@@ -138,7 +157,7 @@ class _Reader:
         if tag not in _EMPTY_TAGS:
             element, parent = _element(tag, attributes), self._open[-1][1]
             if len(self._open) <= _MAX_DEPTH:
-                parent.children.append(element)
+                parent.add(element)
             elif not element.hint:
                 element = parent
             self._push(tag, element)

@@ -79,9 +79,10 @@ def test_cycles_orphans_repeats_ties_and_nulls(spark):
 
 
 def test_flat_turns_keep_repeats_and_put_null_turns_last(spark):
-    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "a"), (1, 5, "user", "a"), (1, 2, None, None)]
+    rows = [(1, None, "user", "last"), (1, 5, "user", "b"), *[(1, 5, "user", "a")] * 2, (1, 2, None, None)]
     messages = in_order(thread_turns(spark.createDataFrame(rows, TURNS)), "message_id")
-    assert [(one["parent_id"], one["text"]) for one in messages] == [(None, ""), (1, "a"), (2, "a"), (3, "b"), (4, "last")]
+    assert [one["text"] for one in messages] == ["", "a", "a", "b", "last"]
+    assert [one["parent_id"] for one in messages] == [None, 1, 2, 3, 4]
 
 
 def test_an_empty_table(spark):

@@ -14,7 +14,7 @@ from ladderlake.llm.queries import page_texts
 from ladderlake.llm.wrappers import Term
 from tests.llm.corpora import documents, in_order, jumbles, prose
 
-# Three layouts: one marked up by tags, one by telling names, and one by nothing but its structure.
+# One layout is marked up by tags, one by telling names, and the others by nothing but their structure.
 LAYOUTS = {
     "tags": """<!doctype html><html><head><title>{title}</title></head><body><header><h1>The Site</h1>
         <nav>{menu}</nav></header><main><article><header><h1>{title}</h1></header>{body}<aside>{advert}</aside>
@@ -26,7 +26,14 @@ LAYOUTS = {
         <div class="comment-list">{comments}</div></div></form>""",
     "bare": """<div class="k"><div class="q">The Site, where all is told</div><div class="m">{menu}</div>
         <div class="w"><div class="t"><h1>{title}</h1></div><div class="b">{body}<div class="s">Tell a friend</div>
-        </div></div><div class="c">{comments}</div><div class="z"><p>{advert}</p></div><div>All rights kept</div></div>""",
+        </div></div><div class="c">{comments}</div><div class="z"><p>{advert}</p></div>
+        <div>All rights kept</div></div>""",
+    "cells": """<table><tr><td>The Site<tr><td><ul>{menu}</ul><td><h1>{title}</h1>{lines}<td><p>{advert}
+        <tr><td>{comments}</table>""",
+    "boxes": """<div><div><ul>{menu}</ul></div><div>{advert}</div><div><h1>{title}</h1>{body}
+        <div><h3>{number} remarks</h3>{comments}</div></div><div><p>{advert}</p></div></div>""",
+    "untitled": """<div class="a">{menu}</div><div class="b"><div class="c"><div>{title}</div>{boxes}</div>
+        <div class="d">{advert}</div></div><div class="e">{comments}</div>""",
 }
 
 
@@ -37,9 +44,11 @@ def page(layout, number):
         number=number,
         title=blocks[0],
         body="".join(f"<p>{block}</p>" for block in blocks[1:]),
+        boxes="".join(f"<div>{block}</div>" for block in blocks[1:]),
+        lines="<br> <br/>".join(blocks[1:]),
         menu="".join(f'<li><a href="/{word}">{word}</a>' for word in prose(number, 30).split()),
         advert=prose(-number, 12),
-        comments="".join(f'<div class="r"><p>{prose(at + number, 25)}</p></div>' for at in range(number % 9)),
+        comments="".join(f'<div class="r">{at}<p>{prose(at + number, 25)}</div>' for at in range(number % 9)),
     )
     return html, "\n\n".join(blocks)
 
@@ -58,7 +67,7 @@ def test_mismatches_become_options_repeats_and_slots():
         "<div>Menu</div><h1>C</h1><ul><li>d</ul><h2>e</h2><p>f<h2>g</h2><p>h",
     )
     assert wrapper.expression() == (
-        "<div>#fixed</div><h1>#slot</h1>(<pre>#slot</pre>)?<ul>(<li>#slot</li>)+</ul>"
+        "<div:text>#fixed</div:text><h1>#slot</h1>(<pre>#slot</pre>)?<ul>(<li>#slot</li>)+</ul>"
         "((<h2>#slot</h2>)?(<p>#slot</p>)?)+"
     )
     assert Term.from_json(wrapper.to_json()) == wrapper
@@ -78,7 +87,7 @@ def test_a_wrapper_matches_every_page_that_it_was_inferred_from(seed):
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
-def test_three_layouts_in_any_partitioning(spark, many_partitions, partitions):
+def test_all_layouts_in_any_partitioning(spark, many_partitions, partitions):
     cases = [(f"http://{layout}.example/{number}", *page(layout, number)) for layout in LAYOUTS for number in range(20)]
     Random(1).shuffle(cases)
     urls, pages, articles = zip(*cases)
