@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ladderlake.analytics import composition, distribution, summaries
+from ladderlake.analytics import composition, distribution, summaries, strength
 from ladderlake.functions import arithmetic, dates, scores, text
 from ladderlake.marts import star
 from ladderlake.marts.dimension import creature_dimension
@@ -162,7 +162,7 @@ def test_a_constant_measure_gets_a_unit_range_and_no_correlation(spark, dimensio
     facts = clean_usage(table(spark, "usage_stats", rows))
     filled = distribution.fact_histograms(facts).where("measure = 'usage' AND fact_count > 0")
     assert rows_of(filled.select("bin_number", "lower_edge", "fact_count")) == [(16, 2.1, 2)]
-    assert rows_of(composition.stats_usage_correlation(facts, dimension)) == [(2, None)]
+    assert rows_of(strength.stats_usage_correlation(facts, dimension)) == [(2, None)]
 
 
 def test_an_unmatched_name_can_push_coverage_past_100(spark, dimension):

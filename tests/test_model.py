@@ -150,7 +150,7 @@ def test_a_saved_model_predicts_as_before(spark, trained, tmp_path):
     trained.model.save(str(tmp_path))
     loaded = UsageModel.load(spark, str(tmp_path))
     columns = ["creature_id", "predicted_usage"]
-    assert loaded.forest.getNumTrees == 100
+    assert len(loaded.forest.trees) == 100
     assert_same_rows(*(m.predict(trained.examples)[columns] for m in (loaded, trained.model)))
 
 
