@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ladderlake.analytics import composition, distribution, summaries, strength
+from ladderlake.analytics import composition, distribution, strength, summaries
 from ladderlake.functions import arithmetic, dates, scores, text
 from ladderlake.marts import star
 from ladderlake.marts.dimension import creature_dimension
