@@ -2,133 +2,29 @@
 
 1. Documents that share too little of their set with anyone drop out. The others collapse into classes
    of equal size and equal shared tokens, which takes care of copies and of many near copies.
-2. Two similar classes have a token in common among their rarest few, their prefix. The first class with
-   a token in its prefix leads that token, and a class joins the group of each of its leaders.
-3. Groups are cut into tiles of bounded size, and each pair of tiles is joined through a prefix tree.
-   A task returns counts and a spanning forest, never its pairs.
-4. Connected components tie the forests together.
+2. Classes that may be similar meet in tiles, which are joined through prefix trees.
+3. Connected components tie the tiles' results together.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.llm.columns import or_empty, set_aside
-from ladderlake.llm.prefix_tree import Tile, similar_sets
 from ladderlake.llm.shingles import shared_shingles
-from ladderlake.operators.graph import connected_components
+from ladderlake.llm.tiles import TILE_TOKENS, TileJoin, components_of
 from ladderlake.operators.joins import lookup_join, skew_join
 from ladderlake.operators.scratch import materialize
 
-# Tiles hold about this many tokens, which keeps a task below 200 MB.
-_TILE_TOKENS = 500_000
 
-# Every class counts as at least so many tokens, which bounds the classes in a tile too.
-_LEAST_TOKENS = 200
-
-# Outweighs any overlap.
-_VETO = -(2**32)
-
-_FOREST = "row long, doc_id long, n_partners long, root_row long, root_doc_id long"
-
-
-def _prefix(percent: int) -> Column:
-    """The tokens from which on enough weight remains to reach the threshold."""
-
-    def state(rest: Column, taken: Column) -> Column:
-        return F.struct(rest.alias("rest"), taken.alias("taken"))
-
-    def take(so_far: Column, weight: Column) -> Column:
-        enough = 100 * so_far["rest"] >= percent * F.col("n_shingles")
-        return state(so_far["rest"] - weight, so_far["taken"] + enough.cast("int"))
-
-    return F.slice("tokens", 1, F.aggregate("weights", state(F.col("n_shared"), F.lit(0)), take)["taken"])
-
-
-def _groups(classes: DataFrame, percent: int, tile_tokens: int) -> DataFrame:
-    """Each class's ``groups``: its leaders in ascending order, and into how many tiles their groups are cut."""
-    load = F.greatest(F.size("tokens"), F.lit(_LEAST_TOKENS)).alias("load")
-    prefixes = classes.select("row", load, _prefix(percent).alias("prefix"))
-    prefixes = prefixes.select("row", "load", F.explode("prefix").alias("token"))
-    leaders = prefixes.groupBy("token").agg(F.min("row").alias("leader"), F.count("*").alias("holders"))
-    members = skew_join(prefixes, leaders.where("holders > 1"), ["token"]).select("row", "load", "leader")
-    members = materialize(members.distinct(), "group-members")
-    tiles = members.groupBy("leader").agg(
-        F.least(F.ceil(F.sum("load") / tile_tokens), F.count("*")).alias("tiles")
-    )
-    group = F.struct("leader", F.coalesce("tiles", F.lit(1)).alias("tiles"))
-    sized = lookup_join(members, tiles.where("tiles > 1"), ["leader"])
-    return sized.groupBy("row").agg(F.sort_array(F.collect_list(group)).alias("groups"))
-
-
-def _tile_pairs(classes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Send each class to every pair of tiles that includes its own, in each of its groups.
-
-    Two classes may meet in several groups. Their lower leaders go first, as tokens that veto a
-    link, so that only the lowest common leader counts it, and the others prune it at once.
-    """
-    members = classes.join(groups, "row").select("*", F.posexplode("groups").alias("place", "group"))
-    own, other = F.pmod(F.xxhash64("row"), F.col("group.tiles")), F.col("other")
-    return members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("group.tiles") - 1))).select(
-        "group.leader",
-        F.least(own, other).alias("stored_tile"),
-        F.greatest(own, other).alias("probing_tile"),
-        (own > other).alias("is_probe"),
-        *["row", "doc_id", "copies", "n_shingles", "n_shared"],
-        F.concat(F.slice("groups.leader", 1, F.col("place")), "tokens").alias("tokens"),
-        F.concat(F.array_repeat(F.lit(_VETO), F.col("place")), "weights").alias("weights"),
-    )
-
-
-def _link_tiles(rows: pa.Table, percent: int) -> pa.Table:
-    """For each linked class: how many documents it links with here, and the least class it reaches."""
-    rows = rows.sort_by("is_probe")
-    if rows["stored_tile"][0] == rows["probing_tile"][0]:
-        first_probe = 0
-        stored = probes = Tile(rows)
-    else:
-        first_probe = len(rows) - pc.sum(rows["is_probe"]).as_py()
-        stored, probes = Tile(rows[:first_probe]), Tile(rows[first_probe:])
-
-    row, doc_id, copies = (rows[name].to_numpy() for name in ("row", "doc_id", "copies"))
-    by_id = np.lexsort((row, doc_id))
-    n_partners, label = np.zeros(len(rows), np.int64), np.argsort(by_id)
-    for member, partners in similar_sets(stored, probes, percent):
-        partners = partners + first_probe
-        n_partners[member] += copies[partners].sum()
-        n_partners[partners] += copies[member]
-        is_united = np.zeros(len(rows), bool)
-        is_united[label[partners]] = is_united[label[member]] = True
-        label[is_united[label]] = is_united.argmax()
-    root = by_id[label]
-    forest = {"row": row, "doc_id": doc_id, "n_partners": n_partners}
-    forest |= {"root_row": row[root], "root_doc_id": doc_id[root]}
-    return pa.table({name: values[n_partners > 0] for name, values in forest.items()})
-
-
-def _linked_classes(classes: DataFrame, percent: int, tile_tokens: int) -> DataFrame:
+def _linked_classes(classes: DataFrame, forest: DataFrame, percent: int) -> DataFrame:
     """``n_links`` and ``component_id`` for the documents of each class that has any link."""
-
-    def link(rows: pa.Table) -> pa.Table:
-        return _link_tiles(rows, percent)
-
-    pairs = _tile_pairs(classes, _groups(classes, percent, tile_tokens))
-    forest = pairs.groupBy("leader", "stored_tile", "probing_tile").applyInArrow(link, _FOREST)
-    forest = materialize(forest, "forest")
-    edges = forest.where("row != root_row").selectExpr(
-        "0 AS graph", "struct(doc_id, row) AS a", "struct(root_doc_id AS doc_id, root_row AS row) AS b"
-    )
-    components = connected_components(edges).selectExpr("node.row", "component.doc_id")
-
     # Two documents of a class have all their shared shingles in common, and no others.
     alike = 100 * F.col("n_shared") >= percent * (2 * F.col("n_shingles") - F.col("n_shared"))
     within = F.when(alike, F.col("copies") - 1).alias("n_partners")
     findings = (
         classes.select("row", "class", "doc_id", within)
         .unionByName(forest.select("row", "n_partners"), allowMissingColumns=True)
-        .unionByName(components, allowMissingColumns=True)
+        .unionByName(components_of(forest).select("row", "component.doc_id"), allowMissingColumns=True)
     )
     linked = findings.groupBy("row").agg(
         F.max("class").alias("class"), F.min("doc_id").alias("component_id"), F.sum("n_partners").alias("n_links")
@@ -142,7 +38,8 @@ def jaccard_components(
     percent: int = 75,
     doc_id: str = "doc_id",
     text: str = "text",
-    tile_tokens: int = _TILE_TOKENS,
+    count_links: bool = True,
+    tile_tokens: int = TILE_TOKENS,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``. Runs Spark jobs.
 
@@ -150,6 +47,9 @@ def jaccard_components(
     ``width`` words, or all of fewer words as one; they are compared by 64-bit hashes. Two rows link if
     their sets' Jaccard similarity is ``percent`` or more. A component is named after its least id.
 
+    Counting the links in a crowd of near copies that all differ takes quadratic work. Without
+    ``count_links``, that column is left out, and such a crowd costs linear work for the same components.
+
     A text that is null or has no words links with nothing. Nor does a row without an id, whose
     component is null. A repeated row is a copy like any other. Other columns are ignored.
     """
@@ -169,9 +69,11 @@ def jaccard_components(
         *[F.min(name).alias(name) for name in ("row", "doc_id")],
         *[F.first(name).alias(name) for name in ("n_shingles", "n_shared", "tokens", "weights")],
     )
-    linked = _linked_classes(materialize(classes, "classes"), percent, tile_tokens)
+    classes, join = materialize(classes, "classes"), TileJoin(percent, tile_tokens)
+    forest = join.all_links(classes) if count_links else join.spanning_links(classes)
+    linked = _linked_classes(classes, forest, percent)
     loners = sets.where(F.col("class").isNull())
-    return (
+    result = (
         skew_join(candidates, linked, ["class"], "left")
         .unionByName(loners, allowMissingColumns=True)
         .select(
@@ -181,6 +83,7 @@ def jaccard_components(
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -190,7 +93,7 @@ def drop_near_duplicates(
 
     Rows without an id all stay. Of rows with the same id and text, one does.
     """
-    components = jaccard_components(documents, width, percent, doc_id, text)
+    components = jaccard_components(documents, width, percent, doc_id, text, count_links=False)
     verdicts = components.groupBy("doc_id").agg(
         F.max(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows")
     )

@@ -95,6 +95,19 @@ def test_components_and_link_counts(spark, many_partitions, width, percent, tile
     assert tuples(result) == all_pairs(texts, width, percent)
 
 
+def test_components_alone_lose_no_link_between_tiles(spark):
+    base = prose(3, 60).split()
+    # A crowd, texts that share most of its words without resembling it, and thin chains.
+    texts = [" ".join(base[:a] + base[a + 1 : b] + base[b + 1 :]) for a in range(0, 9) for b in range(50, 60)]
+    for number in range(25):
+        strange = [prose(f"{number % 5}.{at}", 1) if at % 20 == 10 else word for at, word in enumerate(base)]
+        texts += [" ".join([*strange, prose(number // 5, 25), *[prose(number, 1)] * more]) for more in (0, 1)]
+    texts += drifting_copies(1, 100, 30)
+    Random(0).shuffle(texts)
+    result = jaccard_components(documents(spark, texts), count_links=False, tile_tokens=800)
+    assert tuples(result) == [row[:3] for row in all_pairs(texts)]
+
+
 def test_the_threshold_long_texts_and_odd_ids_by_hand(spark):
     long = prose(1, 100_004)
     rows = [
