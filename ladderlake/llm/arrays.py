@@ -78,4 +78,6 @@ def text_blocks(batches: Iterable[pa.Array], max_bytes: int) -> Iterator[pa.Stri
     """A task's texts in blocks that bound its memory, with null as empty."""
     for texts in batches:
         for block in bounded_slices(pc.binary_length(texts), max_bytes):
+            # Arrow would keep what earlier blocks and tasks have freed, where NumPy can't reuse it.
+            pa.default_memory_pool().release_unused()
             yield texts[block].fill_null("").cast(pa.string())

@@ -28,9 +28,10 @@ from ladderlake.llm.arrays import (
 from ladderlake.llm.columns import or_empty, put_back, set_aside
 from ladderlake.llm.vocabulary import Vocabulary
 
-# A larger partition is indexed in several blocks. This much text takes about 200 MB to work on.
+# A larger partition is indexed in several blocks. This much text takes about 100 MB to work on.
 _BLOCK_BYTES = 12 << 20
 
+_ENTERED_AT_ONCE = 1 << 17
 _NONE = -1
 
 
@@ -41,14 +42,15 @@ class PairIndex:
     """
 
     def __init__(self, symbols: np.ndarray, merges: np.ndarray):
-        self._symbols, self._merges = symbols, merges
-        self._pairs = Index(self._keys(merges[:, 0], merges[:, 1]))
+        self._merges, self._pairs = merges, Index(self._keys(merges[:, 0], merges[:, 1]))
         everywhere = np.arange(len(symbols), dtype=np.int32)
-        self._before, self._after = everywhere - 1, everywhere + 1
-        self._rank_at = np.full_like(symbols, _NONE)
+        # Positions are visited at random, so all that is known of one lies side by side in memory.
+        records = np.stack([symbols, everywhere - 1, everywhere + 1, np.full_like(symbols, _NONE)], axis=1)
+        self._symbols, self._before, self._after, self._rank_at = records.T
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active_ranks: list[int] = []
-        self._enter(everywhere[:-1])
+        for stretch in np.array_split(everywhere[:-1], len(symbols) // _ENTERED_AT_ONCE + 1):
+            self._enter(stretch)
 
     @staticmethod
     def _keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -73,8 +75,8 @@ class PairIndex:
         runs = np.cumsum(self._before[positions] != np.roll(positions, 1))
         return positions[places_in_runs(run_offsets(runs)) % 2 == 0]
 
-    def merge_all(self) -> None:
-        """Apply every rank that occurs, in place."""
+    def merge_all(self) -> np.ndarray:
+        """Apply every rank that occurs, and return the symbols."""
         while self._active_ranks:
             rank = heappop(self._active_ranks)
             left, right, merged = self._merges[rank].tolist()
@@ -87,11 +89,12 @@ class PairIndex:
             gone = self._after[at]
             self._symbols[at] = merged
             self._symbols[gone] = self._rank_at[gone] = _NONE
-            self._after[at] = self._after[gone]
-            self._before[self._after[at]] = at
+            self._after[at] = following = self._after[gone]
+            self._before[following] = at
             # A neighbour that still has this rank was merged just now, and is among ``at`` already.
             neighbours = self._before[at]
             self._enter(np.concatenate([at, neighbours[self._rank_at[neighbours] != rank]]))
+        return self._symbols
 
 
 def _encode_block(texts: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:
@@ -104,7 +107,7 @@ def _encode_block(texts: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray
     symbols[last[is_special]] = pieces.special_ids[is_special]
 
     symbols, offsets = np.insert(symbols, offsets, _NONE), offsets + np.arange(len(offsets))
-    PairIndex(symbols, vocabulary.merges).merge_all()
+    symbols = PairIndex(symbols, vocabulary.merges).merge_all()
     left = np.flatnonzero(symbols != _NONE)
     return pieces.concatenated(lists_of(symbols[left], np.searchsorted(left, offsets)))
 

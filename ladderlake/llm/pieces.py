@@ -1,6 +1,6 @@
 """Splitting texts into the pieces that byte-pair merging works on, each distinct piece once.
 
-Most words of a block of text are repeats. So the texts are first cut into chunks, at white space
+Most words of a block of text are repeats. So the texts are first cut into chunks, at places
 that no piece can span, and only the distinct chunks are normalized and split.
 """
 
@@ -72,10 +72,12 @@ class Pieces:
 
 
 def _chunks(texts: pa.StringArray, starts_word: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut before each space or line feed that a word of the same text follows. No byte is copied."""
+    """Cut before white space that a word of the same text follows, and before a word's stop or comma."""
     data, offsets = utf8_of(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = ((data[:-1] == 32) | (data[:-1] == 10)) & starts_word[data[1:]]
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
     is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
@@ -118,25 +120,35 @@ class Splitter:
     def split(self, texts: pa.StringArray) -> Pieces:
         """The pieces of a block of texts, none of which is null."""
         chunks, text_offsets = _chunks(texts, self._starts_word)
+        is_plain = self._are_plain(chunks.dictionary)
+        is_word, words = self._single_words(chunks.dictionary, is_plain)
         pieces, offsets = [], [0]
         find_all, is_bare = self._pattern.findall, self._is_bare
-        for chunk, is_plain in zip(python_values(chunks.dictionary), self._are_plain(chunks.dictionary)):
-            pieces += find_all(chunk.lower() if is_bare else chunk) if is_plain else self._split_any(chunk)
+        for chunk, plain in zip(python_values(chunks.dictionary.filter(~is_word)), is_plain[~is_word].tolist()):
+            pieces += find_all(chunk.lower() if is_bare else chunk) if plain else self._split_any(chunk)
             offsets.append(len(pieces))
-        coded = pa.array(pieces, pa.string()).dictionary_encode()
+        coded = pa.concat_arrays([words, pa.array(pieces, pa.string())]).dictionary_encode()
+        words_first = lists_of(coded.indices, np.append(np.arange(len(words)), np.add(offsets, len(words))))
+        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
         special = pc.index_in(coded.dictionary, pa.array(list(self.special_ids), pa.string()))
         return Pieces(
             lists_of(chunks.indices, text_offsets),
-            lists_of(coded.indices, np.array(offsets)),
+            words_first.take(places),
             coded.dictionary,
             pa.array(self.special_ids.values(), pa.int32()).take(special).fill_null(-1).to_numpy(),
         )
 
-    def _are_plain(self, chunks: pa.StringArray) -> list[bool]:
-        """Below U+0300 nothing composes, and all versions of Unicode agree on classes and case."""
+    def _are_plain(self, chunks: pa.StringArray) -> np.ndarray:
+        """Below U+0300 nothing composes, and but for U+0130 all Unicode tables agree on classes and case."""
         first_letters = [rf"\x{{{ord(token[0]):x}}}" for token in self.special_ids]
-        unusual = pc.match_substring_regex(chunks, "|".join([r"[^\x00-\x{2FF}]", *first_letters]))
-        return (~python_values(unusual)).tolist()
+        unusual = "|".join([r"[^\x00-\x{12F}\x{131}-\x{2FF}]", *first_letters])
+        return ~python_values(pc.match_substring_regex(chunks, unusual))
+
+    def _single_words(self, chunks: pa.StringArray, is_plain: np.ndarray) -> tuple[np.ndarray, pa.StringArray]:
+        """Which chunks are just letters, perhaps after a space, and their pieces. These need no pattern."""
+        letters = pc.ascii_ltrim(chunks, " ")
+        is_word = is_plain & python_values(pc.and_not(pc.utf8_is_alpha(letters), pc.starts_with(chunks, "  ")))
+        return is_word, pc.utf8_lower(letters.filter(is_word)) if self._is_bare else chunks.filter(is_word)
 
     def _split_any(self, chunk: str) -> list[str]:
         """Slower, by the tokenizer's own Unicode tables."""
