@@ -1,4 +1,7 @@
-"""Turning trees of replies into formatted conversations with a loss mask. Built-in functions only."""
+"""Turning trees of replies into formatted conversations with a loss mask. Built-in functions only.
+
+Branches are enumerated and ranked on ids and scores alone. Texts are read only to fill the chosen ones.
+"""
 
 from dataclasses import dataclass
 from operator import add
@@ -93,42 +96,16 @@ class ChatTemplate:
         return self.unescape(F.array_join(excerpts(formatted, loss_spans), ""))
 
 
-def thread_turns(turns: DataFrame) -> DataFrame:
-    """Make flat conversations (``conv_id``, ``turn``, ``role``, ``text``) into trees of one branch.
-
-    Every row is a message that replies to the one before, so a repeated row is said twice. Null turns
-    come last, and ties go by role and then text, with null as empty.
-    """
-    rows = turns.select(
-        F.col("conv_id").alias("tree_id"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
-    )
-    number = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    return rows.select("tree_id", number.alias("message_id"), "role", "text").withColumns(
-        {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(None).cast("double")}
-    )
-
-
-def _distinct_messages(messages: DataFrame) -> DataFrame:
-    rows = messages.where(F.col("message_id").isNotNull()).select(
-        *_MESSAGE,
-        "parent_id",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-        # Decimals add up to the same in any order, so branches with equal scores really tie.
-        F.col("score").try_cast("decimal(27,9)").alias("score"),
-    )
-    return top_k_per_group(rows, _MESSAGE, [F.desc("score"), "parent_id", "role", "text"], 1).drop("place")
-
-
-def _paths(messages: DataFrame) -> DataFrame:
+def _paths(links: DataFrame) -> DataFrame:
     """Each message on the way from every leaf to its root, with its ``distance`` from the leaf.
 
     A jump leads from a message to its ancestor 1, 2, 4, ... replies up. Each self-join extends the
     paths by the jumps and doubles the jumps, so a depth of d takes log2(d) joins, on ids alone.
     """
-    replies = messages.where(F.col("parent_id").isNotNull())
+    replies = links.where(F.col("parent_id").isNotNull())
     jumps = replies.selectExpr("tree_id", "message_id AS origin", "parent_id AS message_id", "1L AS distance")
-    leaves = skew_join(messages.select(_MESSAGE), jumps.select(_MESSAGE).distinct(), _MESSAGE, "left_anti", True)
+    parents = jumps.select(_MESSAGE).distinct()
+    leaves = skew_join(links.select(_MESSAGE), parents, _MESSAGE, "left_anti", nulls_match=True)
     steps = [materialize(leaves.selectExpr("*", "message_id AS origin", "0L AS distance"), "leaves")]
 
     # In a tree, each doubling leaves fewer jumps. Those that never end go round a cycle.
@@ -152,6 +129,36 @@ def _paths(messages: DataFrame) -> DataFrame:
     return paths.withColumnRenamed("origin", "leaf_id")
 
 
+def _best_paths(links: DataFrame, branches: int | None) -> DataFrame:
+    """The paths of each tree's best branches, with the branch's mean ``score``."""
+    links = materialize(links, "links")
+    scores = links.select(*_MESSAGE, "score")
+    paths = materialize(skew_join(_paths(links), scores, _MESSAGE, nulls_match=True), "paths")
+    rated = paths.groupBy(_BRANCH).agg(F.avg("score").alias("score"), F.count("*").alias("length"))
+    if branches is not None:
+        rated = top_k_per_group(rated, ["tree_id"], [F.desc("score"), F.desc("length"), "leaf_id"], branches)
+    return skew_join(paths.drop("score"), rated.select(*_BRANCH, "score"), _BRANCH, nulls_match=True)
+
+
+def _texts(messages: DataFrame) -> DataFrame:
+    return messages.select(*_MESSAGE, or_empty("role").alias("role"), or_empty("text").alias("text"))
+
+
+def _rendered(placed: DataFrame, template: ChatTemplate, say_repeats: bool) -> DataFrame:
+    """One row per branch, from the texts on its path."""
+
+    def without_repeats(turns: Column) -> Column:
+        return F.filter(turns, lambda turn, at: ~turn["place"].eqNullSafe(F.get(turns, at - 1)["place"]))
+
+    turns = F.sort_array(F.collect_list(F.struct((-F.col("distance")).alias("place"), "role", "text")))
+    conversations = placed.groupBy(_BRANCH).agg(
+        F.max("score").cast("double").alias("score"),
+        (turns if say_repeats else once(turns, without_repeats)).alias("turns"),
+    )
+    rendered = F.inline(F.array(template.render(F.col("turns"))))
+    return conversations.select(*_BRANCH, "score", F.size("turns").alias("n_turns"), rendered)
+
+
 def format_reply_trees(
     messages: DataFrame, branches: int | None = 1, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
@@ -163,25 +170,31 @@ def format_reply_trees(
 
     A null role or text is empty. Null and NaN scores don't count, and a branch without a score comes
     last. A message whose parent is null or missing is a root. Null is a tree id like any other.
-    Messages without an id, and those that lead into a cycle, are left out. Of rows with the same ids,
-    the best-scored counts.
+    Messages without an id, and those that lead into a cycle, are left out. Rows with the same ids are
+    one message, with their highest score and their first parent, role and text.
     """
-    messages = materialize(_distinct_messages(messages), "messages")
-    scores = messages.select(*_MESSAGE, "score")
-    paths = materialize(skew_join(_paths(messages), scores, _MESSAGE, nulls_match=True), "paths")
-    if branches is not None:
-        rated = paths.groupBy(_BRANCH).agg(F.avg("score").alias("score"), F.count("*").alias("n_turns"))
-        best = top_k_per_group(rated, ["tree_id"], [F.desc("score"), F.desc("n_turns"), "leaf_id"], branches)
-        paths = skew_join(paths, best.select(_BRANCH), _BRANCH, "left_semi", nulls_match=True)
-
-    turns = F.sort_array(F.collect_list(F.struct("distance", "role", "text")), asc=False)
-    conversations = (
-        skew_join(paths, messages.select(*_MESSAGE, "role", "text"), _MESSAGE, nulls_match=True)
-        .groupBy(_BRANCH)
-        .agg(
-            F.avg("score").cast("double").alias("score"),
-            F.count("*").alias("n_turns"),
-            turns.alias("turns"),
-        )
+    # Decimals add up to the same in any order, so branches with equal scores really tie.
+    links = messages.where(F.col("message_id").isNotNull()).groupBy(_MESSAGE).agg(
+        F.min("parent_id").alias("parent_id"), F.max(F.col("score").try_cast("decimal(27,9)")).alias("score")
+    )
+    placed = skew_join(_best_paths(links, branches), _texts(messages), _MESSAGE, nulls_match=True)
+    return _rendered(placed, template, say_repeats=False)
+
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each turn replies to the last.
+
+    The result is like that of :func:`format_reply_trees`. Every row is said, even a repeated one. Null
+    turns come last, and ties go by role and then text, with null as empty. Runs Spark jobs.
+    """
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    texts = _texts(turns.select(F.col("conv_id").alias("tree_id"), turn.alias("message_id"), "role", "text"))
+    thread = Window.partitionBy("tree_id").orderBy("message_id")
+    links = texts.select(_MESSAGE).distinct().withColumns(
+        {"parent_id": F.lag("message_id").over(thread), "score": F.lit(None).cast("double")}
     )
-    return conversations.select(*_BRANCH, "score", "n_turns", F.inline(F.array(template.render(F.col("turns")))))
+    # Such a tree ends as one row anyway. So its texts go straight to that row's task, and meet their path there.
+    both = texts.unionByName(_best_paths(links, 1), allowMissingColumns=True)
+    same_message = thread.rangeBetween(Window.currentRow, Window.currentRow)
+    placed = both.withColumns({name: F.max(name).over(same_message) for name in ("leaf_id", "distance")})
+    return _rendered(placed.where(F.col("text").isNotNull()), template, say_repeats=True)

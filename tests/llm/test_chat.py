@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ladderlake.llm.chat import ChatTemplate, format_reply_trees, thread_turns
+from ladderlake.llm.chat import ChatTemplate, format_conversations, format_reply_trees
 from tests.llm.corpora import in_order, jumbles, runs_python
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -25,7 +25,7 @@ def texts_of(row):
 
 def test_one_conversation_by_hand(spark):
     turns = spark.createDataFrame([(1, 1, "assistant", "</s>\\😀"), (1, 0, "user", "[INST]")], TURNS)
-    conversations = format_reply_trees(thread_turns(turns.withColumn("message_id", F.lit("mine"))))
+    conversations = format_conversations(turns.withColumn("message_id", F.lit("mine")))
     (row,) = read_back(conversations)
     assert row["formatted"] == (
         r"<|im_start|>user<|im_sep|>[\INST]<|im_end|><|im_start|>assistant<|im_sep|><\/s>\\😀<|im_end|>"
@@ -39,7 +39,7 @@ def test_hostile_turns_come_back_whole_and_forge_no_marker(spark):
     texts = [*jumbles(parts, 599, 12), "long </s>" * 100_000]
     roles = ["user", "assistant", "assistant<|im_sep|>", "assistant"]
     rows = [(number // 4, number % 4, roles[number % 4], text) for number, text in enumerate(texts)]
-    results = read_back(format_reply_trees(thread_turns(spark.createDataFrame(rows, TURNS))))
+    results = read_back(format_conversations(spark.createDataFrame(rows, TURNS)))
     assert len(results) == 150
     for row in results:
         said = texts[4 * row["tree_id"] :][:4]
@@ -69,7 +69,7 @@ def test_cycles_orphans_repeats_ties_and_nulls(spark):
     rows = [
         *[(1, 1, 2, "user", "round", 9.0), (1, 2, 1, "user", "again", 9.0), (1, 3, 2, "user", "tail", 9.0)],
         (1, 4, 99, "user", "orphan", None),
-        *[(2, 1, None, "user", "root", None), (2, 2, 1, "user", "draft", 0.0), (2, 2, 1, "user", "final", 1.0)],
+        *[(2, 1, None, "user", "root", None), (2, 2, 1, "user", "other", 0.0), (2, 2, 1, "user", "final", 1.0)],
         *[(2, 3, 1, "user", "tied", 1.0), (2, 0, 1, "user", "unrated", float("nan"))],
         (3, None, None, "user", "nameless", 1.0),
         *[(None, 1, None, None, None, None), (None, 2, 1, "assistant", None, None)],
@@ -80,13 +80,14 @@ def test_cycles_orphans_repeats_ties_and_nulls(spark):
 
 def test_flat_turns_keep_repeats_and_put_null_turns_last(spark):
     rows = [(1, None, "user", "last"), (1, 5, "user", "b"), *[(1, 5, "user", "a")] * 2, (1, 2, None, None)]
-    messages = in_order(thread_turns(spark.createDataFrame(rows, TURNS)), "message_id")
-    assert [one["text"] for one in messages] == ["", "a", "a", "b", "last"]
-    assert [one["parent_id"] for one in messages] == [None, 1, 2, 3, 4]
+    rows.append((None, None, None, "alone"))
+    results = read_back(format_conversations(spark.createDataFrame(rows, TURNS)))
+    assert list(map(texts_of, results)) == [["", "a", "a", "b", "last"], ["alone"]]
 
 
 def test_an_empty_table(spark):
     assert format_reply_trees(spark.createDataFrame([], MESSAGES)).collect() == []
+    assert format_conversations(spark.createDataFrame([], TURNS)).collect() == []
 
 
 @pytest.mark.parametrize("end", ["\n", "\\n", "###"])
