@@ -91,7 +91,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the least id of each component, unchanged. Runs Spark jobs.
 
-    Rows without an id all stay. Of rows with the same id and text, one does.
+    Rows without an id all stay. Of rows with the same id and text, one does. An id with several texts
+    is one document: they all stay if the id is the least of any component, and else they all go.
     """
     components = jaccard_components(documents, width, percent, doc_id, text, count_links=False)
     verdicts = components.groupBy("doc_id").agg(

@@ -127,6 +127,12 @@ def test_the_threshold_long_texts_and_odd_ids_by_hand(spark):
     assert [row["doc_id"] for row in in_order(kept)] == [1, 3, 4, 5, 6, 8, 9, 10, None]
 
 
+def test_the_texts_of_one_id_stay_or_go_together(spark):
+    ids, texts = zip((1, "a"), (2, "a"), (2, "b"), (3, "a"), (3, "b"))
+    kept = in_order(drop_near_duplicates(documents(spark, texts, doc_id=ids)), "doc_id", "text")
+    assert [tuple(row.values()) for row in kept] == [(1, "a"), (2, "a"), (2, "b")]
+
+
 def test_an_empty_table(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
 
