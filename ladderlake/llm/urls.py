@@ -1,21 +1,32 @@
-"""Allowing and blocking pages by their URL. One automaton tries all rules in one pass over it."""
+"""Allowing and blocking pages by their URL. An automaton tries all rules of a kind in one pass over it.
 
-from collections.abc import Iterator, Sequence
+Site rules see the host and path as written. Glob rules see the canonical URL, so that another
+spelling of the same address doesn't get past them.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import add
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderlake.llm.arrays import text_blocks
-from ladderlake.llm.columns import or_empty, put_back, set_aside
+from ladderlake.functions.binding import once
+from ladderlake.llm.columns import or_empty, put_back, running, set_aside
 from ladderlake.llm.globs import GlobAutomaton, escape_glob
+from ladderlake.operators.frames import with_computed
 
 Verdict = Literal["allow", "block"]
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)([^#]*)"
+_USER_OR_PORT = r"(?s)\A.*@|(?<!\.)\.*+(?::[0-9]*+)?+\z"
+
+# A percent sign that doesn't escape a letter, a digit or one of -._~, the unreserved set of RFC 3986.
+_NEEDED_PERCENT = "(?i)%(?!2[de]|3[0-9]|[46][1-9a-f]|[57][0-9a]|5f|7e)"
 
 
 @dataclass(frozen=True)
@@ -68,14 +79,44 @@ def _part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(or_empty(url), _HOST_PATH_QUERY, group)
 
 
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def _plainly_spelt(text: Column) -> Column:
+    """In lower case, and without the escapes that change nothing."""
+    protected = F.replace(F.regexp_replace(text, _NEEDED_PERCENT, "%25"), F.lit("+"), F.lit("%2B"))
+    return _ascii_lower(F.url_decode(protected))
+
+
+def _resolved(path: Column) -> Column:
+    """The path without empty, ``.`` and ``..`` segments."""
+
+    def surviving(backwards: Column) -> Column:
+        # Read from the end, a name survives if it leads deeper than any before it.
+        steps = F.transform(backwards, lambda name: F.when(name == "..", -1).otherwise(1))
+        records = running(running(F.array_prepend(steps, 0), add), F.greatest)
+        return once(records, lambda deepest: F.filter(backwards, lambda _, at: deepest[at + 1] > deepest[at]))
+
+    segments = F.filter(F.split(path, "/"), lambda name: ~name.isin("", "."))
+    names = F.reverse(once(F.reverse(segments), surviving))
+    rebuilt = F.concat_ws("/", F.lit(""), names, F.when(path.rlike(r"/\.{0,2}\z"), ""))
+    return F.when(path == "", "/").when(path.rlike("/[/.]"), rebuilt).otherwise(path)
+
+
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; else empty."""
-    return F.translate(_part(url, 1), ascii_uppercase, ascii_lowercase)
+    return _ascii_lower(_part(url, 1))
 
 
 def canonical_url(url: Column | str) -> Column:
-    """``.host/path?query``, without scheme or fragment. Every label of the host thus follows a dot."""
-    return F.concat(F.lit("."), url_host(url), _part(url, 2), _part(url, 3))
+    """``.host/path?query`` in lower case, so that every label of the host follows a dot.
+
+    The scheme, user, port, fragment and the host's last dot go. Escapes of unreserved characters are
+    decoded, other and broken ones stay, and the path's dot segments are resolved. Null gives ``./``.
+    """
+    host, path, query = (_plainly_spelt(_part(url, group)) for group in (1, 2, 3))
+    return F.concat(F.lit("."), F.regexp_replace(host, _USER_OR_PORT, ""), once(path, _resolved), query)
 
 
 def judge_urls(
@@ -92,16 +133,21 @@ def judge_urls(
     empty host and path. Every row is judged, repeated ones included, and nothing is shuffled.
     """
     rules = [*sorted(sites, key=lambda site: -len(site.name)), *globs, GlobRule(otherwise, "**")]
-    automaton = GlobAutomaton([rule.pattern for rule in rules])
+    patterns, first_glob = [rule.pattern for rule in rules], len(sites)
+    by_site, by_glob = GlobAutomaton([*patterns[:first_glob], "**"]), GlobAutomaton(patterns[first_glob:])
     outcomes = pa.array(
         [(rule.name if isinstance(rule, SiteRule) else None, rule.verdict, rule.pattern) for rule in rules],
         pa.struct({"rule": pa.string(), "verdict": pa.string(), "pattern": pa.string()}),
     )
 
     @F.arrow_udf("rule string, verdict string, pattern string")
-    def deciding_rule(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for urls in text_blocks(batches, 4 << 20):
-            yield outcomes.take(automaton.first_match(urls))
-
-    rows = set_aside(pages, host=url_host(url), path=_part(url, 2), outcome=deciding_rule(canonical_url(url)))
-    return put_back(rows, "host", "path", "outcome.*")
+    def deciding_rule(written: pa.Array, canonical: pa.Array) -> pa.Array:
+        site = by_site.first_match(written.cast(pa.string())).to_numpy()
+        glob = by_glob.first_match(canonical.cast(pa.string())).to_numpy()
+        return outcomes.take(np.where(site < first_glob, site, first_glob + glob))
+
+    rows = set_aside(pages, host=url_host(url), path=_part(url, 2), url=or_empty(url))
+    # Spark can't evaluate nested array functions as the argument of a Python function.
+    rows = with_computed(rows, "canonical", canonical_url("url"))
+    outcome = deciding_rule(F.concat(F.lit("."), "host", "path"), "canonical")
+    return put_back(rows.withColumn("outcome", outcome), "host", "path", "outcome.*")

@@ -1,5 +1,6 @@
 """The glob automaton against regular expressions, and the verdicts on URLs. All hosts are made up."""
 
+import posixpath
 import re
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 
 from ladderlake.llm.globs import GlobAutomaton, escape_glob
 from ladderlake.llm.queries import SITE_RULES, url_verdicts
-from ladderlake.llm.urls import GlobRule, SiteRule, judge_urls
+from ladderlake.llm.urls import GlobRule, SiteRule, canonical_url, judge_urls
 from tests.llm.corpora import corpus_sql, documents, in_order, jumbles
 
 VERDICTS = {
@@ -29,6 +30,11 @@ VERDICTS = {
     "http://roads.example.org/": (None, "allow"),
     "http://example.org/a/b.exe?c": (None, "block"),
     "http://example.org/en/login/": (None, "block"),
+    "http://guest@casino.example.org/": (None, "block"),
+    "http://my.casino.name@example.org/": (None, "allow"),
+    "http://example.org/a/b/../..//%4Cogin/": (None, "block"),
+    "http://example.org/login/../news": (None, "allow"),
+    "http://example.org/SETUP%2eEXE": (None, "block"),
     "http://example.org/" + "a/" * 10_000 + "b.zip": (None, "block"),
     "example.com/en/": (None, "allow"),
     "": (None, "allow"),
@@ -58,6 +64,27 @@ def test_a_pattern_may_span_several_words_of_state():
     assert found.to_pylist() == [1, None, None, 0]
 
 
+def test_canonical_urls_by_hand(spark):
+    cases = {
+        "HTTPS://a:b@c@Example.ORG.:8080": ".example.org/",
+        "s://[::1]:80/%41%7e%2F%zz+%#top": ".[::1]/a~%2f%zz+%",
+        "s://%45x.org/%2541/%C3%A9/É😀?Q=%61/../b": ".ex.org/%2541/%c3%a9/É😀?q=a/../b",
+        "s://h/a/%2E%2e/.b/...": ".h/.b/...",
+        "s://h" + "." * 200_000 + "x/": ".h" + "." * 200_000 + "x/",
+        "s://h" + "/a" * 30_000 + "/.." * 29_999: ".h/a/",
+        None: "./",
+    }
+    rows = in_order(documents(spark, list(cases)).select("doc_id", canonical_url("text").alias("canonical")))
+    assert [row["canonical"] for row in rows] == list(cases.values())
+
+
+def test_dot_segments_resolve_like_a_file_path(spark):
+    paths = [f"/r{steps}/end" for steps in jumbles(["/a", "/b", "/", "/.", "/..", "/..", "/.c"], 500, 12)]
+    table = documents(spark, [f"s://h{path}" for path in paths])
+    rows = in_order(table.select("doc_id", canonical_url("text").alias("canonical")))
+    assert [row["canonical"] for row in rows] == [f".h{posixpath.normpath(path)}" for path in paths]
+
+
 def test_verdicts_by_hand_with_repeats_and_clashing_names(spark):
     urls = list(VERDICTS) * 2
     rows = in_order(judge_urls(documents(spark, urls, url=urls, Verdict=urls, outcome=urls), SITE_RULES))
