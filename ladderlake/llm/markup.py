@@ -14,8 +14,8 @@ TEXT = "#text"
 _MAX_DEPTH = 48
 
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
-    | <(script|style|title|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*+>?
+    | <(script|style|title|textarea)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
     | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -34,7 +34,9 @@ _FURNITURE_TAGS = frozenset("nav menu aside footer dialog".split())
 _BLOCK_TAGS = PROSE_TAGS | _GROUPING_TAGS | _FURNITURE_TAGS
 
 # Controls and embedded content, which can stand in the middle of a sentence.
-_MUTE_TAGS = frozenset("button select noscript template svg iframe object video audio canvas".split())
+_MUTE_TAGS = frozenset(
+    "button select datalist noscript noembed template svg iframe object video audio canvas".split()
+)
 _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr html head body".split())
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -89,7 +91,7 @@ def _element(tag: str, source: str) -> Element:
     # An article's further classes list its topics and settings.
     telling = first_name if tag == "article" else names
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", telling)}
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    is_hidden = "hidden" in values or "display:none" in "".join(values.get("style", "").lower().split())
     if is_hidden or tag in _FURNITURE_TAGS or tag in _MUTE_TAGS:
         hint = "furniture"
     elif tag == "form" or words & (_FURNITURE_WORDS if tag in _BLOCK_TAGS else _ADVERT_WORDS):
@@ -169,6 +171,8 @@ class _Reader:
                 self._pop()
         elif tag == "a":
             self._in_link = False
+        elif tag == "br":
+            self.start(tag, "")
         elif tag in _BLOCK_TAGS:
             if not self._mute or len(self._open) <= self._mute_depth:
                 self._mute = []

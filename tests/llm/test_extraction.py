@@ -115,6 +115,10 @@ def test_only_a_wrapper_tells_an_unmarked_notice_from_the_article(spark):
         ("<article><h2 id=menu>a</h2><table><tr><td>b<td>c</table><ul><li><a href=/>d</a></ul>", "a\n\nb\n\nc\n\nd"),
         ("<div><section><h2>a</h2><p>b</section><section><p>c d e f g h</section></div>", "a\n\nb\n\nc d e f g h"),
         ("<nav>a</nav><footer>b</footer>", ""),
+        ("<p>a<!-->b<!--->c<!-- x --!>d", "abcd"),
+        ("<p>a<script>x</scripts>y</script type=z>b<style>p{}</style/>c", "abc"),
+        ("<p>a</br>b", "a b"),
+        ('<p>a<noembed>x</noembed><datalist><option>y</datalist></p><p style="DISPLAY:\tNone">z', "a"),
         ("<p>a</div></span><p>b<script>never closed", "a\n\nb"),
         pytest.param("<p>&#" + "9" * 5000 + ";", "\ufffd", id="huge reference"),
         pytest.param("<div>" * 50_000 + "deep", "deep", id="deep"),
