@@ -69,15 +69,22 @@ def _is_record(match: _Match) -> bool:
     return may_be_record and any(child.element.tag != TEXT for child in match.children)
 
 
-def _match(element: Element, term: Term | None, page_length: int) -> _Match:
-    """What the wrapper doesn't describe is matched against itself."""
-    if term is None:
-        term = Term(element.label).learn(element, 0)
+def _describes(term: Term, element: Element) -> bool:
+    terms = {one.label: one for one in term.content}
+    return all(child.label in terms and _describes(terms[child.label], child) for child in element.children)
+
+
+def _fitted(wrapper: Term, page: Element) -> Term:
+    """What the wrapper doesn't describe is matched against the page itself."""
+    return wrapper if _describes(wrapper, page) else wrapper.completed(Term().learn(page, 0))
+
+
+def _match(element: Element, term: Term, page_length: int) -> _Match:
     if element.tag == TEXT:
         return _Match(element, term, 0 if term.is_fixed or _is_menu(term) else term.chars / term.blocks)
-    terms = {one.label: one for one in term.content or ()}
+    terms = {one.label: one for one in term.content}
     children = [
-        _match(child, terms.get(child.label), page_length)
+        _match(child, terms[child.label], page_length)
         for child in element.children
         if not _is_furniture(child, page_length)
     ]
@@ -134,7 +141,7 @@ def _is_thread(match: _Match) -> bool:
         is_mixed = len({child.element.label for child in match.children}) > 1
         return match.element.tag == "article" or match.element.tag == "div" and is_mixed and not tags & HEADINGS
     filled = [child for child in match.children if child.weight and child.element.tag not in HEADINGS]
-    awaits_records = any(term.repeated and term.label.startswith("div") for term in match.term.content or ())
+    awaits_records = any(term.repeated and term.label.startswith("div") for term in match.term.content)
     return all(map(_is_thread, filled)) if filled else awaits_records
 
 
@@ -176,5 +183,5 @@ def _blocks(match: _Match, in_article: bool) -> Iterator[str]:
 
 def article_text(page: Element, wrapper: Term | None) -> str:
     """The article's blocks in page order, with an empty line between them."""
-    region = _region(_match(page, wrapper, _length(page)))
+    region = _region(_match(page, _fitted(wrapper or Term(), page), _length(page)))
     return "\n\n".join(_blocks(_without_comments(region), False))

@@ -2,6 +2,7 @@
 
 No host is ever gathered in one place. Each task aligns the pages that it reads, and only those
 partial wrappers are shuffled and aligned with each other: first in salted groups, then per host.
+A pass before that finds the names that a host's pages share, so that all tasks fold the same ones.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from ladderlake.llm.articles import article_text, content_digest
 from ladderlake.llm.columns import or_empty, put_back, set_aside
 from ladderlake.llm.markup import read_page
 from ladderlake.llm.urls import url_host
-from ladderlake.llm.wrappers import Term
+from ladderlake.llm.wrappers import Term, fold_names, named_elements
 from ladderlake.operators.joins import lookup_join
 
 # A task hands on its wrappers whenever it holds this many.
@@ -30,14 +31,36 @@ _SALTS = 256
 _WRAPPERS = "host string, wrapper string"
 
 
-def _blocks(keys: pa.Array, texts: pa.Array) -> Iterator[zip]:
-    """Pairs of Python values, made a few megabytes at a time."""
-    for block in bounded_slices(pc.binary_length(texts), 4 << 20, 1000):
-        yield zip(python_values(keys[block]), python_values(texts[block]))
+def _blocks(*columns: pa.Array) -> Iterator[zip]:
+    """Rows of Python values, made a few megabytes at a time."""
+    sizes = reduce(pc.add, (pc.binary_length(column).cast(pa.int64()).fill_null(0) for column in columns))
+    for block in bounded_slices(sizes, 4 << 20, 1000):
+        yield zip(*(python_values(column[block]) for column in columns))
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
-    return (pair for batch in batches for block in _blocks(*batch.columns) for pair in block)
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, ...]]:
+    return (row for batch in batches for block in _blocks(*batch.columns) for row in block)
+
+
+def _list_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(host: str, html: str) -> dict:
+        page = read_page(html)
+        names = {name for name, _ in named_elements(page)}
+        # Spark's integers are signed.
+        return {"host": host, "page": content_digest(page) - (1 << 63), "names": list(names)}
+
+    schema = pa.schema({"host": pa.string(), "page": pa.int64(), "names": pa.list_(pa.string())})
+    for batch in batches:
+        for block in _blocks(*batch.columns):
+            yield pa.RecordBatch.from_pylist([listed(*row) for row in block], schema)
+
+
+def _shared_names(hosted: DataFrame) -> DataFrame:
+    """Per host, the digests of all names that stand in the same place on pages that differ."""
+    pages = hosted.mapInArrow(_list_names, "host string, page long, names array<string>")
+    uses = pages.select("host", "page", F.explode("names").alias("name"))
+    names = uses.groupBy("host", "name").agg((F.min("page") < F.max("page")).alias("is_shared"))
+    return names.where("is_shared").groupBy("host").agg(F.array_join(F.collect_list("name"), " ").alias("names"))
 
 
 def _handed_on(wrappers: dict[str, Term]) -> pa.RecordBatch:
@@ -48,8 +71,10 @@ def _handed_on(wrappers: dict[str, Term]) -> pa.RecordBatch:
 
 def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Term] = {}
-    for host, html in _pairs(batches):
+    shared = lru_cache(_OPEN_WRAPPERS)(lambda names: frozenset(names.split()))
+    for host, html, names in _rows(batches):
         page = read_page(html)
+        fold_names(page, shared(names))
         wrappers.setdefault(host, Term()).learn(page, content_digest(page))
         if len(wrappers) == _OPEN_WRAPPERS:
             yield _handed_on(wrappers)
@@ -58,7 +83,7 @@ def _align_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _align_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[str, Term] = {}
-    for host, parts in groupby(_pairs(batches), key=lambda pair: pair[0]):
+    for host, parts in groupby(_rows(batches), key=lambda pair: pair[0]):
         wrappers[host] = reduce(Term.merge, (Term.from_json(source) for _, source in parts))
         if len(wrappers) == _OPEN_WRAPPERS:
             yield _handed_on(wrappers)
@@ -69,10 +94,12 @@ def infer_wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     """One ``wrapper`` per ``host``, from all its pages, as the JSON of a ``Term``.
 
     The order of a wrapper's terms may depend on how the pages are partitioned; the texts that it
-    extracts don't. Pages without a host are left out.
+    extracts don't. Pages without a host are left out. Every name that two different pages share gets
+    a term, however many there are. Runs Spark jobs.
     """
     hosted = pages.select(url_host(url).alias("host"), or_empty(html).alias("html")).where("host != ''")
-    partial = hosted.mapInArrow(_align_pages, _WRAPPERS)
+    named = lookup_join(hosted, _shared_names(hosted), ["host"])
+    partial = named.select("host", "html", or_empty("names").alias("names")).mapInArrow(_align_pages, _WRAPPERS)
     # All that a task has learnt goes one way, so running it again can't count a page twice.
     wrappers = partial.withColumn("salt", F.spark_partition_id() % _SALTS)
     for keys in (["host", "salt"], ["host"]):

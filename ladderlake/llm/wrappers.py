@@ -4,20 +4,21 @@ After Crescenzi, Mecca and Merialdo, "RoadRunner" (2001). The first page is the
 each further page is aligned with it. A mismatch of tags makes terms optional or repeated, and a
 mismatch of texts turns a fixed text into a slot. A label occurs only once among a term's content,
 which spares the alignment all backtracking, and lets two wrappers be aligned in the same way.
+
+A name that only one page uses, such as a slug, is data. Such names are folded into one generic term
+per tag, ``*div`` for boxes, so that they don't swell the wrapper. All other names keep their terms.
 """
 
 import json
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass, field, fields
+from collections.abc import Container, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, fields, replace
+from itertools import pairwise
 
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_hexdigest, xxh3_64_intdigest
 
 from ladderlake.llm.markup import TEXT, Element
 
-# With more kinds of children than this, their names are data, and the content may be anything.
-_MAX_TERMS = 64
-
 # In place of a digest, once two different ones have been seen.
 _VARIES = -1
 
@@ -31,16 +32,41 @@ def _agreed(known: int | None, other: int | None) -> int | None:
     return other if known in (None, other) else _VARIES
 
 
+def _is_named(label: str) -> bool:
+    return "." in label
+
+
+def _generic(label: str) -> str:
+    return "*" + label.partition(".")[0] if _is_named(label) else label
+
+
+def named_elements(page: Element) -> Iterator[tuple[str, Element]]:
+    """Each element that has a name, after a digest of its label and of the tags that lead to it."""
+    stack = [("", page)]
+    while stack:
+        path, element = stack.pop()
+        if _is_named(element.label):
+            yield xxh3_64_hexdigest(f"{path} {element.label}".encode()), element
+        stack += [(f"{path}/{child.tag}", child) for child in element.children if child.tag != TEXT]
+
+
+def fold_names(page: Element, shared: Container[str]) -> None:
+    """Give a generic label to each named element whose digest isn't among the shared ones."""
+    for name, element in named_elements(page):
+        if name not in shared:
+            element.label = _generic(element.label)
+
+
 @dataclass(slots=True)
 class Term:
-    """An element with its ``content``, which is None if it may be anything, or a text.
+    """An element with its ``content``, or a text.
 
     A term that is ``joined`` forms a repeated group with the one before it. A text also knows its
     number of ``blocks``, their characters, and the digests of the text and its pages, while they agree.
     """
 
     label: str = ""
-    content: list["Term"] | None = field(default_factory=list)
+    content: list["Term"] = field(default_factory=list)
     optional: bool = False
     repeated: bool = False
     joined: bool = False
@@ -60,73 +86,97 @@ class Term:
         if element.tag == TEXT:
             self._count(len(element.text), element.link_chars, digest(element.text), page)
         else:
-            for term, child in zip(self._align([child.label for child in element.children]), element.children):
-                term.learn(child, page)
+            for at, child in zip(self._align([child.label for child in element.children]), element.children):
+                self.content[at].learn(child, page)
         self.blocks += 1
         return self
 
     def merge(self, other: "Term") -> "Term":
         """Generalize the term so that it also matches all that another does."""
         self._count(other.chars, other.link_chars, other.text, other.page)
-        if other.content is None:
-            self.content = None
-        terms = self._align([term.label for term in other.content or ()])
-        for at, (term, theirs) in enumerate(zip(terms, other.content or ())):
-            term.merge(theirs)
+        places = self._align([term.label for term in other.content])
+        for at, theirs in zip(places, other.content):
+            term = self.content[at].merge(theirs)
             term.optional |= theirs.optional
             term.repeated |= theirs.repeated
-            if theirs.joined:
-                labels = [known.label for known in self.content]
-                self._join(*sorted([labels.index(terms[at - 1].label), labels.index(term.label)]))
+        self._join(sorted(step) for step, theirs in zip(pairwise(places), other.content[1:]) if theirs.joined)
         self.blocks += other.blocks
         return self
 
+    def completed(self, own: "Term", is_folded: bool = False) -> "Term":
+        """A copy that takes the terms it lacks from ``own``, which was learnt from a single page.
+
+        A generic term pools boxes that may have nothing in common. So it lends only its fixed texts and
+        the named terms below it, and the page itself says what the rest weighs and whether it repeats.
+        """
+        if self.label == TEXT:
+            return own if is_folded and not (self.is_fixed and self.text == own.text) else self
+        terms = {term.label: term for term in self.content}
+        for term in own.content:
+            if known := terms.get(term.label):
+                terms[term.label] = known.completed(term, is_folded and not _is_named(term.label))
+            elif generic := terms.get(_generic(term.label)):
+                terms[term.label] = generic.completed(term, True)
+            else:
+                terms[term.label] = term
+        return replace(own if is_folded else self, content=list(terms.values()))
+
     def _count(self, chars: int, link_chars: int, text: int | None, page: int | None) -> None:
         self.chars += chars
         self.link_chars += link_chars
         self.text, self.page = _agreed(self.text, text), _agreed(self.page, page)
 
-    def _join(self, first: int, last: int) -> None:
-        for term in self.content[first + 1 : last + 1]:
+    def _within(self, spans: Iterable[tuple[int, int]]) -> Iterator["Term"]:
+        """The terms in these slices of the content, once each however the slices overlap."""
+        done = 0
+        for start, stop in sorted(spans):
+            yield from self.content[max(start, done) : stop]
+            done = max(done, stop)
+
+    def _join(self, groups: Iterable[Sequence[int]]) -> None:
+        for term in self._within((first + 1, last + 1) for first, last in groups):
             term.joined = True
 
-    def _align(self, labels: Sequence[str]) -> list["Term"]:
-        """Walk the content beside a stream of labels, resolve each mismatch, and return the labels' terms."""
-        terms = self.content
-        known = [term.label for term in terms or ()]
-        if terms is None or len({*known, *labels}) > _MAX_TERMS:
-            self.content = None
-            return []
+    def _admit(self, known: Sequence[str], labels: Sequence[str]) -> None:
+        """Give each new label a term, right after that of the label before it."""
+        following = dict(zip([None, *known], [*self.content, None]))
+        for before, label in pairwise([None, *labels]):
+            if label not in following:
+                after = following[label] = following[before]
+                following[before] = Term(label, optional=self.blocks > 0, joined=bool(after and after.joined))
+        self.content, term = [], following[None]
+        while term:
+            self.content.append(term)
+            term = following[term.label]
+
+    def _align(self, labels: Sequence[str]) -> Sequence[int]:
+        """Walk the content beside a stream of labels, resolve each mismatch, and return the labels' places."""
+        known = [term.label for term in self.content]
         if known == labels:
-            return terms
-        aligned, cursor, occurrences = [], -1, Counter(labels)
-        for label in labels:
-            if label not in known:
-                in_group = cursor + 1 < len(terms) and terms[cursor + 1].joined
-                terms.insert(cursor + 1, Term(label, optional=self.blocks > 0, joined=in_group))
-                known.insert(cursor + 1, label)
-            at = known.index(label)
-            # Stepping ahead skips optional terms; stepping back repeats all terms since.
-            for skipped in terms[cursor + 1 : at]:
-                skipped.optional = True
-            self._join(at, cursor)
-            terms[at].repeated |= occurrences[label] > 1
-            aligned.append(terms[at])
-            cursor = at
-        for skipped in terms[cursor + 1 :]:
+            return range(len(labels))
+        if not set(labels).issubset(known):
+            self._admit(known, labels)
+        place = {term.label: at for at, term in enumerate(self.content)}
+        places = [place[label] for label in labels]
+        # Stepping ahead skips optional terms; stepping back repeats all terms since.
+        steps = list(pairwise([-1, *places, len(place)]))
+        for skipped in self._within((cursor + 1, at) for cursor, at in steps if at > cursor):
             skipped.optional = True
-        return aligned
+        self._join((at, cursor) for cursor, at in steps if at < cursor)
+        for at, occurrences in Counter(places).items():
+            self.content[at].repeated |= occurrences > 1
+        return places
 
     def expression(self) -> str:
         """The term as a regular expression over tags, with ``#fixed`` for a fixed text and ``#slot`` else."""
         if self.label == TEXT:
             return "#fixed" if self.is_fixed else "#slot"
         groups: list[list[Term]] = []
-        for term in self.content or ():
+        for term in self.content:
             if not term.joined:
                 groups.append([])
             groups[-1].append(term)
-        inner = ".*" if self.content is None else "".join(map(_group_expression, groups))
+        inner = "".join(map(_group_expression, groups))
         return f"<{self.label}>{inner}</{self.label}>" if self.label else inner
 
     def to_json(self) -> str:
@@ -136,7 +186,7 @@ class Term:
     @staticmethod
     def from_json(source: str) -> "Term":
         def build(label: str, content: list | None, *rest) -> Term:
-            return Term(label, content and [build(*term) for term in content], *rest)
+            return Term(label, [build(*term) for term in content or ()], *rest)
 
         return build(*json.loads(source))
 

@@ -104,6 +104,49 @@ def test_only_a_wrapper_tells_an_unmarked_notice_from_the_article(spark):
     assert (wrapped, alone) == (article, article + "\n\nTell a friend")
 
 
+def named_boxes(seed, count, inner=""):
+    return "".join(f'<div class="x{word}">{inner}</div>' for word in prose(seed, count).split())
+
+
+def extracted(spark, hosts, partitions=3):
+    """The text of each page, given each host's pages."""
+    urls, pages = zip(*[(f"http://{host}.example/", html) for host in hosts for html in hosts[host]])
+    rows = iter(in_order(extract_main_text(documents(spark, urls, partitions, url=urls, html=pages))))
+    return {host: [next(rows)["text"] for _ in hosts[host]] for host in hosts}
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_any_number_of_names_leaves_a_hosts_articles_unchanged(spark, many_partitions, partitions):
+    pages, articles = zip(*[page("bare", number) for number in range(100)])
+    notice = '<div class="s">Tell a friend</div>'
+    hosts = {
+        "beside": [named_boxes(html, 1, "Hello") + html for html in pages],
+        "around": [named_boxes(html, 1, html) for html in pages],
+        "notices": [html.replace(notice, named_boxes(html, 1, "Tell a friend")) for html in pages],
+        "odd": [*pages, named_boxes("odd", 65, "Odd")],
+        "wide": [html.replace(notice, named_boxes("wide", 70, "Tell a friend")) for html in pages],
+        "pairs": [named_boxes(at // 2, 2) + html for at, html in enumerate(pages)],
+    }
+    texts = extracted(spark, hosts, partitions)
+    assert [host for host in hosts if texts[host][:100] != list(articles)] == []
+
+
+def test_one_off_names_share_a_term_even_if_their_pages_are_copied(spark):
+    pages = [f"<div class=k>Site</div>{named_boxes(number, 2, number)}" for number in range(100)] * 3
+    (row,) = infer_wrappers(documents(spark, pages, url=["s://a/"] * 300), html="text").collect()
+    assert Term.from_json(row.wrapper).expression() == "<div.k>#fixed</div.k>(<*div>#slot</*div>)+"
+
+
+def test_boxes_with_one_off_names_are_not_taken_for_comments(spark):
+    cases = [(number, prose(number, 3)) for number in range(100)]
+    pages = [
+        f"<article><h1>{number}</h1><p>{text}<p>{text}{named_boxes(number, 2, f'{text}<p>{text}')}</article>"
+        for number, text in cases
+    ]
+    articles = ["\n\n".join([str(number), *[text] * 6]) for number, text in cases]
+    assert extracted(spark, {"many": pages, "one": pages[:1]}) == {"many": articles, "one": articles[:1]}
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
