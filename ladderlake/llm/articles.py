@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from itertools import dropwhile
 
-from ladderlake.llm.markup import HEADINGS, PROSE_TAGS, TEXT, Element
+from ladderlake.llm.markup import HEADINGS, PROSE_TAGS, TEXT, Element, holds_article
 from ladderlake.llm.wrappers import Term, digest
 
 # A slot with a greater share of its characters in links is a menu.
@@ -45,9 +45,7 @@ def _is_furniture(element: Element, page_length: int) -> bool:
     """A name such as ``has-sidebar``, or a form, may also enclose the article itself."""
     if element.hint != "suspect":
         return element.hint == "furniture"
-    tags = {one.tag for one in _below(element)}
-    has_article = "h1" in tags and ("article" in tags or "p" in tags and 4 * _length(element) > page_length)
-    return not (has_article or "main" in tags)
+    return not holds_article({one.tag for one in _below(element)}, _length(element), page_length)
 
 
 def content_digest(page: Element) -> int:

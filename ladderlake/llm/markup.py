@@ -5,12 +5,13 @@ Inline markup is folded into the text around it. Every step takes time in propor
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass, field
 from html import unescape
 
 TEXT = "#text"
 
-# Deeper elements still end blocks, but their texts go to the ancestor at this depth.
+# A page keeps this many levels below its root, and as many above its leaves. Those between are flattened.
 _MAX_DEPTH = 48
 
 _TOKEN = re.compile(
@@ -33,6 +34,9 @@ _GROUPING_TAGS = frozenset(
 _FURNITURE_TAGS = frozenset("nav menu aside footer dialog".split())
 _BLOCK_TAGS = PROSE_TAGS | _GROUPING_TAGS | _FURNITURE_TAGS
 
+# The elements that say where the article is.
+_TELLING_TAGS = frozenset("article main h1".split())
+
 # Controls and embedded content, which can stand in the middle of a sentence.
 _MUTE_TAGS = frozenset(
     "button select datalist noscript noembed template svg iframe object video audio canvas".split()
@@ -102,11 +106,53 @@ def _element(tag: str, source: str) -> Element:
     return Element("main" if values.get("role") == "main" else tag, f"{tag}.{name}" if name else tag, hint)
 
 
+def holds_article(tags: Container[str], length: int, page_length: int) -> bool:
+    """Whether a part of a page, with these tags and this much text outside links, has the article in it."""
+    return "main" in tags or "h1" in tags and ("article" in tags or "p" in tags and 4 * length > page_length)
+
+
+def _flatten(root: Element) -> None:
+    """Make a deeply nested page shallow enough for recursion, keeping all texts and their order.
+
+    In the levels that are flattened, the outermost element of each kind keeps its own children, so
+    whatever lay in an article, a header or furniture still does. Each chain of the others becomes one.
+    """
+    elements = [root]
+    for element in elements:
+        elements += element.children
+    heights, lengths, tags = {}, {}, {}
+    for element in reversed(elements):
+        key, below = id(element), [id(child) for child in element.children]
+        heights[key] = 1 + max(map(heights.get, below), default=0)
+        lengths[key] = len(element.text) - element.link_chars + sum(map(lengths.get, below))
+        tags[key] = {element.tag}.union(*map(tags.get, below))
+    # Suspects are judged now, while all the tags below them are still there.
+    for element in elements:
+        if element.hint == "suspect":
+            has_article = holds_article(tags[id(element)], lengths[id(element)], lengths[id(root)])
+            element.hint = "" if has_article else "furniture"
+    stack = [(root, 0, frozenset(), False)]
+    while stack:
+        parent, depth, kinds, is_chain = stack.pop()
+        waiting, parent.children = parent.children[::-1], []
+        while waiting:
+            child = waiting.pop()
+            kind = (child.hint, _TELLING_TAGS & {child.tag})
+            is_between = depth >= _MAX_DEPTH and heights[id(child)] > _MAX_DEPTH
+            is_inner = is_between and kind in kinds
+            if is_chain and is_inner:
+                waiting += reversed(child.children)
+            else:
+                parent.children.append(child)
+                stack.append((child, depth + 1, kinds | {kind} if is_between else kinds, is_inner))
+
+
 class _Reader:
     """Builds the elements as tags and texts arrive."""
 
     def __init__(self):
         self.root = Element("", "")
+        self.depth = 0
         self._open: list[tuple[str, Element]] = [("", self.root)]
         self._open_tags: Counter[str] = Counter()
         self._mute: list[str] = []
@@ -157,11 +203,9 @@ class _Reader:
         while self._open[-1][0] in ("p", *_IMPLIED_ENDS.get(tag, ())):
             self._pop()
         if tag not in _EMPTY_TAGS:
-            element, parent = _element(tag, attributes), self._open[-1][1]
-            if len(self._open) <= _MAX_DEPTH:
-                parent.add(element)
-            elif not element.hint:
-                element = parent
+            element = _element(tag, attributes)
+            self._open[-1][1].add(element)
+            self.depth = max(self.depth, len(self._open))
             self._push(tag, element)
 
     def end(self, tag: str) -> None:
@@ -203,4 +247,6 @@ def read_page(html: str) -> Element:
             reader.start(tag.lower(), attributes)
     reader.text(html[done:])
     reader.end_block()
+    if reader.depth > 2 * _MAX_DEPTH:
+        _flatten(reader.root)
     return reader.root

@@ -172,6 +172,31 @@ def test_single_pages(html, text):
     assert article_text(read_page(html), None) == text
 
 
+@pytest.mark.parametrize(("opening", "depth"), [("<div>", 60), ("<div>", 2000), ("<form><div>", 1000)])
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<article><header><h1>Title</h1></header><p>Story</article><p>Else",
+        "<main><h1>Title</h1><p>Story</main><p>Else",
+        "<form><article><h1>Title</h1><p>Story</article></form>",
+        "<main><h1>Title</h1><form><main>{deep}<p>Story",
+        '<div class="has-sidebar"><h1>Title</h1><p>Story</p><div class="sidebar">Else</div></div>',
+        "<article><h1>Title</h1><aside>{deep}Else</aside><form>{deep}Else</form>{deep}<p>Story</article><p>Else",
+    ],
+)
+def test_an_article_under_unclosed_boxes(opening, depth, html):
+    html = opening * depth + html.format(deep="<div>" * depth)
+    wrapper = Term.from_json(wrapper_of(html).merge(wrapper_of(html)).to_json())
+    assert [article_text(read_page(html), one) for one in (None, wrapper)] == ["Title\n\nStory"] * 2
+
+
+@pytest.mark.parametrize("tag", ["div", "article", "main", "header", "blockquote"])
+def test_every_level_of_a_deep_article_keeps_its_text(tag):
+    words = prose(0, 2000).split()
+    html = "<article>" + "".join(f"<{tag}><p>{word}" for word in words)
+    assert article_text(read_page(html), None).split() == words
+
+
 def test_nulls_copies_and_a_host_without_a_template(spark):
     rows = [(None, "<p>lost"), ("s://a/", None), ("s://a/", ""), *[("s://b/", "<div class=x>same</div>")] * 4]
     rows += [("s://c/", f"<div class=x{word}><p>{word}</div>") for word in prose(0, 100).split()]
