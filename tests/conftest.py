@@ -55,6 +55,22 @@ def many_partitions(configured):
     )
 
 
+@pytest.fixture
+def stages_of(spark):
+    """The metrics of every stage that an action runs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def run(action):
+        first = context.dagScheduler().nextJobId()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        jobs = filter(None, map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId())))
+        stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
