@@ -123,3 +123,11 @@ def test_the_analysis_run_shares_its_passes_over_the_facts(spark, awkward, tmp_p
 def test_the_insights_read_the_usage_table_twice(spark, awkward, count_passes):
     usage = Warehouse(spark, awkward).count("usage_stats")
     assert count_passes(lambda: QUERIES["strategic_insights"](spark, awkward).collect(), usage) == 2
+
+
+def test_the_sorted_export_is_read_back_without_shuffling_its_rows(spark, tmp_path, stages_of):
+    folder = write_tables(tmp_path, usage_stats=[usage_row(number, "pip", number % 50) for number in range(2000)])
+    read_back = QUERIES["sorted_facts_csv"](spark, folder)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages_of(read_back.collect)) < 100
+    in_order = sorted(range(2000), key=lambda number: (-(number % 50), number))
+    assert sorted(rows_of(read_back["place", "usage_id"])) == list(enumerate(in_order, 1))
