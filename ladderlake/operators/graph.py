@@ -4,7 +4,7 @@ Edges have the columns ``graph``, ``a`` and ``b``, and join two different nodes.
 repeated joins, so a graph of any size is spread over the whole cluster, and a hub can be split.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlake.operators.joins import skew_join
@@ -13,6 +13,10 @@ from ladderlake.operators.scratch import materialize
 # The joins of this many iterations share one shuffle of the edges before the scores are written.
 _ITERATIONS_PER_PLAN = 5
 
+# PageRank keeps the scores of a block of nodes in one row, and their arcs in rows of about this many.
+_NODES_PER_BLOCK = 1 << 12
+_ARCS_PER_ROW = 4000
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge twice: from ``node`` to ``neighbour`` in either direction."""
@@ -24,30 +28,58 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each node's ``degree`` and ``score``, following edges in proportion to their ``weight``.
 
     Each pair must be listed once. Scores start equal, and add up to 1 in every graph. Runs Spark jobs.
+
+    Nodes are numbered graph by graph and joined in blocks. The arcs of a block then have many
+    targets in common, so most of what they carry is added up before it is shuffled.
     """
-    key = ["graph", "node"]
-    arcs = both_ways(materialize(edges.select("graph", "a", "b", "weight"), "edges"))
-    nodes = arcs.groupBy(key).agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
+    key, block = ["graph", "node"], F.expr(f"id DIV {_NODES_PER_BLOCK}").alias("block")
+    edges = materialize(edges.select("graph", "a", "b", "weight"), "edges")
+    nodes = both_ways(edges).groupBy(key).agg(
+        F.count("*").alias("degree"), F.sum("weight").alias("total"), F.count("neighbour").alias("named")
+    )
     nodes = skew_join(nodes, nodes.groupBy("graph").agg(F.count("*").alias("size")), ["graph"])
+    # A score is found by its place in its block, so only nodes that receive one get a number.
+    nodes = nodes.where("node IS NOT NULL AND named > 0").drop("named").orderBy(key)
     # The iterations shuffle numbers instead of names. Writing the nodes fixes those numbers.
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
-    targets = nodes.selectExpr("graph", "node AS neighbour", "id AS target")
-    arcs = skew_join(skew_join(arcs, nodes, key), targets, ["graph", "neighbour"])
-    shares = materialize(arcs.selectExpr("id", "target", "weight / total AS share"), "shares")
+    shares = materialize(_shares_by_block(edges, nodes, block), "shares")
+
+    def carried(arc: Column) -> Column:
+        source = F.col("sources")[arc["place"]]
+        sent = {"id": arc["target"], "size": source["size"], "amount": source["score"] * arc["share"]}
+        return F.struct(*[value.alias(name) for name, value in sent.items()])
 
     scores = nodes.selectExpr("id", "size", "1 / size AS score")
-    received = F.sum(F.col("score") * F.col("share"))
+    sources = F.sort_array(F.collect_list(F.struct("id", "size", "score"))).alias("sources")
+    amounts = F.inline(F.transform("arcs", carried))
     for done in range(1, iterations + 1):
         scores = (
-            skew_join(shares, scores, ["id"])
-            .groupBy(F.col("target").alias("id"), "size")
-            .agg(((1 - damping) / F.col("size") + damping * received).alias("score"))
+            skew_join(shares, scores.groupBy(block).agg(sources), ["block"])
+            .select(amounts)
+            .groupBy("id", "size")
+            .agg(((1 - damping) / F.col("size") + damping * F.sum("amount")).alias("score"))
         )
         if done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
     return nodes.join(scores, "id").select(*key, "degree", "score")
 
 
+def _shares_by_block(edges: DataFrame, nodes: DataFrame, block: Column) -> DataFrame:
+    """The ``arcs`` that leave each block: the source's ``place`` in it, the ``target``, and its ``share``."""
+    for end in "ab":
+        numbered = nodes.select("graph", F.col("node").alias(end), F.struct("id", "total").alias("numbered"))
+        edges = skew_join(edges, numbered, ["graph", end]).drop(end).withColumnRenamed("numbered", end)
+    arcs = both_ways(edges).selectExpr("node.id AS id", "neighbour.id AS target", "weight / node.total AS share")
+    pieces = materialize(nodes.groupBy(block).agg(F.ceil(F.sum("degree") / _ARCS_PER_ROW).alias("pieces")), "pieces")
+    arc = F.struct((F.col("id") % _NODES_PER_BLOCK).cast("int").alias("place"), "share", "target")
+    return (
+        skew_join(arcs.select("*", block), pieces, ["block"])
+        .groupBy("block", F.pmod(F.xxhash64("target"), "pieces").alias("piece"))
+        .agg(F.sort_array(F.collect_list(arc)).alias("arcs"))
+        .drop("piece")
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each node's ``component``, named after the least of its nodes. Runs Spark jobs.
 

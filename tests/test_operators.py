@@ -137,6 +137,25 @@ def test_pagerank(spark, edges):
     assert_same_rows(ranks, expected)
 
 
+def test_pagerank_iterations_shuffle_far_fewer_rows_than_arcs(spark, configured, many_partitions, stages_of):
+    configured({"spark.sql.shuffle.partitions": "32"})
+    cliques = spark.range(20 * 40 * 40).selectExpr("id DIV 1600 graph", "id DIV 40 % 40 a", "id % 40 b", "1 weight")
+
+    def shuffled(iterations):
+        stages = stages_of(lambda: graph.pagerank(cliques.where("a < b"), iterations, 0.85).collect())
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    assert 0 < shuffled(2) - shuffled(1) < 20 * 40 * 39 / 10
+
+
+def test_pagerank_is_the_same_when_graphs_span_blocks(spark, edges, many_partitions, monkeypatch):
+    frame = spark.createDataFrame(edges, EDGE_SCHEMA)
+    expected = rows_of(graph.pagerank(frame, 2, 0.85))
+    monkeypatch.setattr(graph, "_NODES_PER_BLOCK", 4)
+    monkeypatch.setattr(graph, "_ARCS_PER_ROW", 3)
+    assert_same_rows(graph.pagerank(frame, 2, 0.85), expected)
+
+
 def test_connected_components(spark, edges):
     expected = {}
     for name, nodes in neighbours(edges).items():
