@@ -22,7 +22,7 @@ def _marts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _train(spark: SparkSession, folder: str) -> training.Training:
-    return training.train_usage_model(*_marts(spark, folder))
+    return training.train_usage_model(*_marts(spark, folder), store_facts=True)
 
 
 def model_features(spark: SparkSession, folder: str) -> DataFrame:

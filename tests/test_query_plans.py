@@ -131,3 +131,23 @@ def test_the_sorted_export_is_read_back_without_shuffling_its_rows(spark, tmp_pa
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages_of(read_back.collect)) < 100
     in_order = sorted(range(2000), key=lambda number: (-(number % 50), number))
     assert sorted(rows_of(read_back["place", "usage_id"])) == list(enumerate(in_order, 1))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "underrated_creatures",
+        "usage_model_metrics",
+        "usage_predictions",
+        "feature_importance",
+        "unranked_creature_scores",
+    ],
+)
+def test_a_training_cleans_and_matches_the_usage_table_once(spark, tmp_path, count_passes, name):
+    # The rows without a usage make the table's size differ from that of the facts.
+    folder = write_tables(
+        tmp_path,
+        creatures=[(1, "pip"), (2, "unranked")],
+        usage_stats=[usage_row(number, "pip", number % 50 or None) for number in range(777)],
+    )
+    assert count_passes(lambda: QUERIES[name](spark, folder).collect(), 777) == 1
