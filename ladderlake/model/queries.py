@@ -66,12 +66,14 @@ def underrated_creatures(spark: SparkSession, folder: str) -> DataFrame:
 
 def unranked_creature_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The usage that the saved and reloaded model expects of creatures never ranked."""
-    trained, model = _train(spark, folder), None
+    facts, dimension = _marts(spark, folder)
+    dimension = materialize(dimension.select("creature_id", "name_clean", *features.ATTRIBUTES), "dimension")
+    trained, model = training.train_usage_model(facts, dimension, store_facts=True), None
     if trained.model:
         path = scratch_folder(spark, "model")
         trained.model.save(path)
         model = UsageModel.load(spark, path)
-    return training.unranked_scores(model, creature_dimension(spark, folder), trained.examples)
+    return training.unranked_scores(model, dimension, trained.examples)
 
 
 def creature_holdout_validation(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,3 +151,13 @@ def test_a_training_cleans_and_matches_the_usage_table_once(spark, tmp_path, cou
         usage_stats=[usage_row(number, "pip", number % 50 or None) for number in range(777)],
     )
     assert count_passes(lambda: QUERIES[name](spark, folder).collect(), 777) == 1
+
+
+def test_scoring_the_unranked_builds_the_dimension_once(spark, tmp_path, count_passes):
+    folder = write_tables(
+        tmp_path,
+        creatures=[(1, "pip"), (2, "unranked")],
+        creature_stats=[(number, "hp", 50) for number in range(333)],
+        usage_stats=[usage_row(number, "pip", number) for number in range(20)],
+    )
+    assert count_passes(lambda: QUERIES["unranked_creature_scores"](spark, folder).collect(), 333) == 1
